@@ -27,10 +27,14 @@ AUDIT_ROW_COUNTS_SQL = (
     "SELECT \"partition\", count(*) AS rows_before, "
     f"count(*) FILTER (WHERE {PASSES_SQL}) AS rows_after FROM readings GROUP BY 1"
 )
+ALL_COLUMNS_SQL = (
+    'acct_session_id, device_id, "session", user_name, acct_status_type, "timestamp", session_time, '
+    'input_octets, output_octets, input_counter, output_counter, nas_ip, framed_ip, terminate_cause, "partition"'
+)
 CLEAN_AND_QUARANTINE_SQL = f"""
-SELECT * EXCLUDE (rn), CASE WHEN NOT ({PASSES_SQL}) THEN 'over_limit'
-                            WHEN rn = 1 THEN 'ok' ELSE 'duplicate' END AS reason
-FROM (SELECT *, row_number() OVER (PARTITION BY COLUMNS(*)) AS rn FROM readings)
+SELECT {ALL_COLUMNS_SQL},
+       CASE WHEN NOT ({PASSES_SQL}) THEN 'over_limit' WHEN rn = 1 THEN 'ok' ELSE 'duplicate' END AS reason
+FROM (SELECT *, row_number() OVER (PARTITION BY {ALL_COLUMNS_SQL}) AS rn FROM readings)
 """
 DUPLICATE_GROUPS_SQL = "SELECT *, count(*) AS copies FROM readings GROUP BY ALL HAVING count(*) > 1"
 CONFLICTING_READINGS_SQL = """

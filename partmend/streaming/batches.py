@@ -13,6 +13,7 @@ from partmend.operators.upsert import apply_every_row, combine_updates, field_up
 from partmend.schemas import BODY_FIELDS, DEFAULT_INDEX
 from partmend.sources.invoice_batches import parse_batches, quarantine_reason
 from partmend.streaming.sinks import EPOCH
+from partmend.streaming.sources import BATCH_SCHEMA
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -55,11 +56,13 @@ def start_quarantine_stream(
     return _start(writer, available_now)
 
 
+def _empty_state(spark: SparkSession) -> DataFrame:
+    empty = spark.createDataFrame([], BATCH_SCHEMA)
+    return field_updates(parse_batches(empty, dedup=False))
+
+
 def _latest_epoch_before(spark: SparkSession, state_path: str, epoch_id: int) -> DataFrame | None:
-    try:
-        states = spark.read.parquet(state_path)
-    except Exception:  # no state written yet
-        return None
+    states = spark.read.parquet(state_path)
     prior = states.where(F.col(EPOCH) < F.lit(epoch_id))
     last = prior.agg(F.max(EPOCH)).first()[0]
     if last is None:
@@ -89,6 +92,8 @@ def start_upsert_merge_stream(
     spark: SparkSession, batches: DataFrame, state_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Fold arriving batch rows into per-id updates; `merged_index` applies them."""
+    # An empty epoch -1 makes the state readable before the first micro-batch.
+    _empty_state(spark).write.mode("overwrite").parquet(f"{state_path.rstrip('/')}/{EPOCH}=-1")
     writer = batches.writeStream.foreachBatch(update_state_writer(spark, state_path)).option(
         "checkpointLocation", checkpoint
     )
