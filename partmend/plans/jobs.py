@@ -23,6 +23,15 @@ from partmend.workspace import new_dir, unique_name
 
 REASON_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
+# Reference SQL (DuckDB dialect) for the jobs' default runs.
+_PASSES_SQL = "coalesce(input_counter, 0) < 900 AND coalesce(output_counter, 0) < 900"
+REPAIR_COUNTERS_JOB_SQL = f"SELECT * FROM readings WHERE \"partition\" = '20250128' AND {_PASSES_SQL}"
+REPAIR_ALL_PARTITIONS_JOB_SQL = (
+    "SELECT \"partition\", count(*) AS rows_before, "
+    f"count(*) FILTER (WHERE {_PASSES_SQL}) AS rows_after FROM readings GROUP BY 1"
+)
+DEDUP_PARTITIONS_JOB_SQL = "SELECT DISTINCT * FROM readings WHERE \"partition\" IN ('20250108', '20250109')"
+
 
 def repair_counters_job(
     spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, limit: int | str = DEFAULT_LIMIT
