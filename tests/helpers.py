@@ -34,6 +34,14 @@ def readings_df(spark, rows):
     return spark.createDataFrame(rows, READINGS_SCHEMA)
 
 
+def _frozen(value):
+    if isinstance(value, (list, tuple)):
+        return tuple(_frozen(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(sorted((k, _frozen(v)) for k, v in value.items()))
+    return value
+
+
 def bag(rows):
-    """Rows as a multiset of tuples."""
-    return Counter(tuple(r) for r in rows)
+    """Rows (or plain values) as a multiset of hashable tuples."""
+    return Counter(_frozen(r) for r in rows)
