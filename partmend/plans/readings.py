@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partmend.jobs import swap
-from partmend.operators import approximate, cleaning, documents, linkage, partitions, profiling
+from partmend.operators import anomalies, approximate, cleaning, documents, linkage, partitions, profiling
 from partmend.schemas import DEFAULT_DAY, DEFAULT_LIMIT
 from partmend.sources.tables import read_table
 
@@ -256,3 +256,9 @@ def find_backup_conflicts(
 ) -> DataFrame:
     """Requested days that already have backup rows."""
     return swap.find_backup_conflicts(read_table(spark, tables_dir, BACKUP), days)
+
+
+def counter_anomaly_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose counters look corrupt against their device's learned level."""
+    flagged = anomalies.flag_counter_anomalies(_live(spark, tables_dir))
+    return flagged.where(F.col("anomaly")).drop("anomaly")
