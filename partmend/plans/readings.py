@@ -123,6 +123,9 @@ SELECT acct_session_id,
        sha256(CAST(to_json([device_id, acct_session_id, CAST(input_counter AS VARCHAR)]) AS VARCHAR)) AS doc_id
 FROM readings
 """
+HOURLY_DEVICE_COUNTS_SQL = """
+SELECT device_id, "timestamp" // 3600 * 3600 AS hour_start, count(*) AS rows FROM readings GROUP BY 1, 2
+"""
 FIND_BACKUP_CONFLICTS_SQL = (
     "SELECT DISTINCT \"partition\" FROM readings_backup WHERE \"partition\" IN ('20250111', '20250115')"
 )
