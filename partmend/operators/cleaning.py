@@ -102,6 +102,35 @@ def audit_row_counts(
     )
 
 
+# Copies of one row expanded by a single array; larger groups are cut into
+# chunks of this size that are spread over tasks before expanding.
+COPY_CHUNK = 65536
+
+
+def expand_copies(grouped: DataFrame, cols: Sequence[str], copies: str = "__copies", chunk: int = COPY_CHUNK) -> DataFrame:
+    """Each distinct row repeated `copies` times, with its copy number ``__copy`` (1-based).
+
+    Groups up to `chunk` copies expand in place.  Bigger groups (a row
+    re-sent millions of times) first expand into chunk numbers, which are
+    hash-partitioned across tasks, and each chunk then expands to at most
+    `chunk` rows, so no task holds a large array or writes a whole hot group.
+    """
+    keep = [F.col(f"`{c}`") for c in cols]
+    n = F.col(copies)
+    small = grouped.where(n <= chunk).select(*keep, F.explode(F.sequence(F.lit(1).cast("bigint"), n)).alias("__copy"))
+    chunks = grouped.where(n > chunk).select(
+        *keep, n, F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk).cast("bigint"))).alias("__chunk")
+    )
+    spread = chunks.repartition(F.xxhash64(F.struct(*keep), F.col("__chunk")))
+    big = spread.select(
+        *keep,
+        F.explode(
+            F.sequence(F.col("__chunk") * chunk + 1, F.least((F.col("__chunk") + 1) * chunk, n))
+        ).alias("__copy"),
+    )
+    return small.unionByName(big)
+
+
 def label_clean_and_quarantine(
     df: DataFrame, limit: int = DEFAULT_LIMIT, counters: Iterable[str] = COUNTER_COLUMNS
 ) -> DataFrame:
@@ -109,27 +138,16 @@ def label_clean_and_quarantine(
 
     Rows failing the limit are over_limit (every copy).  Among passing rows
     equal in every column exactly one is ok and the rest are duplicate.  The
-    copies are counted with one aggregate over whole rows and expanded back
-    with ``explode(sequence(1, copies))``, so a row repeated a million times
-    never has to sit in one window partition.
+    copies are counted with one aggregate over whole rows (combined
+    map-side) and expanded back by `expand_copies`, so a row repeated a
+    million times never sits in one window partition or one array.
     """
     keep = passes_limit(limit, counters)
     cols = df.columns
     if needs_stand_ins(df):
-        # Rare: group by comparable stand-ins, carry one original value.
-        exprs, added = grouping_columns(df)
-        grouped = (
-            df.select(*exprs, *[F.col(f"`{c}`").alias(f"__orig_{c}") for c in cols if _is_stand_in(df.schema[c])])
-            .groupBy(*[c for c in cols if not _is_stand_in(df.schema[c])], *added)
-            .agg(F.count(F.lit(1)).alias("__copies"), *[F.first(f"__orig_{c}").alias(c) for c in cols if _is_stand_in(df.schema[c])])
-            .drop(*added)
-        )
-    else:
-        grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    expanded = grouped.select(
-        *[F.col(f"`{c}`") for c in cols],
-        F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("__copy"),
-    )
+        raise TypeError("label_clean_and_quarantine needs groupable columns; cast maps and variants first")
+    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    expanded = expand_copies(grouped, cols)
     reason = (
         F.when(~keep, F.lit("over_limit"))
         .when(F.col("__copy") == 1, F.lit("ok"))

@@ -68,3 +68,12 @@ def test_label_clean_and_quarantine_one_pass(spark):
                            ("S1", "over_limit"), ("S2", "ok")])
     ok = bag(tuple(r)[:-1] for r in out if r["reason"] == "ok")
     assert ok == bag(dedup_exact(df.where(F.col("input_counter") < 900)).collect())
+
+
+def test_expand_copies_across_chunks(spark):
+    from partmend.operators.cleaning import expand_copies
+
+    grouped = spark.createDataFrame([("a", 7), ("b", 1), ("c", 3)], "k string, __copies bigint")
+    out = expand_copies(grouped, ["k"], chunk=3).collect()
+    got = sorted((r["k"], r["__copy"]) for r in out)
+    assert got == [("a", i) for i in range(1, 8)] + [("b", 1)] + [("c", i) for i in range(1, 4)]
