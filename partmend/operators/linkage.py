@@ -48,21 +48,21 @@ def connected_users(pairs: DataFrame) -> DataFrame:
     labels = labels.checkpoint()
     for _ in range(MAX_ROUNDS):
         offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
+            F.col("src").alias("node"), "label", F.lit(None).cast("string").alias("previous")
+        )
+        own = labels.select("node", "label", F.col("label").alias("previous"))
+        hooked = own.unionByName(offered).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("previous").alias("previous")
         )
-        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = hooked.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
+            "previous",
         )
         jumped = jumped.checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("previous")).count()
+        labels = jumped.drop("previous")
         if changed == 0:
             return labels.select(F.col("node").alias("user"), "label")
     raise RuntimeError(f"label propagation did not converge in {MAX_ROUNDS} rounds")

@@ -79,7 +79,6 @@ def field_updates(parsed: DataFrame, null_means_absent: bool = False) -> DataFra
     packed = F.struct(F.col("seq"), *[F.col(f) for f in BODY_FIELDS])
     aggs.append(F.min(packed).alias("first"))
     aggs.append(F.max(packed).alias("last"))
-    aggs.append(F.count(F.lit(1)).alias("batch_rows"))
     return parsed.where(F.col("usable")).groupBy("id").agg(*aggs)
 
 
@@ -217,8 +216,6 @@ def combine_updates(a: DataFrame, b: DataFrame) -> DataFrame:
             continue
         if name == "first":
             aggs.append(F.min(name).alias(name))
-        elif name == "batch_rows":
-            aggs.append(F.sum(name).cast("bigint").alias(name))
         else:
             aggs.append(F.max(name).alias(name))
     return a.unionByName(b).groupBy("id").agg(*aggs)

@@ -76,7 +76,7 @@ def clean_and_quarantine(spark: SparkSession, tables_dir: str, limit: int = DEFA
 def export_bulk_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk index actions of the winning batch rows, written as NDJSON and read back by line."""
     out = new_dir(spark, "bulk")
-    docs = documents.last_usable_rows(parse_batches(read_table(spark, tables_dir, "invoice_batches")))
+    docs = documents.last_usable_rows(parse_batches(read_table(spark, tables_dir, "invoice_batches"), dedup=False))
     export_actions(docs, out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
