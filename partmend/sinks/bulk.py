@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from partmend.operators import keyed
 from partmend.operators.documents import bulk_action_pairs
 from partmend.schemas import DEFAULT_INDEX
 
@@ -22,3 +23,20 @@ def export_bulk_actions(
     be sent as-is to a bulk endpoint.
     """
     bulk_action_pairs(docs, index, op, doc_type).write.mode("errorifexists").text(path)
+
+
+def export_rows_as_bulk(
+    df: DataFrame,
+    path: str,
+    index: str = DEFAULT_INDEX,
+    op: str = "index",
+    id_col: str = "id",
+    doc_type: str | None = None,
+) -> None:
+    """Bulk NDJSON for any keyed DataFrame: every column goes into the source.
+
+    ``index`` actions carry the row as the document; ``update`` actions wrap
+    it as ``{"doc": ...}`` for a partial update.  Pairs stay in one row, so
+    each action line is followed by its source line in the same file.
+    """
+    keyed.bulk_lines(df, index, op, id_col, doc_type).write.mode("errorifexists").text(path)

@@ -54,3 +54,15 @@ def test_derive_id_and_documents(spark):
     assert doc["_id"] == "x" and doc["_source"] == '{"k":"x","v":1,"id":"x"}'
     line = keyed.bulk_lines(keyed.derive_id(df, "k"), op="update", doc_type="_doc").collect()[0]["value"]
     assert line.split("\n")[0] == '{"update":{"_index":"invoices","_type":"_doc","_id":"x"}}'
+
+
+def test_bulk_export_of_plain_rows(spark, scratch):
+    import json
+
+    from partmend.sinks.bulk import export_rows_as_bulk
+
+    df = spark.createDataFrame([("k1", 1, None), ("k2", 2, "x")], "id string, v int, s string")
+    export_rows_as_bulk(df, f"{scratch}/u", op="update")
+    lines = [r["value"] for r in spark.read.text(f"{scratch}/u").collect()]
+    pairs = {json.loads(a)["update"]["_id"]: json.loads(b)["doc"] for a, b in zip(lines[::2], lines[1::2])}
+    assert pairs == {"k1": {"id": "k1", "v": 1, "s": None}, "k2": {"id": "k2", "v": 2, "s": "x"}}
