@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from partmend.jobs import cleaning as cleaning_job
 from partmend.jobs import dedup, index, repair
-from partmend.operators import cleaning, documents
+from partmend.operators import documents
 from partmend.schemas import DEFAULT_DAY, DEFAULT_LIMIT, PARTITION_COLUMN, READINGS_SCHEMA
 from partmend.sinks.bulk import export_bulk_actions as export_actions
 from partmend.sources.invoice_batches import parse_batches
@@ -62,14 +63,9 @@ def dedup_partitions_job(
 
 
 def clean_and_quarantine(spark: SparkSession, tables_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """Every reading labelled ok, over_limit or duplicate, written once split by label.
-
-    The labelled rows are written in one pass into ``reason=<label>``
-    folders: ``reason=ok`` is the clean table, the others the quarantine.
-    """
+    """Every reading labelled ok, over_limit or duplicate, written once split by label."""
     out = new_dir(spark, "clean-quarantine")
-    labelled = cleaning.label_clean_and_quarantine(read_table(spark, tables_dir, "readings"), limit)
-    labelled.write.partitionBy("reason").parquet(out)
+    cleaning_job.clean_and_quarantine_job(spark, read_table(spark, tables_dir, "readings"), out, limit)
     return spark.read.schema(REASON_SCHEMA).option("basePath", out).parquet(out)
 
 

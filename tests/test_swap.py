@@ -79,3 +79,12 @@ def test_repair_then_swap_refuses_existing_backup(spark, scratch):
     backup = _table(spark, scratch, [reading(partition="20250101")])
     report, statuses = swap.repair_then_swap_job(spark, live, unique_name("st"), backup, "20250101", 900, f"{scratch}/st")
     assert report is None and statuses[0].status == "aborted"
+
+
+def test_clean_and_quarantine_outputs(spark, scratch):
+    from partmend.jobs.cleaning import clean_and_quarantine_job, read_clean, read_quarantine
+
+    rows = [reading()] * 2 + [reading(input_counter=990)]
+    outputs = clean_and_quarantine_job(spark, readings_df(spark, rows), f"{scratch}/cq")
+    assert read_clean(spark, outputs).count() == 1
+    assert sorted(r["reason"] for r in read_quarantine(spark, outputs).collect()) == ["duplicate", "over_limit"]
