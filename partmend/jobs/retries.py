@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partmend.operators.upsert import conform_index, insert_missing, retry_set, update_existing
-from partmend.workspace import shared_root
+from partmend.workspace import checkpointed, shared_root
 
 MAX_ROUNDS = 3
 
@@ -28,7 +28,7 @@ def retry_rounds(index: DataFrame, parsed: DataFrame, responses: DataFrame, max_
     """
     spark = index.sparkSession
     shared_root(spark)
-    state = conform_index(index).checkpoint()
+    state = checkpointed(conform_index(index))
     pending = retry_set(parsed, responses).select(
         "batch_id", "seq", "id", "usable", *[c for c in parsed.columns if c not in ("batch_id", "seq", "id", "usable")]
     )
@@ -44,11 +44,13 @@ def retry_rounds(index: DataFrame, parsed: DataFrame, responses: DataFrame, max_
         else:
             ok = F.col("usable")
             retry_next = F.lit(False)
-        labelled = tried.withColumn(
-            "state", F.when(ok, "ok").when(retry_next, "retryable").otherwise("failed")
-        ).withColumn("last_op", F.lit(op)).drop("known").checkpoint()
+        labelled = checkpointed(
+            tried.withColumn("state", F.when(ok, "ok").when(retry_next, "retryable").otherwise("failed"))
+            .withColumn("last_op", F.lit(op))
+            .drop("known")
+        )
         applied = labelled.where(F.col("state") == "ok")
-        state = (update_existing(state, applied) if op == "update" else insert_missing(state, applied)).checkpoint()
+        state = checkpointed(update_existing(state, applied) if op == "update" else insert_missing(state, applied))
         settled.append(labelled.where(F.col("state") != "retryable"))
         attempt = labelled.where(F.col("state") == "retryable").drop("state", "last_op")
         remaining = attempt.count()

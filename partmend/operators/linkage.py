@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partmend.operators.profiling import normalized_user
-from partmend.workspace import shared_root
+from partmend.workspace import checkpointed, shared_root
 
 # Rounds after which propagation is considered stuck (it raises, never truncates).
 MAX_ROUNDS = 200
@@ -31,21 +31,22 @@ def user_device_pairs(readings: DataFrame) -> DataFrame:
     )
 
 
-def _star_edges(pairs: DataFrame) -> DataFrame:
+def _user_hubs(pairs: DataFrame) -> DataFrame:
+    """(user, hub) for each of a user's devices, hub being the device's smallest user."""
     hub = pairs.groupBy("device_id").agg(F.min("user").alias("hub"))
-    edges = pairs.join(hub, "device_id").where(F.col("user") != F.col("hub")).select(
-        F.col("user").alias("src"), F.col("hub").alias("dst")
-    )
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    return pairs.join(hub, "device_id").select("user", "hub")
 
 
 def connected_users(pairs: DataFrame) -> DataFrame:
     """(user, label) where label is the smallest user of its component."""
     spark = pairs.sparkSession
     shared_root(spark)
-    edges = _star_edges(pairs).checkpoint()
-    labels = pairs.select(F.col("user").alias("node")).distinct().select("node", F.col("node").alias("label"))
-    labels = labels.checkpoint()
+    hubs = checkpointed(_user_hubs(checkpointed(pairs)))
+    spokes = hubs.where(F.col("user") != F.col("hub")).select(F.col("user").alias("src"), F.col("hub").alias("dst"))
+    edges = spokes.unionByName(spokes.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    edges = checkpointed(edges)
+    # Every user starts at the smallest hub among its devices (a hub is never larger than its users).
+    labels = checkpointed(hubs.groupBy(F.col("user").alias("node")).agg(F.min("hub").alias("label")))
     for _ in range(MAX_ROUNDS):
         offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label", F.lit(None).cast("string").alias("previous")
@@ -60,7 +61,7 @@ def connected_users(pairs: DataFrame) -> DataFrame:
             F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
             "previous",
         )
-        jumped = jumped.checkpoint()
+        jumped = checkpointed(jumped)
         changed = jumped.where(F.col("label") != F.col("previous")).count()
         labels = jumped.drop("previous")
         if changed == 0:

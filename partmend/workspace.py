@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -41,3 +42,19 @@ def new_dir(spark: SparkSession, label: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique table or view name."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut `df`'s lineage with a reliable checkpoint, computing it only once.
+
+    Checkpointing an unpersisted frame runs its plan twice (once to count,
+    once to write the files), so the frame is persisted for the duration.
+    The checkpoint files live in the shared checkpoint folder and survive
+    executor loss.
+    """
+    shared_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
