@@ -76,15 +76,13 @@ def late_readings(df: DataFrame, partition_column: str = PARTITION_COLUMN) -> Da
 def device_skew_report(df: DataFrame) -> DataFrame:
     """Rows per device (null as its own group) and share of all rows.
 
-    The total is a scalar subquery evaluated once, not a window over the
-    whole table, so no single task ever holds every device.
+    The total is a scalar subquery over the per-device counts, so Spark
+    reuses their shuffle instead of scanning the table again, and no window
+    over all devices puts them in one task.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    return (
-        df.groupBy("device_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("device_id", "rows", (F.col("rows") / total).cast("double").alias("share"))
-    )
+    per_device = df.groupBy("device_id").agg(F.count(F.lit(1)).alias("rows"))
+    total = per_device.select(F.sum("rows")).scalar()
+    return per_device.select("device_id", "rows", (F.col("rows") / total).cast("double").alias("share"))
 
 
 def top_devices_by_dropped_rows(df: DataFrame, limit: int = DEFAULT_LIMIT, k: int = 10) -> DataFrame:
