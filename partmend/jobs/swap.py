@@ -20,7 +20,13 @@ from partmend.functions.counters import parse_limit
 from partmend.jobs.repair import RepairReport, repair_counters_job
 from partmend.operators.partitions import distinct_days, scan_partition
 from partmend.schemas import DEFAULT_LIMIT, PARTITION_COLUMN
-from partmend.sinks.partitions import copy_partitions, days_with_rows, overwrite_partition
+from partmend.sinks.partitions import (
+    clear_partitions,
+    copy_partitions,
+    days_with_rows,
+    overwrite_partition,
+    overwrite_partitions,
+)
 from partmend.sources.tables import as_dataframe
 
 PROMOTED = "promoted"
@@ -66,14 +72,6 @@ def restore_partition(spark: SparkSession, backup: DataFrame | str, live: str, d
     return True
 
 
-def _replace_with_fallback(spark: SparkSession, staged: DataFrame | str, live: str, backup: str, day: str) -> None:
-    try:
-        promote_partition(spark, staged, live, day)
-    except Exception:
-        restore_partition(spark, backup, live, day)
-        raise
-
-
 def swap_partitions_job(
     spark: SparkSession,
     live: str,
@@ -87,47 +85,52 @@ def swap_partitions_job(
     Per day: promoted (live and staged rows), kept_original (live only;
     backed up, unchanged), created (staged only; no backup), missing.  If
     any day already has backup rows every status is aborted and nothing
-    changes.  A staged day with zero rows counts as absent unless
-    `allow_empty`, in which case there is nothing to promote anyway.
+    changes.  All days are backed up in one write and verified by count
+    before any live partition changes; all promotions then happen in one
+    write.  If that write fails, every affected day is put back (promoted
+    days from the backup, created days emptied) and the job raises.  A
+    staged day with zero rows counts as absent, so with nothing to promote
+    `allow_empty` changes nothing.
     """
     days = distinct_days(days)
-    backup_df = spark.table(backup)
-    conflicts = days_with_rows(backup_df, days)
-    if conflicts:
+    if days_with_rows(spark.table(backup), days):
         return [DayStatus(d, ABORTED) for d in days]
+    staged_df = as_dataframe(spark, staged)
     live_counts = days_with_rows(spark.table(live), days)
-    staged_counts = days_with_rows(as_dataframe(spark, staged), days)
+    staged_counts = days_with_rows(staged_df, days)
+    copied = copy_partitions(spark, spark.table(live), backup, list(live_counts))
+    if copied != live_counts:
+        raise RuntimeError(f"backup of {sorted(live_counts)} does not match the live row counts")
+    promote = [d for d in days if d in staged_counts]
+    if promote:
+        try:
+            overwrite_partitions(spark, staged_df, live, promote)
+        except Exception:
+            restored = [d for d in promote if d in live_counts]
+            if restored:
+                overwrite_partitions(spark, spark.table(backup), live, restored)
+            clear_partitions(spark, live, [d for d in promote if d not in live_counts], spark.table(live))
+            raise
     statuses = []
     for day in days:
-        has_live, has_staged = day in live_counts, day in staged_counts
-        if has_live:
-            copied = copy_partitions(spark, spark.table(live), backup, [day])
-            if copied.get(day) != live_counts[day]:
-                raise RuntimeError(f"backup of {day} holds {copied.get(day)} rows, live has {live_counts[day]}")
-            if has_staged:
-                _replace_with_fallback(spark, staged, live, backup, day)
-                statuses.append(DayStatus(day, PROMOTED))
-            else:
-                statuses.append(DayStatus(day, KEPT_ORIGINAL))
-        elif has_staged:
-            promote_partition(spark, staged, live, day)
-            statuses.append(DayStatus(day, CREATED))
+        if day in live_counts:
+            statuses.append(DayStatus(day, PROMOTED if day in staged_counts else KEPT_ORIGINAL))
         else:
-            statuses.append(DayStatus(day, MISSING))
+            statuses.append(DayStatus(day, CREATED if day in staged_counts else MISSING))
     return statuses
 
 
 def recover_interrupted_swap(spark: SparkSession, live: str, backup: str, days: Iterable[str]) -> list[tuple[str, str, int]]:
     """Restore each listed day's live partition from its backup rows.
 
-    Returns (partition, restored | no_backup, live rows after).  The backup
-    is only read, so running it twice gives the same result.
+    Returns (partition, restored | no_backup, live rows after).  All days
+    with backup rows are restored in one write; the backup is only read, so
+    running it twice gives the same result.
     """
     days = distinct_days(days)
     backup_counts = days_with_rows(spark.table(backup), days)
-    for day in days:
-        if day in backup_counts:
-            overwrite_partition(spark, scan_partition(spark.table(backup), day), live, day)
+    if backup_counts:
+        overwrite_partitions(spark, spark.table(backup), live, list(backup_counts))
     live_counts = days_with_rows(spark.table(live), days)
     return [
         (day, RESTORED if day in backup_counts else NO_BACKUP, int(live_counts.get(day, 0)))

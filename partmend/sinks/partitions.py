@@ -75,15 +75,18 @@ def overwrite_partitions(
     days: Iterable[str],
     partition_column: str = PARTITION_COLUMN,
 ) -> None:
-    """Replace several partitions from one scan of `rows` (dynamic overwrite).
+    """Replace the partitions present in `rows` with one scan (dynamic overwrite).
 
-    Partitions present in `rows` are replaced in one write; listed days
-    without rows are then cleared one by one, so every listed partition ends
-    holding exactly its rows.  `rows` must hold only listed days.
+    `rows` is restricted to the listed days.  Listed days without rows are
+    left as they were; callers that need them empty clear them with
+    `clear_partitions`.  The overwrite mode is switched to dynamic for this
+    statement only and restored afterwards.
     """
     days = distinct_days(days)
+    if not days:
+        return
     view = unique_name("partmend_rows")
-    rows.createOrReplaceTempView(view)
+    rows.where(F.col(partition_column).isin(days)).createOrReplaceTempView(view)
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
@@ -142,16 +145,16 @@ def copy_partitions(
     days: Iterable[str],
     partition_column: str = PARTITION_COLUMN,
 ) -> dict[str, int]:
-    """Copy the listed days of `source` into `target` and verify per-day counts.
+    """Copy the listed days of `source` into `target` in one write and verify per-day counts.
 
     Days without rows in `source` get no partition.  Raises when a copied
-    partition's row count differs from the source's.
+    partition's row count differs from the source's.  Returns the copied
+    row count per day.
     """
     expected = days_with_rows(source, days, partition_column)
-    for day in distinct_days(days):
-        if day in expected:
-            rows = source.where(F.col(partition_column) == F.lit(day))
-            overwrite_partition(spark, rows, target, day, partition_column)
+    if not expected:
+        return {}
+    overwrite_partitions(spark, source, target, list(expected), partition_column)
     written = days_with_rows(spark.table(target), list(expected), partition_column)
     for day, n in expected.items():
         if written.get(day, 0) != n:
