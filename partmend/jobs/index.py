@@ -55,8 +55,35 @@ def _resolve_index(spark: SparkSession, index: DataFrame | str, required: bool)
     return empty_index(spark)
 
 
-def _write_state(state: DataFrame, path: str) -> None:
+def write_index_state(
+    state: DataFrame, path: str, table: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Write a new index state to a fresh `path` and return it read back.
+
+    With `buckets` (and a `table` name) the state is saved as a catalog table
+    bucketed and sorted by id, so the next merge against it shuffles only the
+    batch side of the join instead of the whole index.  Use at least as many
+    buckets as ``spark.sql.shuffle.partitions``; with fewer, the planner
+    prefers to reshuffle the index.
+    """
+    spark = state.sparkSession
+    if buckets:
+        if not table:
+            raise ValueError("a bucketed index state needs a table name")
+        (
+            state.write.mode("errorifexists")
+            .bucketBy(int(buckets), "id")
+            .sortBy("id")
+            .option("path", path)
+            .saveAsTable(table)
+        )
+        return spark.table(table)
     state.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _write_state(state: DataFrame, path: str, table: str | None = None, buckets: int | None = None) -> None:
+    write_index_state(state, path, table, buckets)
 
 
 def bulk_replace_job(
@@ -66,6 +93,8 @@ def bulk_replace_job(
     state_path: str,
     export_path: str | None = None,
     index_name: str = DEFAULT_INDEX,
+    state_table: str | None = None,
+    buckets: int | None = None,
 ) -> IndexRunReport:
     """Replace whole documents by id; unusable rows are failed; a missing index is empty.
 
@@ -74,7 +103,7 @@ def bulk_replace_job(
     """
     target = _resolve_index(spark, index, required=False)
     parsed = parse_batches(batches)
-    _write_state(upsert_replace(target, parsed), state_path)
+    _write_state(upsert_replace(target, parsed), state_path, state_table, buckets)
     if export_path is not None:
         export_bulk_actions(last_usable_rows(parsed), export_path, index_name, "index")
     counts = _outcome_counts(target, parsed)
@@ -86,6 +115,8 @@ def bulk_merge_job(
     index: DataFrame | str,
     batches: DataFrame,
     state_path: str,
+    state_table: str | None = None,
+    buckets: int | None = None,
 ) -> IndexRunReport:
     """Partial updates of existing ids, inserting the first row of new ids.
 
@@ -93,7 +124,7 @@ def bulk_merge_job(
     """
     target = _resolve_index(spark, index, required=True)
     parsed = parse_batches(batches)
-    _write_state(upsert_merge(target, parsed), state_path)
+    _write_state(upsert_merge(target, parsed), state_path, state_table, buckets)
     counts = _outcome_counts(target, parsed)
     return IndexRunReport(counts.get("inserted", 0), counts.get("updated", 0), counts.get("failed", 0), state_path)
 
@@ -111,6 +142,8 @@ def retry_failed_as_update_job(
     batches: DataFrame,
     responses: DataFrame,
     state_path: str,
+    state_table: str | None = None,
+    buckets: int | None = None,
 ) -> RetryReport:
     """Reapply rows whose whole-document write failed as partial updates of existing ids.
 
@@ -120,7 +153,7 @@ def retry_failed_as_update_job(
     """
     target = _resolve_index(spark, index, required=True)
     retry = retry_set(parse_batches(batches), responses)
-    _write_state(update_existing(target, retry), state_path)
+    _write_state(update_existing(target, retry), state_path, state_table, buckets)
     counts = _outcome_counts(target, retry)
     return RetryReport(
         retried=sum(counts.values()),

@@ -95,3 +95,33 @@ def test_audit_changes_lists_only_differences(spark):
            for r in upsert.audit_document_changes(idx, new).collect()}
     assert out == {("1", "amount_cents"): ("updated", "100", "5"), ("3", "notes"): ("inserted", "null", '"n"')}
     assert upsert.update_existing(idx, _batch(spark, [])).where(F.col("notes").isNotNull()).count() == 0
+
+
+def test_bucketed_index_state_avoids_shuffling_the_index(spark, scratch):
+    import contextlib
+    import io
+
+    from partmend.jobs.index import bulk_merge_job
+    from partmend.workspace import unique_name
+
+    table = unique_name("index_state")
+    batch = spark.createDataFrame(
+        [(0, 0, datetime.datetime(2025, 1, 1), '{"id":"1","status":"paid"}')],
+        "batch_id bigint, seq bigint, received_at timestamp, body string",
+    )
+    report = bulk_merge_job(spark, _index(spark), batch, f"{scratch}/state", state_table=table, buckets=4)
+    assert report.updated == 1 and spark.table(table).count() == 1
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = upsert.update_existing(spark.table(table), _batch(spark, ['{"id":"1","amount_cents":3}']))
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            merged.explain()
+        plan = buf.getvalue()
+        assert "Bucketed: true" in plan
+        # Only the batch side is shuffled on id; the index is read in its buckets.
+        assert plan.count("Exchange hashpartitioning(id#") == 1
+        assert _docs(merged)["1"]["amount_cents"] == 3 and _docs(merged)["1"]["status"] == "paid"
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
