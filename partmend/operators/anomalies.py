@@ -2,8 +2,9 @@
 
 Overflow counters grow slowly within a session, so a device's values cluster
 at a low level.  Corruption shows up as garbage sentinels (all bits set in
-16, 31 or 32 bits), negative values, or values far above the device's own
-usual range.  The level is learned per device and counter as a median with
+16, 31 or 32 bits) or values far above the device's own usual range.
+Negative values (a device reporting -1 for "unknown") are not treated as
+corrupt, matching the counter limit, which has no lower bound.  The level is learned per device and counter as a median with
 a mergeable quantile sketch (no device's rows are gathered in one place);
 a median ignores up to half of a device's values being corrupt.  The fixed
 counter limit is the lowest threshold, so only devices whose learned level
@@ -50,7 +51,7 @@ def counter_profile(readings: DataFrame, floor: int = DEFAULT_LIMIT, min_rows: i
 def flag_counter_anomalies(readings: DataFrame, floor: int = DEFAULT_LIMIT, min_rows: int = 20) -> DataFrame:
     """Every reading with its device thresholds, `reasons` and `anomaly`.
 
-    Reasons per counter: ``<counter>:sentinel``, ``<counter>:negative`` and
+    Reasons per counter: ``<counter>:sentinel`` and
     ``<counter>:above_device_level``.  Readings without a device, or of a
     device with fewer than `min_rows` plausible values, use `floor`.
     """
@@ -66,7 +67,6 @@ def flag_counter_anomalies(readings: DataFrame, floor: int = DEFAULT_LIMIT, min_
         c, top = F.col(name), F.col(f"{name}_threshold")
         reasons += [
             F.when(c.isin(*SENTINELS), F.lit(f"{name}:sentinel")),
-            F.when(c < 0, F.lit(f"{name}:negative")),
             F.when(_plausible(c) & (c >= top), F.lit(f"{name}:above_device_level")),
         ]
     flagged = joined.withColumn("reasons", F.array_compact(F.array(*reasons)))

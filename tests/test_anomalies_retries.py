@@ -1,9 +1,13 @@
 import datetime
 
+from pyspark.sql import functions as F
+
 from partmend.jobs.retries import retry_rounds
 from partmend.operators.anomalies import flag_counter_anomalies
 from partmend.schemas import INVOICE_SCHEMA
 from partmend.sources.invoice_batches import parse_batches
+from partmend.sources.tables import read_table
+from tests.conftest import tables
 from tests.helpers import reading, readings_df
 
 
@@ -20,7 +24,6 @@ def test_device_levels_and_sentinels(spark):
     assert flagged == [
         ("", 950, ("input_counter:above_device_level",)),
         ("high", 4294967295, ("input_counter:sentinel",)),
-        ("low", -1, ("input_counter:negative",)),
         ("low", 900, ("input_counter:above_device_level",)),
         ("low", 65535, ("input_counter:sentinel",)),
     ]
@@ -50,3 +53,25 @@ def test_retry_rounds_update_then_index(spark):
     assert got == [(0, 1, "update", "ok"), (1, 2, "index", "ok"), (2, 1, "update", "failed")]
     docs = {r["id"]: r["status"] for r in state.collect()}
     assert docs == {"A": "paid", "N": "open"}
+
+
+def test_detector_against_staged_corrections(spark):
+    """Held-out check: staged days dropped or nulled the readings their fixers judged corrupt."""
+    live = read_table(spark, tables("sf0.01"), "readings")
+    staged = read_table(spark, tables("sf0.01"), "readings_staged")
+    days = [r[0] for r in staged.select("partition").distinct().collect()]
+    key = ["partition", "acct_session_id", "acct_status_type", "timestamp"]
+    kept = staged.groupBy(*key).agg(
+        F.max(F.col("input_counter").isNull()).alias("in_null"),
+        F.max(F.col("output_counter").isNull()).alias("out_null"),
+        F.lit(True).alias("kept"),
+    )
+    joined = flag_counter_anomalies(live).where(F.col("partition").isin(days)).join(kept, key, "left")
+    corrupt = (
+        F.col("kept").isNull()
+        | (F.col("in_null") & F.col("input_counter").isNotNull())
+        | (F.col("out_null") & F.col("output_counter").isNotNull())
+    )
+    counts = {(r[0], r[1]): r[2] for r in joined.groupBy(corrupt.alias("c"), "anomaly").count().collect()}
+    tp, fp, fn = counts.get((True, True), 0), counts.get((False, True), 0), counts.get((True, False), 0)
+    assert tp / (tp + fp) >= 0.85 and tp / (tp + fn) >= 0.8
