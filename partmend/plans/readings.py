@@ -178,74 +178,91 @@ def audit_row_counts(spark: SparkSession, tables_dir: str, limit: int = DEFAULT_
 
 
 def partition_quality_report(spark: SparkSession, tables_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Per day: rows, distinct rows, null and over-limit counters, negatives and late arrivals."""
     return profiling.partition_quality_report(_live(spark, tables_dir), limit)
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading that occurs more than once, with its number of copies."""
     return profiling.duplicate_groups(_live(spark, tables_dir))
 
 
 def conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packet groups (day, session, type, second) whose copies disagree in some column."""
     return profiling.conflicting_readings(_live(spark, tables_dir))
 
 
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings filed in a later day partition than their UTC event day, with days late."""
     return profiling.late_readings(_live(spark, tables_dir))
 
 
 def device_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per device and each device's share of all readings."""
     return profiling.device_skew_report(_live(spark, tables_dir))
 
 
 def top_devices_by_dropped_rows(
     spark: SparkSession, tables_dir: str, limit: int = DEFAULT_LIMIT, k: int = 10
 ) -> DataFrame:
+    """The devices losing most readings to the counter limit, ranked."""
     return profiling.top_devices_by_dropped_rows(_live(spark, tables_dir), limit, k)
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accounting session over all days: packets, time span, start/stop seen, duration."""
     return profiling.session_summary(_live(spark, tables_dir))
 
 
 def daily_sessions_by_realm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct sessions and normalized logins per day and login realm."""
     return profiling.daily_sessions_by_realm(_live(spark, tables_dir))
 
 
 def counter_value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per overflow counter and value range, to choose and check the limit."""
     return profiling.counter_value_histogram(_live(spark, tables_dir))
 
 
 def staged_limit_violations(spark: SparkSession, tables_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Staged rows per day that still fail the counter limit, checked before a swap."""
     return profiling.staged_limit_violations(read_table(spark, tables_dir, STAGED), limit)
 
 
 def partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitions and row counts of the live, staged and backup tables."""
     return profiling.partition_inventory(
         {name: read_table(spark, tables_dir, name) for name in (LIVE, STAGED, BACKUP)}
     )
 
 
 def diff_live_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staged day: rows on each side and rows present on one side only."""
     return profiling.diff_live_staged(_live(spark, tables_dir), read_table(spark, tables_dir, STAGED))
 
 
 def approx_distinct_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct sessions per day (HLL sketch)."""
     return approximate.approx_distinct_sessions(_live(spark, tables_dir))
 
 
 def approx_counter_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated input-counter quantiles per day (quantile sketch)."""
     return approximate.approx_counter_quantiles(_live(spark, tables_dir))
 
 
 def approx_top_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices sending the most readings, from a frequent-items sketch."""
     return approximate.approx_top_devices(_live(spark, tables_dir))
 
 
 def approx_duplicate_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated share of exact repeated rows per day (HLL over row hashes)."""
     return approximate.approx_duplicate_rate(_live(spark, tables_dir))
 
 
 def shared_device_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of logins linked through shared devices (connected components)."""
     return linkage.shared_device_users(_live(spark, tables_dir))
 
 

@@ -30,42 +30,49 @@ def _run(query) -> None:
 
 
 def stream_repair_readings(spark: SparkSession, tables_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Staging folder filled by streaming the counter-limit filter over readings."""
     out = new_dir(spark, "stream-staging")
     _run(reading_jobs.start_repair_stream(_readings(spark, tables_dir), out, new_dir(spark, "ckpt"), limit))
     return read_partition_folders(spark, out)
 
 
 def stream_dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct readings emitted once by a streaming deduplication."""
     out = new_dir(spark, "stream-dedup")
     _run(reading_jobs.start_dedup_stream(_readings(spark, tables_dir), out, new_dir(spark, "ckpt")))
     return spark.read.parquet(out)
 
 
 def stream_audit_counts(spark: SparkSession, tables_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Running per-day counts before and after the limit, as finally emitted."""
     out = new_dir(spark, "stream-audit")
     _run(reading_jobs.start_audit_stream(_readings(spark, tables_dir), out, new_dir(spark, "ckpt"), limit))
     return latest_by_key(spark, out, ["partition"]).select("partition", "rows_before", "rows_after")
 
 
 def stream_hourly_device_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per device and event-time hour, late packets included."""
     out = new_dir(spark, "stream-hourly")
     _run(reading_jobs.start_hourly_device_stream(_readings(spark, tables_dir), out, new_dir(spark, "ckpt")))
     return latest_by_key(spark, out, ["device_id", "hour_start"]).select("device_id", "hour_start", "rows")
 
 
 def stream_export_bulk_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NDJSON bulk lines written for each arriving usable batch row."""
     out = new_dir(spark, "stream-bulk")
     _run(batch_jobs.start_export_stream(_batches(spark, tables_dir), out, new_dir(spark, "ckpt")))
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
 def stream_quarantine_bad_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch rows that cannot be written, routed to quarantine as they arrive."""
     out = new_dir(spark, "stream-quarantine")
     _run(batch_jobs.start_quarantine_stream(_batches(spark, tables_dir), out, new_dir(spark, "ckpt")))
     return spark.read.parquet(out)
 
 
 def stream_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices after folding every arriving batch row into the index in seq order."""
     state = new_dir(spark, "stream-upsert-state")
     _run(batch_jobs.start_upsert_merge_stream(spark, _batches(spark, tables_dir), state, new_dir(spark, "ckpt")))
     return batch_jobs.merged_index(spark, read_table(spark, tables_dir, "invoices"), state)
