@@ -16,6 +16,7 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 
 def tables(scale: str = "sf0.001") -> str:
+    """Folder of one scale's tables; "odd" is the sample with nulls and repeats."""
     return os.path.join(DATA_DIR, scale)
 
 
