@@ -24,7 +24,7 @@ from partmend.workspace import new_dir, unique_name
 
 REASON_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
-# Reference SQL (DuckDB dialect) for the jobs' default runs.
+# Expected-result SQL (DuckDB dialect) for the jobs' default runs.
 _PASSES_SQL = "coalesce(input_counter, 0) < 900 AND coalesce(output_counter, 0) < 900"
 REPAIR_COUNTERS_JOB_SQL = f"SELECT * FROM readings WHERE \"partition\" = '20250128' AND {_PASSES_SQL}"
 REPAIR_ALL_PARTITIONS_JOB_SQL = (

@@ -15,7 +15,7 @@ from partmend.sources.tables import read_table
 LIVE, STAGED, BACKUP = "readings", "readings_staged", "readings_backup"
 SPOT_CHECK_TS = 1738034262
 
-# Reference SQL (DuckDB dialect) stating each report's result over the same tables.
+# Expected-result SQL (DuckDB dialect) stating each report's result over the same tables.
 PASSES_SQL = "coalesce(input_counter, 0) < 900 AND coalesce(output_counter, 0) < 900"
 
 SCAN_PARTITION_SQL = "SELECT * FROM readings WHERE \"partition\" = '20250128'"
