@@ -148,10 +148,6 @@ def _index_values(alias: str = "t") -> dict[str, Column]:
     return {f.name: F.col(f"{alias}.{f.name}") for f in INVOICE_SCHEMA.fields}
 
 
-def _null_values() -> dict[str, Column]:
-    return {f.name: _typed_null(f.name) for f in INVOICE_SCHEMA.fields}
-
-
 def _joined(index: DataFrame, updates: DataFrame, how: str) -> DataFrame:
     return conform_index(index).alias("t").join(updates.alias("u"), F.col("t.id") == F.col("u.id"), how)
 

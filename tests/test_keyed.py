@@ -66,3 +66,11 @@ def test_bulk_export_of_plain_rows(spark, scratch):
     lines = [r["value"] for r in spark.read.text(f"{scratch}/u").collect()]
     pairs = {json.loads(a)["update"]["_id"]: json.loads(b)["doc"] for a, b in zip(lines[::2], lines[1::2])}
     assert pairs == {"k1": {"id": "k1", "v": 1, "s": None}, "k2": {"id": "k2", "v": 2, "s": "x"}}
+
+
+def test_retry_failed_as_update_touches_only_failed_existing_keys(spark):
+    target = spark.createDataFrame([("1", 1, 2), ("2", 3, 4)], "id string, a int, b int")
+    batch = spark.createDataFrame([("1", 9, 0), ("2", 8, 1), ("3", 7, 2)], "id string, a int, seq int")
+    failed = spark.createDataFrame([("1",), ("3",)], "id string")
+    out = _docs(keyed.retry_failed_as_update(target, batch, failed, "id", ["seq"]))
+    assert out == {"1": {"id": "1", "a": 9, "b": 2}, "2": {"id": "2", "a": 3, "b": 4}}
