@@ -87,3 +87,15 @@ def test_export_and_quarantine_streams_write_each_seq_once(spark, scratch):
     assert len(lines) == 4
     batch_jobs.start_quarantine_stream(batches_stream(spark, src, max_files_per_trigger=1), f"{scratch}/q", f"{scratch}/c2").awaitTermination()
     assert sorted((r["seq"], r["reason"]) for r in spark.read.parquet(f"{scratch}/q").collect()) == [(1, "not_object"), (2, "no_id")]
+
+
+def test_dedup_stream_with_a_day_watermark(spark, scratch):
+    src = f"{scratch}/in"
+    rows = [reading(acct_session_id=f"s{i % 3}", partition=("20250127" if i % 2 else "20250128")) for i in range(12)]
+    df = readings_df(spark, rows)
+    _drop_files(spark, df, src, 3)
+    stream = readings_stream(spark, src, max_files_per_trigger=1)
+    reading_jobs.start_dedup_stream(stream, f"{scratch}/out", f"{scratch}/c", watermark_delay="3 days").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.columns == df.columns
+    assert bag(got.collect()) == bag(df.distinct().collect())
