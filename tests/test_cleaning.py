@@ -77,3 +77,9 @@ def test_expand_copies_across_chunks(spark):
     out = expand_copies(grouped, ["k"], chunk=3).collect()
     got = sorted((r["k"], r["__copy"]) for r in out)
     assert got == [("a", i) for i in range(1, 8)] + [("b", 1)] + [("c", i) for i in range(1, 4)]
+
+
+def test_dedup_exact_variant_columns(spark):
+    df = spark.createDataFrame([("a", '{"x":1}'), ("a", '{"x": 1}'), ("a", '{"x":2}')], "k string, j string")
+    with_variant = df.select("k", F.parse_json("j").alias("v"))
+    assert dedup_exact(with_variant).count() == 2
