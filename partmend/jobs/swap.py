@@ -26,6 +26,7 @@ from partmend.sinks.partitions import (
     days_with_rows,
     overwrite_partition,
     overwrite_partitions,
+    registered_days,
 )
 from partmend.sources.tables import as_dataframe
 
@@ -89,8 +90,9 @@ def swap_partitions_job(
     before any live partition changes; all promotions then happen in one
     write.  If that write fails, every affected day is put back (promoted
     days from the backup, created days emptied) and the job raises.  A
-    staged day with zero rows counts as absent, so with nothing to promote
-    `allow_empty` changes nothing.
+    staged day with zero rows counts as absent, so the live day keeps its
+    rows, unless `allow_empty` is set and staging is a catalog table where
+    that day is registered: then the live day is backed up and emptied.
     """
     days = distinct_days(days)
     if days_with_rows(spark.table(backup), days):
@@ -101,7 +103,13 @@ def swap_partitions_job(
     copied = copy_partitions(spark, spark.table(live), backup, list(live_counts))
     if copied != live_counts:
         raise RuntimeError(f"backup of {sorted(live_counts)} does not match the live row counts")
+    empty_staged = []
+    if allow_empty and isinstance(staged, str):
+        registered = registered_days(spark, staged)
+        empty_staged = [d for d in days if d in registered and d not in staged_counts and d in live_counts]
     promote = [d for d in days if d in staged_counts]
+    if empty_staged:
+        clear_partitions(spark, live, empty_staged, spark.table(live))
     if promote:
         try:
             overwrite_partitions(spark, staged_df, live, promote)
@@ -114,7 +122,8 @@ def swap_partitions_job(
     statuses = []
     for day in days:
         if day in live_counts:
-            statuses.append(DayStatus(day, PROMOTED if day in staged_counts else KEPT_ORIGINAL))
+            promoted = day in staged_counts or day in empty_staged
+            statuses.append(DayStatus(day, PROMOTED if promoted else KEPT_ORIGINAL))
         else:
             statuses.append(DayStatus(day, CREATED if day in staged_counts else MISSING))
     return statuses

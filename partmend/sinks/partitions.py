@@ -103,8 +103,12 @@ def overwrite_partitions(
 
 
 def clear_partitions(spark: SparkSession, table: str, days: Iterable[str], schema_of: DataFrame) -> None:
-    """Make each listed partition empty (registered, no rows)."""
-    empty = schema_of.limit(0)
+    """Make each listed partition empty (registered, no rows).
+
+    The empty input is built from `schema_of`'s schema alone, so `schema_of`
+    may be the table itself without reading it.
+    """
+    empty = spark.createDataFrame([], schema_of.schema)
     for day in distinct_days(days):
         overwrite_partition(spark, empty, table, day)
 
@@ -124,6 +128,16 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def registered_days(spark: SparkSession, table: str, partition_column: str = PARTITION_COLUMN) -> set[str]:
+    """Partition values registered in the catalog for `table`, empty ones included."""
+    prefix = f"{partition_column}="
+    return {
+        row[0][len(prefix):]
+        for row in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()
+        if row[0].startswith(prefix)
+    }
+
+
 def days_with_rows(df: DataFrame, days: Iterable[str], partition_column: str = PARTITION_COLUMN) -> dict[str, int]:
     """Row counts of the listed days that hold rows (only counts reach the driver)."""
     days = distinct_days(days)

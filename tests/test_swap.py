@@ -88,3 +88,16 @@ def test_clean_and_quarantine_outputs(spark, scratch):
     outputs = clean_and_quarantine_job(spark, readings_df(spark, rows), f"{scratch}/cq")
     assert read_clean(spark, outputs).count() == 1
     assert sorted(r["reason"] for r in read_quarantine(spark, outputs).collect()) == ["duplicate", "over_limit"]
+
+
+def test_empty_staged_day_promoted_only_when_allowed(spark, scratch):
+    live, backup = _table(spark, scratch, LIVE), _table(spark, scratch, [])
+    staged = _table(spark, scratch, [])
+    sink.overwrite_partition(spark, readings_df(spark, []), staged, "20250102")
+    kept = swap.swap_partitions_job(spark, live, staged, backup, ["20250102"])
+    assert kept[0].status == "kept_original" and spark.table(live).where(F.col("partition") == "20250102").count() == 2
+    backup2 = _table(spark, scratch, [])
+    done = swap.swap_partitions_job(spark, live, staged, backup2, ["20250102"], allow_empty=True)
+    assert done[0].status == "promoted"
+    assert spark.table(live).where(F.col("partition") == "20250102").count() == 0
+    assert spark.table(backup2).count() == 2
