@@ -1,6 +1,6 @@
 """Command-line entry points for running the jobs with spark-submit.
 
-    spark-submit --py-files partmend.zip -m partmend.cli repair \\
+    spark-submit --py-files partmend.zip partmend/cli.py repair \\
         --live db.readings --staged db.readings_staged --day 20250128 --limit 900
 
 Every command validates its arguments before Spark reads anything, runs one
