@@ -76,3 +76,11 @@ def stream_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = new_dir(spark, "stream-upsert-state")
     _run(batch_jobs.start_upsert_merge_stream(spark, _batches(spark, tables_dir), state, new_dir(spark, "ckpt")))
     return batch_jobs.merged_index(spark, read_table(spark, tables_dir, "invoices"), state)
+
+
+def stream_partition_quality(spark: SparkSession, tables_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Running per-day quality counters over streamed readings, as finally emitted."""
+    out = new_dir(spark, "stream-quality")
+    _run(reading_jobs.start_partition_quality_stream(_readings(spark, tables_dir), out, new_dir(spark, "ckpt"), limit))
+    cols = ["partition", "rows", "null_input", "null_output", "over_limit", "negative", "late"]
+    return latest_by_key(spark, out, ["partition"]).select(*cols)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partmend.functions.counters import passes_limit
+from partmend.functions.days import days_late
 from partmend.schemas import DEFAULT_LIMIT, PARTITION_COLUMN
 from partmend.streaming.sinks import epoch_writer
 
@@ -107,3 +108,29 @@ def start_hourly_device_stream(
         .option("checkpointLocation", checkpoint)
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_partition_quality_stream(
+    readings: DataFrame, out_path: str, checkpoint: str, limit: int = DEFAULT_LIMIT, available_now: bool = True
+) -> StreamingQuery:
+    """Running per-day quality counters as readings arrive (update mode, epoch folders).
+
+    Rows, null counters, over-limit and negative counters, and late rows per
+    partition; every counter is a mergeable count, so state is one row per
+    day whatever the volume.
+    """
+    late = F.coalesce(days_late(F.col("timestamp"), F.col(PARTITION_COLUMN)) > 0, F.lit(False))
+    counts = readings.groupBy(PARTITION_COLUMN).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("input_counter").isNull()).alias("null_input"),
+        F.count_if(F.col("output_counter").isNull()).alias("null_output"),
+        F.count_if(~passes_limit(limit)).alias("over_limit"),
+        F.count_if((F.col("input_counter") < 0) | (F.col("output_counter") < 0)).alias("negative"),
+        F.count_if(late).alias("late"),
+    )
+    writer = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(epoch_writer(out_path))
+        .option("checkpointLocation", checkpoint)
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
