@@ -18,20 +18,37 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder for job outputs, setting one only in local mode."""
+    """Return the shared folder for job outputs and checkpoints.
+
+    It is ``spark.checkpoint.dir`` when the session names one, else the
+    checkpoint folder already set on the SparkContext.  Only a local-mode
+    session with neither gets a private temporary folder (set as its
+    checkpoint folder); on a cluster the missing setting is an error.
+    """
+    sc = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root.rstrip("/") + "/rdd")
+        return root.rstrip("/")
+    app = sc.applicationId
+    if app not in _ROOTS:
+        current = sc.getCheckpointDir()
+        if current:
+            _ROOTS[app] = current.rstrip("/")
+        elif (sc.master or "").startswith("local"):
+            local = tempfile.mkdtemp(prefix="partmend-")
+            sc.setCheckpointDir(local)
+            _ROOTS[app] = local
+        else:
             raise RuntimeError(
                 f"{_CHECKPOINT_KEY} is not set; point it at shared storage visible to all executors"
             )
-        root = tempfile.mkdtemp(prefix="partmend-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
-    return root.rstrip("/")
+    return _ROOTS[app]
 
 
 def new_dir(spark: SparkSession, label: str) -> str:
