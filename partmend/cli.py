@@ -114,6 +114,7 @@ def run(argv: Sequence[str], spark: SparkSession | None = None) -> dict:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command given on the command line and print its JSON summary."""
     print(json.dumps(run(sys.argv[1:] if argv is None else argv)))
 
 

@@ -37,6 +37,7 @@ def grouping_columns(df: DataFrame) -> tuple[list[Column], list[str]]:
 
 
 def needs_stand_ins(df: DataFrame) -> bool:
+    """Whether the frame has map or variant columns, which need stand-ins to be compared."""
     return any(isinstance(f.dataType, (T.MapType, T.VariantType)) for f in df.schema.fields)
 
 

@@ -33,9 +33,11 @@ def clean_and_quarantine_job(
 
 
 def read_clean(spark: SparkSession, outputs: CleanOutputs) -> DataFrame:
+    """The clean table: one copy of each passing reading."""
     return spark.read.parquet(outputs.clean_path)
 
 
 def read_quarantine(spark: SparkSession, outputs: CleanOutputs) -> DataFrame:
+    """The quarantine: over-limit and duplicate readings with their label."""
     rows = spark.read.option("basePath", outputs.quarantine_path).parquet(outputs.quarantine_path)
     return rows.where(F.col("reason") != F.lit("ok"))

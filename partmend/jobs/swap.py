@@ -148,6 +148,7 @@ def recover_interrupted_swap(spark: SparkSession, live: str, backup: str, days:
 
 
 def statuses_frame(spark: SparkSession, statuses: list[DayStatus]) -> DataFrame:
+    """Per-day swap statuses as a small DataFrame (one row per requested day)."""
     return spark.createDataFrame(
         [(s.partition, s.status) for s in statuses], f"{PARTITION_COLUMN} string, status string"
     )

@@ -30,6 +30,7 @@ def lookup_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
 
 
 def rows_at_timestamp(df: DataFrame, ts: int) -> DataFrame:
+    """Readings of one event second (epoch seconds), from every partition."""
     return lookup_rows(df, F.col("timestamp") == F.lit(int(ts)))
 
 

@@ -43,6 +43,7 @@ def conform_index(df: DataFrame) -> DataFrame:
 
 
 def empty_index(spark) -> DataFrame:
+    """An index with no documents, for replacing into a missing target."""
     return spark.createDataFrame([], INVOICE_SCHEMA)
 
 

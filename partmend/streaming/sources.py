@@ -34,8 +34,10 @@ def parquet_stream(
 
 
 def readings_stream(spark: SparkSession, folder: str, file_glob: str | None = None, **kw) -> DataFrame:
+    """Readings arriving as Parquet files, read with the declared readings schema."""
     return parquet_stream(spark, folder, READINGS_SCHEMA, file_glob, **kw)
 
 
 def batches_stream(spark: SparkSession, folder: str, file_glob: str | None = None, **kw) -> DataFrame:
+    """Write batches arriving as Parquet files, read with the declared batch schema."""
     return parquet_stream(spark, folder, BATCH_SCHEMA, file_glob, **kw)
