@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partmend.llm import quality, secret_scan, segmentation, shingle_join, source_mix
+from partmend.llm import (
+    embedding_forest,
+    license_scan,
+    personal_data,
+    quality,
+    secret_scan,
+    segmentation,
+    shingle_join,
+    source_mix,
+    vector_search,
+)
 from partmend.sources.tables import read_table
 
 
@@ -31,3 +41,23 @@ def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document, also in encoded passages."""
     return secret_scan.secret_report(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embedding_forest.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_scan.document_licences(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return vector_search.nearest(read_table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data_report(read_table(spark, tables_dir, "documents"))

@@ -36,8 +36,8 @@ from pyspark.sql import functions as F
 from partmend.llm.textarrays import Texts, mix, range_hashes, slices
 
 SAMPLES = 2
-SLICE = 1 << 20
-KEPT_BYTES = 1 << 20
+SLICE = 1 << 19
+KEPT_BYTES = 1 << 18
 NOISE = 23.0
 WINDOW = 96
 _SPACE = 32

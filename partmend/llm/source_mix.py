@@ -118,7 +118,7 @@ def copy_plan(keyed: DataFrame) -> DataFrame:
             F.expr("z.copies div z.c.docs").alias("copies"), F.expr("z.copies % z.c.docs").alias("extra"),
         ),
         "mix-copies",
-    )
+    )
     # The draw of the document that is number `extra` in its class: first its slot of 1,024, then its place there.
     slot = F.shiftright("draw", 54)
     by_slot = Window.partitionBy("key", "class").orderBy("slot")
@@ -128,13 +128,13 @@ def copy_plan(keyed: DataFrame) -> DataFrame:
         .join(planned.where("extra > 0").select("key", "class", "extra"), ["key", "class"])
         .where("upto >= extra AND upto - n < extra")
         .select("key", "class", "slot", (F.col("extra") - F.col("upto") + F.col("n")).alias("place"))
-    )
+    )
     in_slot = Window.partitionBy("key", "class", "slot").orderBy("draw")
     cuts = (
         keyed.select("key", "class", "draw", slot.alias("slot")).join(slots, ["key", "class", "slot"])
         .withColumn("nth", F.row_number().over(in_slot)).where("nth = place")
         .select("key", "class", F.col("draw").alias("last_draw"))
-    )
+    )
     return stored(planned.join(cuts, ["key", "class"], "left"), "mix-plan")
 
 
