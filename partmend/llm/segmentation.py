@@ -37,7 +37,6 @@ from partmend.llm.textarrays import Texts, mix, range_hashes, slices
 
 SAMPLES = 2
 SLICE = 1 << 19
-KEPT_BYTES = 1 << 18
 NOISE = 23.0
 WINDOW = 96
 _SPACE = 32
@@ -87,7 +86,7 @@ def _trie(vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for _, piece in whole:
         for end in range(1, len(piece) + 1):
             nodes.setdefault(piece[:end], len(nodes))
-    step = np.zeros((len(nodes), len(used) + 1), np.int32)
+    step = np.zeros((len(nodes), len(used) + 1), np.min_scalar_type(len(nodes)))
     for prefix, node in nodes.items():
         if prefix:
             step[nodes[prefix[:-1]], column[prefix[-1]]] = node
@@ -109,20 +108,6 @@ class Lattice:
     log_chance: np.ndarray
     upto: np.ndarray
 
-    def with_next(self, other: Lattice) -> Lattice:
-        """This lattice and `other` behind it."""
-        places, edges = len(self.first), len(self.piece)
-        pairs = [
-            (self.first, other.first + edges),
-            (self.count, other.count),
-            (self.start, other.start + places),
-            (self.to, other.to + places),
-            (self.piece, other.piece),
-            (self.log_chance, other.log_chance),
-            (self.upto, other.upto),
-        ]
-        return Lattice(*(np.concatenate(pair) for pair in pairs))
-
 
 def _lattice(data: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> Lattice:
     """Lattices over `data`, in which each word is followed by one filler byte; `ends` are the fillers' places."""
@@ -134,7 +119,7 @@ def _lattice(data: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> Latt
     head = inside & ((data & 0xC0) != 0x80)
     width = np.select([data < 0x80, data < 0xE0, data < 0xF0], [1, 2, 3], 4)
     whole = np.zeros(len(data), bool)
-    at, node, length = np.flatnonzero(head), np.zeros(head.sum(), np.int32), 0
+    at, node, length = np.flatnonzero(head), np.zeros(head.sum(), np.int64), 0
     columns = column[data]
     edges = []
     while len(at):
@@ -257,46 +242,22 @@ def _left_behind(
     return found
 
 
-class Lattices:
-    """Lattices of words by hash; frequent words' lattices are kept for the next texts."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.hashes = np.zeros(0, np.uint64)
-        self.begin = self.end = np.zeros(0, np.int64)
-        self.lattice: Lattice | None = None
-
-    def of(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[Lattice, np.ndarray, np.ndarray]:
-        """A lattice that holds all given words, and where each word begins and ends in it."""
-        values, first, which = np.unique(range_hashes(data, start, end), return_index=True, return_inverse=True)
-        place = np.minimum(np.searchsorted(self.hashes, values), max(len(self.hashes) - 1, 0))
-        new = self.hashes[place] != values if len(self.hashes) else np.ones(len(values), bool)
-        begins, ends = np.zeros(len(values), np.int64), np.zeros(len(values), np.int64)
-        begins[~new], ends[~new] = self.begin[place[~new]], self.end[place[~new]]
-        lattice = self.lattice
-        if new.any():
-            size = (end - start)[first[new]]
-            upto = np.cumsum(size + 1)
-            joined = np.zeros(upto[-1], np.uint8)
-            source = np.arange(upto[-1]) + np.repeat(start[first[new]] - (upto - size - 1), size + 1)
-            filler = upto - 1
-            source[filler] = 0
-            joined[:] = data[source]
-            joined[filler] = 0
-            fresh = _lattice(joined, filler, self.vocabulary)
-            shift = 0 if lattice is None else len(lattice.first)
-            begins[new], ends[new] = filler - size + shift, filler + shift
-            lattice = fresh if lattice is None else lattice.with_next(fresh)
-            if len(lattice.first) <= KEPT_BYTES:
-                self.lattice = lattice
-                order = np.argsort(np.concatenate([self.hashes, values[new]]))
-                self.hashes = np.concatenate([self.hashes, values[new]])[order]
-                self.begin = np.concatenate([self.begin, begins[new]])[order]
-                self.end = np.concatenate([self.end, ends[new]])[order]
-        return lattice, begins[which], ends[which]
-
-
-def sample_texts(texts: Texts, ids: np.ndarray, lattices: Lattices, samples: int) -> list[tuple]:
+def _word_lattices(
+    data: np.ndarray, start: np.ndarray, end: np.ndarray, vocabulary: Vocabulary
+) -> tuple[Lattice, np.ndarray, np.ndarray]:
+    """A lattice that holds each different word once, and where every word begins and ends in it."""
+    _, first, which = np.unique(range_hashes(data, start, end), return_index=True, return_inverse=True)
+    size = (end - start)[first]
+    upto = np.cumsum(size + 1)
+    source = np.arange(upto[-1]) + np.repeat(start[first] - (upto - size - 1), size + 1)
+    fillers = upto - 1
+    source[fillers] = 0
+    joined = data[source]
+    joined[fillers] = 0
+    return _lattice(joined, fillers, vocabulary), (fillers - size)[which], fillers[which]
+
+
+def sample_texts(texts: Texts, ids: np.ndarray, vocabulary: Vocabulary, samples: int) -> list[tuple]:
     """(row, sample number, piece ids, log-probability, log of the inclusion chance) for each text."""
     full = np.diff(texts.bounds) > 0
     data = np.insert(texts.data, texts.bounds[:-1][full], _SPACE)
@@ -311,7 +272,7 @@ def sample_texts(texts: Texts, ids: np.ndarray, lattices: Lattices, samples: int
     word_seed = mix(ids.astype(np.uint64))[text] + (np.arange(len(start)) - (np.cumsum(number) - number)[text]).astype(np.uint64)
     if not len(start):
         return [(row, 1, np.zeros(0, np.int32), 0.0, 0.0) for row in range(texts.rows)]
-    lattice, begin, finish = lattices.of(data, start, end)
+    lattice, begin, finish = _word_lattices(data, start, end, vocabulary)
     path, steps = _walk(lattice, begin, finish, word_seed)
     words, cuts = np.repeat(np.arange(len(start)), steps), np.cumsum(number)
     edge_cuts = np.concatenate([[0], np.cumsum(steps)])[np.concatenate([[0], cuts])]
@@ -385,12 +346,11 @@ def segmented(docs: DataFrame, vocabulary: Vocabulary, samples: int = SAMPLES) -
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def sample(batches):
-        lattices = Lattices(shared.value)
         for batch in batches:
             keys = batch.column(0)
             ids = keys.fill_null(0).to_numpy()
             for texts in slices(batch.column(1), SLICE):
-                found = sample_texts(texts, ids[texts.first : texts.first + texts.rows], lattices, samples)
+                found = sample_texts(texts, ids[texts.first : texts.first + texts.rows], shared.value, samples)
                 rows, number, pieces, log_prob, included = zip(*found)
                 offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(

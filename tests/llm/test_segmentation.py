@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from partmend.llm.segmentation import Lattices, Vocabulary, decoded, read_vocabulary, sample_texts, segmented
+from partmend.llm.segmentation import Vocabulary, decoded, read_vocabulary, sample_texts, segmented
 from partmend.llm.textarrays import slices
 
 TEXTS = [None, "", " ", "a", "Hello  world\n\n", "tab\there ▁ ünï 日本語 😀", " lead", "x" * 3000, "the cat " * 4000, "\0 nul"]
@@ -34,7 +34,7 @@ def test_frequencies_match_sampling_without_replacement():
     total = sum(ways.values())
     n = 20000
     texts = next(iter(slices(pa.array(["ab"] * n), 1 << 30)))
-    found = sample_texts(texts, np.arange(n), Lattices(vocabulary), 2)
+    found = sample_texts(texts, np.arange(n), vocabulary, 2)
     pairs = Counter()
     by_row = {}
     for row, number, path, log_p, _ in found:
@@ -52,5 +52,5 @@ def test_few_segmentations_are_all_given():
     pieces = [b" ", b"a", b" a"]
     vocabulary = Vocabulary((*pieces, *(bytes([b]) for b in range(256))), tuple(range(3, 259)), (-1.0,) * 259)
     texts = next(iter(slices(pa.array(["a"]))))
-    found = sample_texts(texts, np.array([7]), Lattices(vocabulary), 9)
+    found = sample_texts(texts, np.array([7]), vocabulary, 9)
     assert {tuple(f[2].tolist()) for f in found} == {(0, 1), (2,)} and all(f[4] == 0 for f in found)
