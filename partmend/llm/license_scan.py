@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partmend.llm.tables import with_texts
 from partmend.llm.textarrays import Texts, mix, slices, words
 
 CERTAIN = 0.7
@@ -229,4 +230,4 @@ def document_licences(docs: DataFrame, model: LicenceModel | None = None) -> Dat
             )
 
     schema = "doc_id long, families array<string>, notices array<struct<family:string,probability:double,start:int,end:int>>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, schema)
+    return with_texts(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, schema)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partmend.llm.tables import with_texts
 from partmend.llm.textarrays import Texts, slices, words
 
 MAX_ROWS = 20_000
@@ -168,7 +169,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) ->
     usable = usable.groupBy(F.col("doc_id").cast("long").alias("labelled")).agg(F.max("quality").alias("label"))
     share = min(1.0, max_rows / max(1, usable.count()))
     chosen = usable.where(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = docs.select(F.col("doc_id").cast("long").alias("labelled"), "text", _measured(docs).alias("length"))
+    rows = with_texts(docs).select(F.col("doc_id").cast("long").alias("labelled"), "text", _measured(docs).alias("length"))
 
     def measure(batches):
         for batch in batches:
@@ -205,7 +206,7 @@ def quality_score(model: FactorisationMachine, docs: DataFrame) -> Column:
         parts = [model.score(features(t, lengths[t.first : t.first + t.rows])) for t in slices(text)]
         return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
-    return score(docs["text"], _measured(docs))
+    return score(with_texts(docs)["text"], _measured(docs))
 
 
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:

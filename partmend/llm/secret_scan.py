@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partmend.llm.tables import with_texts
+
 KINDS = ("assign", "access", "hex")
 MAX_LAYER = 64 << 20
 
@@ -183,7 +185,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
             found = [[dict(zip(names, f)) for f in find_secrets(text.as_py())] for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(schema))], names=["doc_id", "secrets"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, f"doc_id long, secrets array<{_SCHEMA}>")
+    return with_texts(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, f"doc_id long, secrets array<{_SCHEMA}>")
 
 
 def redacted(text: str, mark: str = "[SECRET]") -> str:
@@ -208,7 +210,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
             texts = [None if t.as_py() is None else redacted(t.as_py()) for t in batch.column(place)]
             yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
 
-    clean = docs.mapInArrow(mask, docs.schema)
+    clean = with_texts(docs).mapInArrow(mask, docs.schema)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 

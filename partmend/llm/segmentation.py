@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partmend.llm.tables import with_texts
 from partmend.llm.textarrays import Texts, mix, range_hashes, slices
 
 SAMPLES = 2
@@ -364,7 +365,7 @@ def segmented(docs: DataFrame, vocabulary: Vocabulary, samples: int = SAMPLES) -
                     names=["doc_id", "sample", "pieces", "log_prob", "log_inclusion"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sample, _SCHEMA)
+    return with_texts(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(sample, _SCHEMA)
 
 
 def decoded(segmentations: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partmend.llm.tables import connected, stored
+from partmend.llm.tables import connected, stored, with_texts
 from partmend.llm.textarrays import mix, shingles, slices, words
 
 WORDS = 5
@@ -74,7 +74,7 @@ def shingle_ranks(docs: DataFrame, width: int = WORDS) -> np.ndarray:
         ranks = np.log2(np.maximum(total, 1)).astype(np.uint8)
         yield pa.RecordBatch.from_pydict({"part": [key[0].as_py()], "ranks": [zlib.compress(ranks.tobytes())]})
 
-    counted = docs.select("text").mapInArrow(count, "part long, counts binary")
+    counted = with_texts(docs).select("text").mapInArrow(count, "part long, counts binary")
     ranks = counted.groupBy("part").applyInArrow(add, "part long, ranks binary").collect()
     parts = {row.part: np.frombuffer(zlib.decompress(bytes(row.ranks)), np.uint8) for row in ranks}
     empty = np.zeros((1 << BUCKET_BITS) // PARTS, np.uint8)
@@ -115,7 +115,7 @@ def text_profiles(docs: DataFrame, ranks: np.ndarray, width: int = WORDS, percen
                 names=["doc_id", "n_shingles", "content", "group", "prefix"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return with_texts(docs).select("doc_id", "text").mapInArrow(
         profile, "doc_id long, n_shingles long, content long, group long, prefix array<long>"
     )
 
@@ -166,7 +166,7 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, width: int = WORDS) -> DataFra
                 )
 
     place = F.xxhash64(F.col("doc_id").cast("long")).bitwiseAND((1 << ID_BITS) - 1)
-    return docs.select("doc_id", "text", place.alias("place")).mapInArrow(collect, "doc_id long, shingles array<long>")
+    return with_texts(docs).select("doc_id", "text", place.alias("place")).mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
 def linked_within(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:

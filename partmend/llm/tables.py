@@ -7,6 +7,21 @@ from pyspark.sql import functions as F
 
 from partmend.workspace import new_dir
 
+TEXT_ROWS = 500
+_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def with_texts(docs: DataFrame) -> DataFrame:
+    """`docs`, to be handed to Python workers in small batches.
+
+    Whole texts are far larger than usual column values, and both Spark and
+    the worker hold a batch several times.  A size that the session sets stays.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(_BATCH_KEY, None) in (None, "10000"):
+        conf.set(_BATCH_KEY, TEXT_ROWS)
+    return docs
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write `df` once to the shared folder and read it back.
