@@ -9,8 +9,8 @@ SECONDS_PER_DAY = 86400
 
 
 def event_day(ts_seconds: Column) -> Column:
-    """UTC calendar day of an epoch-seconds value, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(ts_seconds / F.lit(SECONDS_PER_DAY)).cast("int"))
+    """UTC calendar day of an epoch-seconds value in any session time zone; null beyond the calendar's range."""
+    return F.date_from_unix_date(F.floor(ts_seconds / F.lit(SECONDS_PER_DAY)).try_cast("int"))
 
 
 def partition_day(partition: Column) -> Column:

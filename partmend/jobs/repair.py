@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from partmend.functions.counters import parse_limit, passes_limit
+from partmend.functions.day_counts import DayCounts
 from partmend.operators.partitions import scan_partition
 from partmend.schemas import DEFAULT_LIMIT, PARTITION_COLUMN
-from partmend.sinks.partitions import create_partitioned_table, overwrite_partition, overwrite_partitions
+from partmend.sinks.partitions import clear_partitions, create_partitioned_table, overwrite_partition, overwrite_partitions
 from partmend.sources.tables import as_dataframe
 
 
@@ -69,34 +70,23 @@ def repair_all_partitions_job(
 ) -> DataFrame:
     """Apply the counter limit to every live day, filling staging; return the audit.
 
-    The live data is scanned once: passing rows of all days are written with
-    one dynamic partition overwrite, and each day's passing count is
-    observed during that same scan.  Row counts per day come from a
-    partition-column-only aggregate (Parquet footers for day-folder tables).
-    Days where nothing passes are then cleared explicitly, so every staging
-    partition holds exactly its passing rows and a rerun after a stop
-    converges to the same state.
+    The live table is read once: passing rows of all days are written with one
+    dynamic partition overwrite, and each day's rows before and after the
+    limit are counted on the way.  Days where nothing passes are then cleared,
+    so every staging partition holds exactly its passing rows and a rerun
+    after a stop converges to the same state.
     """
     limit = parse_limit(limit)
     live_df = as_dataframe(spark, live)
     ensure_staging(spark, staged, live_df, staged_location)
-    before = {
-        r[0]: int(r[1])
-        for r in live_df.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1))).collect()
-    }
-    days = sorted(before)
     keep = passes_limit(limit)
-    obs = Observation("partmend_repair_all")
-    passing = [F.count_if(keep & (F.col(PARTITION_COLUMN) == F.lit(d))).alias(f"d{i}") for i, d in enumerate(days)]
-    rows = live_df.where(F.col(PARTITION_COLUMN).isin(days)) if days else live_df.limit(0)
-    observed = rows.observe(obs, *passing) if passing else rows
-    overwrite_partitions(spark, observed.where(keep), staged, days)
-    metrics = obs.get if passing else {}
-    after = {d: int(metrics.get(f"d{i}", 0)) for i, d in enumerate(days)}
-    for day in days:
-        if after[day] == 0:
-            overwrite_partition(spark, live_df.limit(0), staged, day)
+    counts = DayCounts(passing=keep)
+    overwrite_partitions(spark, counts.watch(live_df).where(keep), staged)
+    found = counts.read()
+    before, after = found["all_rows"], found["passing"]
+    days = sorted(before)
+    clear_partitions(spark, staged, [d for d in days if d not in after], live_df)
     return spark.createDataFrame(
-        [(d, before[d], after[d]) for d in days],
+        [(d, before[d], after.get(d, 0)) for d in days],
         f"{PARTITION_COLUMN} string, rows_before bigint, rows_after bigint",
     )

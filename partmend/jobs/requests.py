@@ -53,5 +53,5 @@ def run_job_requests(
                 detail = "; ".join(f"{s.partition}: {s.status}" for s in statuses)
             outcomes.append((rid, job, "done", detail))
         except Exception as err:  # report and go on with the next request
-            outcomes.append((rid, job, "failed", f"{type(err).__name__}: {err}"[:500]))
+            outcomes.append((rid, job, "failed", f"{type(err).__name__}: {err}"))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA).orderBy(F.col("request_id"))

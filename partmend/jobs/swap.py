@@ -73,6 +73,14 @@ def restore_partition(spark: SparkSession, backup: DataFrame | str, live: str, d
     return True
 
 
+def _undo_swap(spark: SparkSession, live: str, backup: str, changed: list[str], live_counts: dict[str, int]) -> None:
+    """Put changed days back to their rows before the swap, then empty the backups of this run."""
+    overwrite_partitions(spark, spark.table(backup), live, [d for d in changed if d in live_counts])
+    clear_partitions(spark, live, [d for d in changed if d not in live_counts], spark.table(live))
+    if days_with_rows(spark.table(live), list(live_counts)) == live_counts:
+        clear_partitions(spark, backup, list(live_counts), spark.table(backup))
+
+
 def swap_partitions_job(
     spark: SparkSession,
     live: str,
@@ -88,8 +96,10 @@ def swap_partitions_job(
     any day already has backup rows every status is aborted and nothing
     changes.  All days are backed up in one write and verified by count
     before any live partition changes; all promotions then happen in one
-    write.  If that write fails, every affected day is put back (promoted
-    days from the backup, created days emptied) and the job raises.  A
+    write.  If a change fails, every affected day is put back (days with live
+    rows from the backup, created days emptied), this run's backups are
+    emptied once the live counts are right again, so that the swap can be run
+    again, and the job raises.  A
     staged day with zero rows counts as absent, so the live day keeps its
     rows, unless `allow_empty` is set and staging is a catalog table where
     that day is registered: then the live day is backed up and emptied.
@@ -108,17 +118,12 @@ def swap_partitions_job(
         registered = registered_days(spark, staged)
         empty_staged = [d for d in days if d in registered and d not in staged_counts and d in live_counts]
     promote = [d for d in days if d in staged_counts]
-    if empty_staged:
+    try:
+        overwrite_partitions(spark, staged_df, live, promote)
         clear_partitions(spark, live, empty_staged, spark.table(live))
-    if promote:
-        try:
-            overwrite_partitions(spark, staged_df, live, promote)
-        except Exception:
-            restored = [d for d in promote if d in live_counts]
-            if restored:
-                overwrite_partitions(spark, spark.table(backup), live, restored)
-            clear_partitions(spark, live, [d for d in promote if d not in live_counts], spark.table(live))
-            raise
+    except Exception:
+        _undo_swap(spark, live, backup, [*promote, *empty_staged], live_counts)
+        raise
     statuses = []
     for day in days:
         if day in live_counts:

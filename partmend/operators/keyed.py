@@ -31,29 +31,29 @@ def derive_id(df: DataFrame, spec: str | Sequence[str] | Column, id_column: str
     return df.withColumn(id_column, composite_id(list(spec)))
 
 
-def _payload(batch: DataFrame, key: str, order_by: Sequence[str]) -> list[str]:
-    return [c for c in batch.columns if c != key and c not in order_by]
-
-
-def pick_per_key(batch: DataFrame, key: str, order_by: Sequence[str], last: bool) -> DataFrame:
-    """One row per non-null key: the last (or first) by `order_by`, then by payload."""
-    payload = _payload(batch, key, order_by)
-    packed = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in payload])
+def pick_per_key(target: DataFrame, batch: DataFrame, key: str, order_by: Sequence[str], last: bool) -> DataFrame:
+    """One row per non-null key: the last (or first) by `order_by`, then by the other columns.
+
+    Ordering columns are written like any other if the target has them; those
+    that only number the batch are left out.
+    """
+    payload = [*order_by, *[c for c in batch.columns if c != key and c not in order_by]]
+    packed = F.struct(*[F.col(c) for c in payload])
     agg = F.max(packed) if last else F.min(packed)
     picked = batch.where(F.col(key).isNotNull()).groupBy(key).agg(agg.alias("__row"))
-    return picked.select(key, *[F.col(f"__row.{c}").alias(c) for c in payload])
+    return picked.select(key, *[F.col(f"__row.{c}").alias(c) for c in payload if c not in order_by or c in target.columns])
 
 
 def upsert_replace(target: DataFrame, batch: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Batch keys become their last row whole (target-only columns null); others are kept."""
-    last = pick_per_key(batch, key, order_by, last=True)
+    last = pick_per_key(target, batch, key, order_by, last=True)
     kept = target.join(last.select(key), key, "left_anti")
     return kept.unionByName(last, allowMissingColumns=True)
 
 
 def update_existing(target: DataFrame, batch: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Existing keys take the batch's columns from their last row; no key is inserted."""
-    last = pick_per_key(batch, key, order_by, last=True)
+    last = pick_per_key(target, batch, key, order_by, last=True)
     payload = [c for c in last.columns if c != key]
     joined = target.alias("t").join(last.withColumn("__hit", F.lit(True)).alias("b"), key, "left")
     matched = F.col("b.__hit").isNotNull()
@@ -68,7 +68,7 @@ def update_existing(target: DataFrame, batch: DataFrame, key: str, order_by: Seq
 
 def insert_missing(target: DataFrame, batch: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Keys the target lacks get their first batch row; existing rows are untouched."""
-    first = pick_per_key(batch, key, order_by, last=False)
+    first = pick_per_key(target, batch, key, order_by, last=False)
     new = first.join(target.select(key), key, "left_anti")
     return target.unionByName(new, allowMissingColumns=True)
 
@@ -76,7 +76,7 @@ def insert_missing(target: DataFrame, batch: DataFrame, key: str, order_by: Sequ
 def upsert_merge(target: DataFrame, batch: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Update existing keys from their last row, then insert the first row of new keys."""
     updated = update_existing(target, batch, key, order_by)
-    first = pick_per_key(batch, key, order_by, last=False)
+    first = pick_per_key(target, batch, key, order_by, last=False)
     new = first.join(target.select(key), key, "left_anti")
     return updated.unionByName(new, allowMissingColumns=True)
 

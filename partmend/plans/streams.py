@@ -9,20 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from partmend.schemas import DEFAULT_LIMIT
-from partmend.sources.tables import read_partition_folders, read_table
+from partmend.sources.tables import read_partition_folders, read_table, table_path
 from partmend.streaming import batches as batch_jobs
 from partmend.streaming import readings as reading_jobs
 from partmend.streaming.sinks import latest_by_key
-from partmend.streaming.sources import batches_stream, readings_stream
+from partmend.streaming.sources import batches_stream, readings_stream, whole_table
 from partmend.workspace import new_dir
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings_stream(spark, tables_dir, "readings.parquet")
+    return readings_stream(spark, whole_table(table_path(tables_dir, "readings")))
 
 
 def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return batches_stream(spark, tables_dir, "invoice_batches.parquet")
+    return batches_stream(spark, whole_table(table_path(tables_dir, "invoice_batches")))
 
 
 def _run(query) -> None:

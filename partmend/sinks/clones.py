@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partmend.functions.day_counts import DayCounts
 from partmend.operators.partitions import distinct_days
 from partmend.schemas import PARTITION_COLUMN
 
@@ -25,18 +26,19 @@ def write_partition_clone(
     not be read from `base_path`.  Returns row counts of the written days.
     """
     days = distinct_days(days)
-    rows = df.where(F.col(partition_column).isin(days))
-    counts_name = "partmend_clone_rows"
-    obs = Observation(counts_name)
-    per_day = [F.count_if(F.col(partition_column) == F.lit(d)).alias(d) for d in days]
-    observed = rows.observe(obs, *per_day) if per_day else rows
+    if not days:
+        return {}
+    observed = DayCounts(partition_column)
     (
-        observed.write.mode("overwrite")
+        observed.watch(df.where(F.col(partition_column).isin(days)))
+        .hint("rebalance", partition_column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(base_path)
     )
-    counts = {d: int(obs.get.get(d, 0)) for d in days} if per_day else {}
+    written = observed.read()["all_rows"]
+    counts = {d: written.get(d, 0) for d in days}
     empty_body = df.drop(partition_column).limit(0)
     for day, n in counts.items():
         if n == 0:

@@ -36,7 +36,8 @@ def create_partitioned_table(
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}) USING parquet "
-        f"PARTITIONED BY (`{partition_column}`) LOCATION '{location}'"
+        f"PARTITIONED BY (`{partition_column}`) LOCATION :location",
+        args={"location": location},
     )
 
 
@@ -72,21 +73,23 @@ def overwrite_partitions(
     spark: SparkSession,
     rows: DataFrame,
     table: str,
-    days: Iterable[str],
+    days: Iterable[str] | None = None,
     partition_column: str = PARTITION_COLUMN,
 ) -> None:
     """Replace the partitions present in `rows` with one scan (dynamic overwrite).
 
-    `rows` is restricted to the listed days.  Listed days without rows are
+    `rows` is restricted to the listed days, if any are given.  Listed days without rows are
     left as they were; callers that need them empty clear them with
     `clear_partitions`.  The overwrite mode is switched to dynamic for this
     statement only and restored afterwards.
     """
-    days = distinct_days(days)
-    if not days:
-        return
+    if days is not None:
+        days = distinct_days(days)
+        if not days:
+            return
+        rows = rows.where(F.col(partition_column).isin(days))
     view = unique_name("partmend_rows")
-    rows.where(F.col(partition_column).isin(days)).createOrReplaceTempView(view)
+    rows.createOrReplaceTempView(view)
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
@@ -162,15 +165,20 @@ def copy_partitions(
     """Copy the listed days of `source` into `target` in one write and verify per-day counts.
 
     Days without rows in `source` get no partition.  Raises when a copied
-    partition's row count differs from the source's.  Returns the copied
+    partition's row count differs from the source's; the days just written
+    are emptied first, so no partial copy stays behind.  Returns the copied
     row count per day.
     """
     expected = days_with_rows(source, days, partition_column)
     if not expected:
         return {}
-    overwrite_partitions(spark, source, target, list(expected), partition_column)
-    written = days_with_rows(spark.table(target), list(expected), partition_column)
-    for day, n in expected.items():
-        if written.get(day, 0) != n:
-            raise RuntimeError(f"copy of partition {day} into {target} holds {written.get(day, 0)} rows, expected {n}")
+    try:
+        overwrite_partitions(spark, source, target, list(expected), partition_column)
+        written = days_with_rows(spark.table(target), list(expected), partition_column)
+        for day, n in expected.items():
+            if written.get(day, 0) != n:
+                raise RuntimeError(f"copy of partition {day} into {target} holds {written.get(day, 0)} rows, expected {n}")
+    except Exception:
+        clear_partitions(spark, target, list(expected), source)
+        raise
     return expected

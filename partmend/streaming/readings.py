@@ -30,30 +30,14 @@ def start_repair_stream(
 
 
 def start_dedup_stream(
-    readings: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    watermark_delay: str | None = None,
-    available_now: bool = True,
+    readings: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Emit each distinct reading once, whatever the arrival order of its copies.
 
-    Without `watermark_delay` the dedup state keeps every distinct row seen,
-    which is exact for any distance between copies.  Long-running streams
-    can bound the state with a delay on the partition day (a copy arrives in
-    its own day partition), accepting that copies later than that delay are
-    no longer recognised.
+    The state keeps every distinct row seen, since a copy can arrive at any
+    distance; keep it in the RocksDB state store.
     """
-    df = readings
-    keys = list(df.columns)
-    if watermark_delay:
-        df = df.withColumn("__day_time", F.to_timestamp(F.col(PARTITION_COLUMN), "yyyyMMdd")).withWatermark(
-            "__day_time", watermark_delay
-        )
-        keys = keys + ["__day_time"]
-    out = df.dropDuplicates(keys)
-    if watermark_delay:
-        out = out.drop("__day_time")
+    out = readings.dropDuplicates()
     writer = (
         out.writeStream.format("parquet")
         .option("path", out_path)
@@ -79,29 +63,15 @@ def start_audit_stream(
 
 
 def start_hourly_device_stream(
-    readings: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    lateness: str = "4 days",
-    available_now: bool = True,
+    readings: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Readings per device and event-time hour, counting packets up to `lateness` late.
+    """Readings per device and event-time hour, however late they arrive.
 
-    The watermark on event time lets finished hours leave the state store;
-    `lateness` must exceed how late packets can arrive (days, for readings).
+    The state is one count per device and hour and never expires, so a late
+    packet always finds its hour.
     """
-    event_time = F.timestamp_seconds(F.col("timestamp"))
-    counts = (
-        readings.withColumn("__event_time", event_time)
-        .withWatermark("__event_time", lateness)
-        .groupBy("device_id", F.window("__event_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(
-            "device_id",
-            F.unix_seconds(F.col("w.start")).alias("hour_start"),
-            "rows",
-        )
-    )
+    hour = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(SECONDS_PER_HOUR))
+    counts = readings.groupBy("device_id", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("rows"))
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(epoch_writer(out_path))

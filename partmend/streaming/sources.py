@@ -21,23 +21,25 @@ def parquet_stream(
     spark: SparkSession,
     folder: str,
     schema: T.StructType,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in `folder` (optionally only names matching `file_glob`)."""
+    """Parquet files arriving in `folder`, which may be a glob pattern."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
 
 
-def readings_stream(spark: SparkSession, folder: str, file_glob: str | None = None, **kw) -> DataFrame:
+def whole_table(path: str) -> str:
+    """A pattern that matches exactly `path`, so that a stream can read a table stored as one file or as a folder."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def readings_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """Readings arriving as Parquet files, read with the declared readings schema."""
-    return parquet_stream(spark, folder, READINGS_SCHEMA, file_glob, **kw)
+    return parquet_stream(spark, folder, READINGS_SCHEMA, **kw)
 
 
-def batches_stream(spark: SparkSession, folder: str, file_glob: str | None = None, **kw) -> DataFrame:
+def batches_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """Write batches arriving as Parquet files, read with the declared batch schema."""
-    return parquet_stream(spark, folder, BATCH_SCHEMA, file_glob, **kw)
+    return parquet_stream(spark, folder, BATCH_SCHEMA, **kw)

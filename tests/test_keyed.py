@@ -74,3 +74,10 @@ def test_retry_failed_as_update_touches_only_failed_existing_keys(spark):
     failed = spark.createDataFrame([("1",), ("3",)], "id string")
     out = _docs(keyed.retry_failed_as_update(target, batch, failed, "id", ["seq"]))
     assert out == {"1": {"id": "1", "a": 9, "b": 2}, "2": {"id": "2", "a": 3, "b": 4}}
+
+
+def test_ordering_column_is_written(spark):
+    target = spark.createDataFrame([("1", 1, 5)], "id string, a int, updated int")
+    batch = spark.createDataFrame([("1", 2, 7), ("1", 3, 9)], "id string, a int, updated int")
+    for write in (keyed.upsert_replace, keyed.upsert_merge):
+        assert _docs(write(target, batch, "id", ["updated"]))["1"] == {"id": "1", "a": 3, "updated": 9}

@@ -1,4 +1,5 @@
 import datetime
+import os
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from partmend.sources.invoice_batches import parse_batches
 from partmend.streaming import batches as batch_jobs
 from partmend.streaming import readings as reading_jobs
 from partmend.streaming.sinks import latest_by_key
-from partmend.streaming.sources import BATCH_SCHEMA, batches_stream, readings_stream
+from partmend.streaming.sources import BATCH_SCHEMA, batches_stream, readings_stream, whole_table
 from tests.helpers import bag, reading, readings_df
 
 
@@ -89,13 +90,20 @@ def test_export_and_quarantine_streams_write_each_seq_once(spark, scratch):
     assert sorted((r["seq"], r["reason"]) for r in spark.read.parquet(f"{scratch}/q").collect()) == [(1, "not_object"), (2, "no_id")]
 
 
-def test_dedup_stream_with_a_day_watermark(spark, scratch):
-    src = f"{scratch}/in"
-    rows = [reading(acct_session_id=f"s{i % 3}", partition=("20250127" if i % 2 else "20250128")) for i in range(12)]
+def test_tables_as_file_folder_and_late_micro_batches(spark, scratch):
+    t = 1737936000
+    rows = [reading(device_id=f"d{i % 3}", timestamp=t - day * 86400 + i * 900, partition="20250127") for day in (0, 9, 30) for i in range(9)]
     df = readings_df(spark, rows)
-    _drop_files(spark, df, src, 3)
-    stream = readings_stream(spark, src, max_files_per_trigger=1)
-    reading_jobs.start_dedup_stream(stream, f"{scratch}/out", f"{scratch}/c", watermark_delay="3 days").awaitTermination()
-    got = spark.read.parquet(f"{scratch}/out")
-    assert got.columns == df.columns
-    assert bag(got.collect()) == bag(df.distinct().collect())
+    df.coalesce(1).write.parquet(f"{scratch}/one")
+    single = next(p for p in os.listdir(f"{scratch}/one") if p.startswith("part-"))
+    os.rename(f"{scratch}/one/{single}", f"{scratch}/readings.parquet")
+    for day in (0, 9, 30):  # newest first, so that every later file is late
+        df.where((F.col("timestamp") > t - day * 86400 - 1) & (F.col("timestamp") < t - day * 86400 + 86400)).coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{scratch}/folder/readings.parquet")
+    expected = bag(df.groupBy("device_id", (F.floor(F.col("timestamp") / 3600) * 3600).alias("hour_start")).count().collect())
+    for name, folder in (("file", scratch), ("folder", f"{scratch}/folder")):
+        stream = readings_stream(spark, whole_table(f"{folder}/readings.parquet"), max_files_per_trigger=1)
+        reading_jobs.start_hourly_device_stream(stream, f"{scratch}/h-{name}", f"{scratch}/c-{name}").awaitTermination()
+        got = latest_by_key(spark, f"{scratch}/h-{name}", ["device_id", "hour_start"]).select("device_id", "hour_start", "rows")
+        assert bag(got.collect()) == expected

@@ -101,3 +101,42 @@ def test_empty_staged_day_promoted_only_when_allowed(spark, scratch):
     assert done[0].status == "promoted"
     assert spark.table(live).where(F.col("partition") == "20250102").count() == 0
     assert spark.table(backup2).count() == 2
+
+
+@pytest.mark.parametrize("broken", ["copy", "promote", "clear"])
+def test_failed_step_leaves_live_rows_and_allows_a_rerun(spark, scratch, monkeypatch, broken):
+    live, backup = _table(spark, scratch, LIVE), _table(spark, scratch, [])
+    staged = _table(spark, scratch, [reading(acct_session_id="new", partition="20250101")])
+    sink.overwrite_partition(spark, readings_df(spark, []), staged, "20250102")
+    before = _content(spark, live)
+    real = {name: getattr(sink, name) for name in ("overwrite_partitions", "clear_partitions")}
+    failures = []
+
+    def fail_once(name, target):
+        def step(spark, first, second, *rest):
+            real[name](spark, first, second, *rest)
+            if not failures and target in (first, second):
+                failures.append(name)
+                raise OSError("made-up write failure")
+
+        return step
+
+    with monkeypatch.context() as patch:
+        if broken == "copy":
+            patch.setattr(sink, "overwrite_partitions", fail_once("overwrite_partitions", backup))
+        else:
+            name = "overwrite_partitions" if broken == "promote" else "clear_partitions"
+            patch.setattr(swap, name, fail_once(name, live))
+        with pytest.raises(OSError):
+            swap.swap_partitions_job(spark, live, staged, backup, ["20250101", "20250102"], allow_empty=True)
+    assert _content(spark, live) == before and spark.table(backup).count() == 0
+    again = swap.swap_partitions_job(spark, live, staged, backup, ["20250101", "20250102"], allow_empty=True)
+    assert {s.status for s in again} == {"promoted"}
+
+
+def test_repair_of_many_days(spark, scratch):
+    days = [f"{20000000 + k}" for k in range(1000)]
+    rows = [reading(partition=day, input_counter=950 if k % 2 else 1) for k, day in enumerate(days)]
+    staged = _table(spark, scratch, [])
+    audit = repair.repair_all_partitions_job(spark, readings_df(spark, rows).coalesce(2), staged, 951)
+    assert {tuple(r) for r in audit.collect()} == {(day, 1, 1) for day in days}
