@@ -62,6 +62,13 @@ def dedup_partitions_job(
     return read_partition_folders(spark, base)
 
 
+def dedup_by_key_job(spark: SparkSession, tables_dir: str, days: Sequence[str] | None = None) -> DataFrame:
+    """Clone folders of all days with one row per device, session and time, read back."""
+    base = new_dir(spark, "clones")
+    dedup.dedup_by_key_job(spark, read_table(spark, tables_dir, "readings"), base, days)
+    return read_partition_folders(spark, base)
+
+
 def clean_and_quarantine(spark: SparkSession, tables_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Every reading labelled ok, over_limit or duplicate, written once split by label."""
     out = new_dir(spark, "clean-quarantine")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partmend.jobs import swap
-from partmend.operators import anomalies, approximate, cleaning, documents, linkage, partitions, profiling
+from partmend.operators import anomalies, approximate, cleaning, documents, history, linkage, partitions, profiling
 from partmend.schemas import DEFAULT_DAY, DEFAULT_LIMIT
 from partmend.sources.tables import read_table
 
@@ -140,6 +140,18 @@ FIND_BACKUP_CONFLICTS_SQL = (
     "SELECT DISTINCT \"partition\" FROM readings_backup WHERE \"partition\" IN ('20250111', '20250115')"
 )
 
+SWAP_HISTORY_SQL = """
+SELECT "partition", row_number() OVER w AS step, action, run_id, logged_at, rows_before, rows_after,
+       count(*) FILTER (WHERE action = 'swap') OVER w AS swaps, rows_before - lag(rows_after) OVER w AS drift
+FROM (SELECT DISTINCT * FROM swap_log WHERE action IN ('swap', 'restore'))
+WINDOW w AS (PARTITION BY "partition" ORDER BY logged_at, entry_id)
+"""
+
+
+def swap_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day's swaps and restores in order."""
+    return history.swap_history(read_table(spark, tables_dir, "swap_log"))
+
 
 def _live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LIVE)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from partmend.schemas import READINGS_SCHEMA
 from partmend.sinks import partitions as sink
+from partmend.jobs.dedup import dedup_by_key_job
 from partmend.sinks.clones import write_partition_clone
 from partmend.sources.tables import read_partition_folders
 from partmend.workspace import unique_name
@@ -79,3 +80,13 @@ def test_copy_partitions_verifies_counts(spark, scratch):
     copied = sink.copy_partitions(spark, src, backup, ["20250101", "20250109"])
     assert copied == {"20250101": 2}
     assert spark.table(backup).count() == 2
+
+
+def test_dedup_by_key_job_keeps_whole_rows(spark, scratch):
+    rows = [reading(acct_session_id=f"s{k}", device_id=None if k % 3 else "d", nas_ip=f"ip{k}", partition=f"2025010{k % 2 + 1}") for k in range(12)]
+    live = readings_df(spark, rows)
+    counts = dedup_by_key_job(spark, live, f"{scratch}/keyed")
+    kept = [r.asDict() for r in read_partition_folders(spark, f"{scratch}/keyed").collect()]
+    assert counts == {"20250101": (6, 2), "20250102": (6, 2)}
+    assert len({(r["partition"], r["device_id"]) for r in kept}) == len(kept) == 4
+    assert all(r in [x.asDict() for x in live.collect()] for r in kept)
