@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partmend.operators.documents import last_usable_rows
+from partmend.operators.documents import last_usable_rows, merge_actions
 from partmend.operators.upsert import (
     conform_index,
     empty_index,
@@ -24,7 +24,7 @@ from partmend.operators.upsert import (
     upsert_replace,
 )
 from partmend.schemas import DEFAULT_INDEX
-from partmend.sinks.bulk import export_bulk_actions
+from partmend.sinks.bulk import export_bulk_actions, export_merge_actions
 from partmend.sources.invoice_batches import parse_batches
 
 
@@ -129,6 +129,18 @@ def bulk_merge_job(
     return IndexRunReport(counts.get("inserted", 0), counts.get("updated", 0), counts.get("failed", 0), state_path)
 
 
+def merge_actions_export_job(
+    spark: SparkSession, index: DataFrame | str, batches: DataFrame, export_path: str, index_name: str = DEFAULT_INDEX
+) -> DataFrame:
+    """Export the merge of `batches` as bulk actions with only the supplied fields, and return the actions.
+
+    Fails before any write when the index does not exist.
+    """
+    actions = merge_actions(_resolve_index(spark, index, required=True), parse_batches(batches))
+    export_merge_actions(actions, export_path, index_name)
+    return actions
+
+
 @dataclass(frozen=True)
 class RetryReport:
     retried: int

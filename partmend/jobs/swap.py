@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partmend.functions.counters import parse_limit
+from partmend.jobs.dedup import dedup_partitions_job
 from partmend.jobs.repair import RepairReport, repair_counters_job
 from partmend.operators.partitions import distinct_days, scan_partition
 from partmend.schemas import DEFAULT_LIMIT, PARTITION_COLUMN
@@ -28,7 +29,7 @@ from partmend.sinks.partitions import (
     overwrite_partitions,
     registered_days,
 )
-from partmend.sources.tables import as_dataframe
+from partmend.sources.tables import as_dataframe, read_partition_folders
 
 PROMOTED = "promoted"
 KEPT_ORIGINAL = "kept_original"
@@ -103,18 +104,21 @@ def swap_partitions_job(
     staged day with zero rows counts as absent, so the live day keeps its
     rows, unless `allow_empty` is set and staging is a catalog table where
     that day is registered: then the live day is backed up and emptied.
+    `staged` may also be the path of clone folders, one per day, as the
+    deduplication jobs write them; a text with a slash is taken as a path.
     """
     days = distinct_days(days)
     if days_with_rows(spark.table(backup), days):
         return [DayStatus(d, ABORTED) for d in days]
-    staged_df = as_dataframe(spark, staged)
+    from_folders = isinstance(staged, str) and "/" in staged
+    staged_df = read_partition_folders(spark, staged, spark.table(live).schema) if from_folders else as_dataframe(spark, staged)
     live_counts = days_with_rows(spark.table(live), days)
     staged_counts = days_with_rows(staged_df, days)
     copied = copy_partitions(spark, spark.table(live), backup, list(live_counts))
     if copied != live_counts:
         raise RuntimeError(f"backup of {sorted(live_counts)} does not match the live row counts")
     empty_staged = []
-    if allow_empty and isinstance(staged, str):
+    if allow_empty and isinstance(staged, str) and not from_folders:
         registered = registered_days(spark, staged)
         empty_staged = [d for d in days if d in registered and d not in staged_counts and d in live_counts]
     promote = [d for d in days if d in staged_counts]
@@ -179,3 +183,25 @@ def repair_then_swap_job(
         return None, [DayStatus(str(day), ABORTED)]
     report = repair_counters_job(spark, live, staged, day, limit, staged_location)
     return report, swap_partitions_job(spark, live, staged, backup, [day])
+
+
+def dedup_then_swap_job(
+    spark: SparkSession, live: str, backup: str, base_path: str, days: Iterable[str] | None = None
+) -> list[DayStatus]:
+    """Write the distinct rows of live days as clone folders, then swap the clones into the live table.
+
+    Without `days`, every live day without backup rows is taken.  Refuses
+    (status aborted, nothing written) when a listed day already has backup
+    rows.  The clones stay under `base_path`.
+    """
+    if days is None:
+        saved = spark.table(backup).select(PARTITION_COLUMN).distinct()
+        open_days = spark.table(live).select(PARTITION_COLUMN).distinct().join(saved, PARTITION_COLUMN, "left_anti")
+        days = sorted(row[0] for row in open_days.collect())
+    days = distinct_days(days)
+    if not days:
+        return []
+    if days_with_rows(spark.table(backup), days):
+        return [DayStatus(day, ABORTED) for day in days]
+    dedup_partitions_job(spark, live, days, base_path)
+    return swap_partitions_job(spark, live, base_path, backup, days)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partmend.functions.ids import composite_id
-from partmend.schemas import BODY_FIELDS, DEFAULT_INDEX, SOURCE_FIELDS
+from partmend.schemas import BODY_FIELDS, DEFAULT_INDEX, SOURCE_FIELDS, USAGE_FIELDS
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -79,12 +79,41 @@ def bulk_action_pairs(
     """One row per document: its action line and source line joined by a newline.
 
     Keeping both lines in one row means any file split keeps each pair
-    together and in order.  ``update`` actions wrap the source as
-    ``{"doc": ...}``.
+    together and in order.  The source is the whole document, so `op` is
+    ``index`` or ``create``; `merge_actions` makes partial updates.
     """
-    if op not in ("index", "update"):
-        raise ValueError(f"unsupported bulk action {op!r}")
-    body = source_json()
-    if op == "update":
-        body = F.concat(F.lit('{"doc":'), body, F.lit("}"))
-    return docs.select(F.concat_ws("\n", action_json(index, op, doc_type), body).alias("value"))
+    if op not in ("index", "create"):
+        raise ValueError(f"unsupported bulk action {op!r} for whole documents")
+    return docs.select(F.concat_ws("\n", action_json(index, op, doc_type), source_json()).alias("value"))
+
+
+def _json_object(members: list[tuple[str, Column, Column]]) -> Column:
+    """JSON object of those (key, present, JSON text) members that are present."""
+    pairs = [F.when(present, F.concat(F.lit(f'"{key}":'), value)) for key, present, value in members]
+    return F.concat(F.lit("{"), F.array_join(F.array(*pairs), ","), F.lit("}"))
+
+
+def supplied_fields() -> Column:
+    """JSON object of exactly the fields that a parsed row's body had, those given as null included."""
+    usage = _json_object([(s, F.col(f"has_usage_{s}"), json_value(F.col("usage").getField(s))) for s in USAGE_FIELDS])
+    members = [("id", F.lit(True), json_value(F.col("id")))]
+    for name in BODY_FIELDS:
+        value = F.when(F.col("usage_is_object"), usage).otherwise("null") if name == "usage" else json_value(F.col(name))
+        members.append((name, F.col(f"has_{name}"), value))
+    return _json_object(members)
+
+
+def merge_actions(index: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The bulk actions that merge parsed rows into `index`: seq, op, id, body.
+
+    Every usable row of a known id is an ``update`` with only the fields it
+    supplied; of any other id, the first usable row is an ``index`` action.
+    """
+    rows = parsed.where("usable").select("seq", "id", supplied_fields().alias("fields"))
+    known = index.select("id")
+    updates = rows.join(known, "id", "left_semi").select(
+        "seq", F.lit("update").alias("op"), "id",
+        F.concat(F.lit('{"doc":'), F.col("fields"), F.lit(',"doc_as_upsert":false}')).alias("body"),
+    )
+    first = rows.groupBy("id").agg(F.min(F.struct("seq", "fields")).alias("first")).join(known, "id", "left_anti")
+    return updates.unionAll(first.select("first.seq", F.lit("index").alias("op"), "id", F.col("first.fields").alias("body")))

@@ -227,3 +227,23 @@ def diff_live_staged(live: DataFrame, staged: DataFrame) -> DataFrame:
         F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).cast("bigint").alias("only_live"),
         F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).cast("bigint").alias("only_staged"),
     )
+
+
+def subscriber_traffic(df: DataFrame) -> DataFrame:
+    """Sessions and traffic of each subscriber (normalized login), as a basis for billing.
+
+    Byte counters grow during a session, so its traffic is the largest value
+    among its rows; overflow counters count as multiples of 2**32, null and
+    negative ones as 0.  Null octets give no value.
+    """
+    def total(way: str):
+        overflow = F.greatest(F.coalesce(F.col(f"{way}_counter"), F.lit(0)), F.lit(0)).cast("decimal(20,0)")
+        return F.max(overflow * F.lit(2**32).cast("decimal(10,0)") + F.col(f"{way}_octets"))
+
+    sessions = df.groupBy(normalized_user().alias("user"), "acct_session_id").agg(
+        total("input").alias("input"), total("output").alias("output")
+    )
+    return sessions.groupBy("user").agg(
+        F.count("acct_session_id").alias("sessions"),
+        *[F.sum(way).cast("decimal(38,0)").alias(f"{way}_bytes") for way in ("input", "output")],
+    )

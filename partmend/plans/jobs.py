@@ -107,6 +107,16 @@ def bulk_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(report.state_path)
 
 
+def merge_actions_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk actions, with only the supplied fields, that merge every batch row into the index."""
+    return index.merge_actions_export_job(
+        spark,
+        read_table(spark, tables_dir, "invoices"),
+        read_table(spark, tables_dir, "invoice_batches"),
+        new_dir(spark, "merge-actions"),
+    )
+
+
 def retry_failed_as_update_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index state after retrying failed whole-document writes as partial updates."""
     report = index.retry_failed_as_update_job(

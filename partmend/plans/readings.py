@@ -304,3 +304,19 @@ def counter_anomaly_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose counters look corrupt against their device's learned level."""
     flagged = anomalies.flag_counter_anomalies(_live(spark, tables_dir))
     return flagged.where(F.col("anomaly")).drop("anomaly")
+
+
+def subscriber_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions and traffic per subscriber from readings whose counters are below the limit."""
+    return profiling.subscriber_traffic(cleaning.filter_counter_ceiling(read_table(spark, tables_dir, "readings"), DEFAULT_LIMIT))
+
+
+SUBSCRIBER_TRAFFIC_SQL = r"""
+SELECT "user", count(*) AS sessions, CAST(sum(i) AS DECIMAL(38, 0)) AS input_bytes, CAST(sum(o) AS DECIMAL(38, 0)) AS output_bytes
+FROM (SELECT lower(regexp_replace(user_name, '^\s+|\s+$', '', 'g')) AS "user", acct_session_id,
+             max(greatest(coalesce(input_counter, 0), 0) * 4294967296 + input_octets) AS i,
+             max(greatest(coalesce(output_counter, 0), 0) * 4294967296 + output_octets) AS o
+      FROM readings WHERE coalesce(input_counter, 0) < 900 AND coalesce(output_counter, 0) < 900
+      GROUP BY 1, 2)
+GROUP BY 1
+"""

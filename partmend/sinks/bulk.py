@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from partmend.operators import keyed
-from partmend.operators.documents import bulk_action_pairs
+from partmend.operators.documents import action_json, bulk_action_pairs
 from partmend.schemas import DEFAULT_INDEX
 
 
@@ -40,3 +41,15 @@ def export_rows_as_bulk(
     each action line is followed by its source line in the same file.
     """
     keyed.bulk_lines(df, index, op, id_col, doc_type).write.mode("errorifexists").text(path)
+
+
+def export_merge_actions(actions: DataFrame, path: str, index: str = DEFAULT_INDEX) -> None:
+    """Write merge actions (seq, op, id, body) as NDJSON, all of an id in one file and in seq order."""
+    action = F.when(F.col("op") == "update", action_json(index, "update")).otherwise(action_json(index, "index"))
+    (
+        actions.repartition("id")
+        .sortWithinPartitions("id", "seq")
+        .select(F.concat_ws("\n", action, "body").alias("value"))
+        .write.mode("errorifexists")
+        .text(path)
+    )

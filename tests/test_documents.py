@@ -4,7 +4,9 @@ import json
 
 from pyspark.sql import functions as F
 
+from partmend.jobs.index import merge_actions_export_job
 from partmend.operators.documents import derive_document_id, last_usable_rows, to_documents
+from partmend.operators.upsert import empty_index
 from partmend.sinks.bulk import export_bulk_actions
 from partmend.sources.invoice_batches import parse_batches
 from tests.helpers import reading, readings_df
@@ -54,3 +56,24 @@ def test_bulk_export_keeps_pairs_together(spark, scratch):
         lines_total += len(lines)
     assert lines_total == 80
     assert spark.read.text(f"{scratch}/bulk").where(F.col("value").startswith('{"index"')).count() == 40
+
+
+def test_merge_actions_hold_only_supplied_fields(spark, scratch):
+    # Write batches made up for the test.
+    bodies = ['{"id":"A","status":null}', '{"id":"N","usage":{"sessions":2},"tags":["x",null]}', '{"id":"N","status":"late"}',
+              '{"id":"A","due_date":"2025-02-03","usage":null,"amount_cents":5}', '{"status":"no id"}']
+    batches = spark.createDataFrame(
+        [(0, k, datetime.datetime(2025, 1, 1), body) for k, body in enumerate(bodies)],
+        "batch_id bigint, seq bigint, received_at timestamp, body string",
+    )
+    stored = empty_index(spark).unionByName(spark.createDataFrame([("A",)], "id string"), allowMissingColumns=True)
+    actions = merge_actions_export_job(spark, stored, batches, f"{scratch}/merge")
+    found = {r.seq: (r.op, r.id, json.loads(r.body)) for r in actions.collect()}
+    assert found == {
+        0: ("update", "A", {"doc": {"id": "A", "status": None}, "doc_as_upsert": False}),
+        1: ("index", "N", {"id": "N", "usage": {"sessions": 2}, "tags": ["x", None]}),
+        3: ("update", "A", {"doc": {"id": "A", "due_date": "2025-02-03", "usage": None, "amount_cents": 5}, "doc_as_upsert": False}),
+    }
+    lines = [r.value for r in spark.read.text(f"{scratch}/merge").collect()]
+    pairs = [(json.loads(a), json.loads(b)) for a, b in zip(lines[::2], lines[1::2])]
+    assert [b for a, b in pairs if a == {"update": {"_index": "invoices", "_id": "A"}}] == [found[0][2], found[3][2]]

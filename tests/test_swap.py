@@ -140,3 +140,14 @@ def test_repair_of_many_days(spark, scratch):
     staged = _table(spark, scratch, [])
     audit = repair.repair_all_partitions_job(spark, readings_df(spark, rows).coalesce(2), staged, 951)
     assert {tuple(r) for r in audit.collect()} == {(day, 1, 1) for day in days}
+
+
+def test_dedup_swap_and_restore(spark, scratch):
+    live, backup = _table(spark, scratch, LIVE), _table(spark, scratch, [reading(acct_session_id="B", partition="20250101")])
+    before = _content(spark, live)
+    assert [s.status for s in swap.dedup_then_swap_job(spark, live, backup, f"{scratch}/no", ["20250101", "20250102"])] == ["aborted"] * 2
+    assert _content(spark, live) == before
+    assert swap.dedup_then_swap_job(spark, live, backup, f"{scratch}/clones") == [swap.DayStatus("20250102", "promoted")]
+    assert _content(spark, live) == bag([("L", "20250101"), ("L", "20250102")])
+    assert swap.recover_interrupted_swap(spark, live, backup, ["20250102"]) == [("20250102", "restored", 2)]
+    assert _content(spark, live) == before
