@@ -4,11 +4,13 @@ Overflow counters grow slowly within a session, so a device's values cluster
 at a low level.  Corruption shows up as garbage sentinels (all bits set in
 16, 31 or 32 bits) or values far above the device's own usual range.
 Negative values (a device reporting -1 for "unknown") are not treated as
-corrupt, matching the counter limit, which has no lower bound.  The level is learned per device and counter as a median with
-a mergeable quantile sketch (no device's rows are gathered in one place);
-a median ignores up to half of a device's values being corrupt.  The fixed
-counter limit is the lowest threshold, so only devices whose learned level
-is high earn a higher one, and devices with few readings use the limit.
+corrupt, matching the counter limit, which has no lower bound.
+
+The level is a median per device and counter, from a mergeable quantile sketch
+(no device's rows are gathered in one place); a median ignores up to half of a
+device's values being corrupt.  Every device also borrows from the level that
+devices usually have, as if it had sent ``BORROWED`` more readings of it.  That
+hardly moves a device with many readings and steadies one with few.
 """
 
 from __future__ import annotations
@@ -16,51 +18,66 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partmend.schemas import COUNTER_COLUMNS, DEFAULT_LIMIT
+from partmend.schemas import COUNTER_COLUMNS
+from partmend.workspace import new_dir, written
 
 # Values that counters take when a field is unset or overflowed garbage:
 # 2**16 - 1, 2**31 - 1 and 2**32 - 1.
 SENTINELS = (65535, 2147483647, 4294967295)
+BORROWED = 5
+# A value is abnormal from FACTOR times the device's level plus MARGIN on.
+FACTOR, MARGIN = 8, 64
 
 
 def _plausible(c: Column) -> Column:
     return c.isNotNull() & (c >= 0) & ~c.isin(*SENTINELS)
 
 
-def threshold(level: Column, floor: int, factor: int = 8, margin: int = 64) -> Column:
-    """First value considered abnormal for a learned level, never below `floor`."""
-    return F.greatest(F.coalesce(level, F.lit(0)) * F.lit(factor) + F.lit(margin), F.lit(floor)).cast("bigint")
+def threshold(median: Column, rows: Column, usual: int) -> Column:
+    """First value considered abnormal for a device with `rows` readings around `median`.
+
+    Device level and usual level are averaged as logarithms, so that a few huge
+    values cannot pass for a small device's normal level.
+    """
+    own = F.coalesce(F.log1p(median.cast("double")) * rows, F.lit(0.0))
+    level = F.expm1((own + F.log1p(F.lit(float(usual))) * BORROWED) / (F.coalesce(rows, F.lit(0)) + BORROWED))
+    return (level * FACTOR + MARGIN).cast("bigint")
+
 
+def counter_profile(readings: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Thresholds of every device, and those for readings without a device, by counter.
 
-def counter_profile(readings: DataFrame, floor: int = DEFAULT_LIMIT, min_rows: int = 20) -> DataFrame:
-    """Per device: each counter's learned median and abnormal-value threshold."""
+    The frame has each device's median and number of plausible values and its
+    abnormal-value threshold, per counter.
+    """
     aggs = []
     for name in COUNTER_COLUMNS:
-        c = F.col(name)
-        plausible = F.when(_plausible(c), c)
+        plausible = F.when(_plausible(F.col(name)), F.col(name))
         aggs.append(F.percentile_approx(plausible, 0.5, 1000).alias(f"{name}_median"))
         aggs.append(F.count(plausible).alias(f"{name}_n"))
-    per_device = readings.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(*aggs)
-    cols = ["device_id"]
-    for name in COUNTER_COLUMNS:
-        level = F.when(F.col(f"{name}_n") >= min_rows, F.col(f"{name}_median"))
-        cols += [F.col(f"{name}_median"), threshold(level, floor).alias(f"{name}_threshold")]
-    return per_device.select(*cols)
+    medians = readings.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(*aggs)
+    medians = written(medians, new_dir(readings.sparkSession, "device-medians"))
+    common = medians.agg(*[F.percentile_approx(f"{name}_median", 0.5, 1000).alias(name) for name in COUNTER_COLUMNS])
+    usual = {name: level or 0 for name, level in common.first().asDict().items()}
+    profile = medians.select(
+        "*",
+        *[threshold(F.col(f"{n}_median"), F.col(f"{n}_n"), usual[n]).alias(f"{n}_threshold") for n in COUNTER_COLUMNS],
+    )
+    return profile, {name: level * FACTOR + MARGIN for name, level in usual.items()}
 
 
-def flag_counter_anomalies(readings: DataFrame, floor: int = DEFAULT_LIMIT, min_rows: int = 20) -> DataFrame:
+def flag_counter_anomalies(readings: DataFrame) -> DataFrame:
     """Every reading with its device thresholds, `reasons` and `anomaly`.
 
     Reasons per counter: ``<counter>:sentinel`` and
-    ``<counter>:above_device_level``.  Readings without a device, or of a
-    device with fewer than `min_rows` plausible values, use `floor`.
+    ``<counter>:above_device_level``.  Readings without a device are held
+    against the usual level.  The levels are learned when this is called.
     """
-    profile = counter_profile(readings, floor, min_rows).select(
-        "device_id", *[f"{n}_threshold" for n in COUNTER_COLUMNS]
-    )
-    joined = readings.join(profile, "device_id", "left").select(
-        *[F.col(c) for c in readings.columns],
-        *[F.coalesce(F.col(f"{n}_threshold"), F.lit(floor).cast("bigint")).alias(f"{n}_threshold") for n in COUNTER_COLUMNS],
+    profile, usual = counter_profile(readings)
+    thresholds = profile.select("device_id", *[f"{name}_threshold" for name in usual])
+    joined = readings.join(thresholds, "device_id", "left").select(
+        *readings.columns,
+        *[F.coalesce(f"{n}_threshold", F.lit(top).cast("bigint")).alias(f"{n}_threshold") for n, top in usual.items()],
     )
     reasons = []
     for name in COUNTER_COLUMNS:

@@ -6,8 +6,9 @@ one edge per login instead of one per pair.  Components are then found by
 iterated min-label propagation with pointer jumping (each user adopts the
 smallest label among itself and its neighbours, then the label of its
 label), which converges in a number of rounds that grows with the log of
-the component diameter.  Every round is checkpointed to cut lineage, and
-only the count of changed labels reaches the driver.
+the component diameter.  Every round is written once and replaces the one
+before.  Whatever is joined is read from such a table, so adaptive execution can
+split the rows of a device or group that holds a large part of them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partmend.operators.profiling import normalized_user
-from partmend.workspace import checkpointed, shared_root
+from partmend.workspace import discard, new_dir, written
 
 # Rounds after which propagation is considered stuck (it raises, never truncates).
 MAX_ROUNDS = 200
@@ -31,22 +32,22 @@ def user_device_pairs(readings: DataFrame) -> DataFrame:
     )
 
 
-def _user_hubs(pairs: DataFrame) -> DataFrame:
+def user_hubs(pairs: DataFrame) -> DataFrame:
     """(user, hub) for each of a user's devices, hub being the device's smallest user."""
     hub = pairs.groupBy("device_id").agg(F.min("user").alias("hub"))
-    return pairs.join(hub, "device_id").select("user", "hub")
+    return pairs.join(written(hub, new_dir(pairs.sparkSession, "device-hubs")), "device_id").select("user", "hub")
 
 
 def connected_users(pairs: DataFrame) -> DataFrame:
     """(user, label) where label is the smallest user of its component."""
     spark = pairs.sparkSession
-    shared_root(spark)
-    hubs = checkpointed(_user_hubs(checkpointed(pairs)))
+    hubs = written(user_hubs(written(pairs, new_dir(spark, "user-devices"))), new_dir(spark, "user-hubs"))
     spokes = hubs.where(F.col("user") != F.col("hub")).select(F.col("user").alias("src"), F.col("hub").alias("dst"))
     edges = spokes.unionByName(spokes.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = checkpointed(edges)
+    edges = written(edges, new_dir(spark, "user-links"))
     # Every user starts at the smallest hub among its devices (a hub is never larger than its users).
-    labels = checkpointed(hubs.groupBy(F.col("user").alias("node")).agg(F.min("hub").alias("label")))
+    path = new_dir(spark, "user-labels")
+    labels = written(hubs.groupBy(F.col("user").alias("node")).agg(F.min("hub").alias("label")), path)
     for _ in range(MAX_ROUNDS):
         offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label", F.lit(None).cast("string").alias("previous")
@@ -55,17 +56,14 @@ def connected_users(pairs: DataFrame) -> DataFrame:
         hooked = own.unionByName(offered).groupBy("node").agg(
             F.min("label").alias("label"), F.max("previous").alias("previous")
         )
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
-            "previous",
-        )
-        jumped = checkpointed(jumped)
-        changed = jumped.where(F.col("label") != F.col("previous")).count()
+        parent = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        jumped = hooked.join(parent, "label").select("node", F.least("label", "grand").alias("label"), "previous")
+        old, path = path, new_dir(spark, "user-labels")
+        jumped = written(jumped, path)
+        discard(spark, old)
         labels = jumped.drop("previous")
-        if changed == 0:
-            return labels.select(F.col("node").alias("user"), "label")
+        if jumped.where("label <> previous").isEmpty():
+            return labels.withColumnRenamed("node", "user")
     raise RuntimeError(f"label propagation did not converge in {MAX_ROUNDS} rounds")
 
 
@@ -73,6 +71,7 @@ def shared_device_users(readings: DataFrame) -> DataFrame:
     """Per user: group_id (smallest user of its group) and group_size."""
     labelled = connected_users(user_device_pairs(readings))
     sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = written(sizes, new_dir(readings.sparkSession, "group-sizes"))
     return labelled.join(sizes, "label").select(
         "user", F.col("label").alias("group_id"), "group_size"
     )

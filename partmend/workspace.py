@@ -19,6 +19,7 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 _ROOTS: dict[str, str] = {}
+_MADE: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,7 +54,28 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the shared root."""
-    return f"{shared_root(spark)}/partmend/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/partmend/{label}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` to a fresh `path` and read it back.
+
+    Unlike a checkpoint, the result forgets how its rows were partitioned, so a
+    join with it shuffles both sides and adaptive execution can split hot keys.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that `new_dir` named in this run and that nothing reads any more."""
+    if path not in _MADE:
+        raise ValueError(f"{path} was not made by this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _MADE.remove(path)
 
 
 def unique_name(prefix: str) -> str:

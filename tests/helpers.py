@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import contextmanager
 
 from partmend.schemas import READINGS_SCHEMA
 
@@ -34,6 +35,33 @@ def readings_df(spark, rows):
     return spark.createDataFrame(rows, READINGS_SCHEMA)
 
 
+@contextmanager
+def small_partitions_split(spark):
+    """Settings under which joins shuffle and adaptive execution splits even small hot keys."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+def final_plan(df):
+    """The physical plan that adaptive execution ended with."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _frozen(value):
     if isinstance(value, (list, tuple)):
         return tuple(_frozen(v) for v in value)

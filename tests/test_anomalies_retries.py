@@ -8,7 +8,7 @@ from partmend.schemas import INVOICE_SCHEMA
 from partmend.sources.invoice_batches import parse_batches
 from partmend.sources.tables import read_table
 from tests.conftest import tables
-from tests.helpers import reading, readings_df
+from tests.helpers import final_plan, reading, readings_df, small_partitions_split
 
 
 def test_device_levels_and_sentinels(spark):
@@ -24,11 +24,28 @@ def test_device_levels_and_sentinels(spark):
     assert flagged == [
         ("", 950, ("input_counter:above_device_level",)),
         ("high", 4294967295, ("input_counter:sentinel",)),
+        ("low", 899, ("input_counter:above_device_level",)),
         ("low", 900, ("input_counter:above_device_level",)),
         ("low", 65535, ("input_counter:sentinel",)),
     ]
 
 
+def test_corrupt_values_below_the_fixed_limit_are_found(spark):
+    """Devices with many and with few readings; corrupt values of 300 to 899 are made up for the test."""
+    good = [reading(device_id=f"d{d}", acct_session_id="good", input_counter=(d + i) % 6) for d in range(20) for i in range(3 + d)]
+    bad = [reading(device_id=f"d{d}", acct_session_id="bad", input_counter=300 + 31 * d) for d in range(20)]
+    lonely = [reading(device_id="new", acct_session_id="bad", input_counter=800)]
+    out = flag_counter_anomalies(readings_df(spark, good + bad + lonely))
+    assert {(r[0], r[1]) for r in out.select("acct_session_id", "anomaly").collect()} == {("good", False), ("bad", True)}
+
+
+def test_join_with_device_levels_splits_a_hot_device(spark):
+    rows = [reading(device_id="hot" if i % 10 else f"d{i}", acct_session_id=f"s{i}") for i in range(8000)]
+    with small_partitions_split(spark):
+        plan = final_plan(flag_counter_anomalies(readings_df(spark, rows).repartition(8)))
+    assert "skew=true" in plan
+
+
 def test_retry_rounds_update_then_index(spark):
     # A stored invoice and write batches made up for the test.
     index = spark.createDataFrame(

@@ -1,7 +1,8 @@
-from partmend.operators.linkage import shared_device_users
+from partmend.operators.linkage import shared_device_users, user_device_pairs, user_hubs
 from partmend.sources.tables import read_table
+from partmend.workspace import new_dir, written
 from tests.conftest import tables
-from tests.helpers import reading, readings_df
+from tests.helpers import final_plan, reading, readings_df, small_partitions_split
 
 
 def brute_force_groups(pairs):
@@ -57,3 +58,12 @@ def test_matches_union_find_on_sample(spark):
     expected = brute_force_groups(pairs)
     got = {r["user"]: (r["group_id"], r["group_size"]) for r in shared_device_users(df).collect()}
     assert got == expected
+
+
+def test_join_with_device_hubs_splits_a_hot_device(spark):
+    rows = [reading(device_id="hot" if i % 10 else f"d{i}", user_name=f"user-{i}@realm") for i in range(8000)]
+    pairs = written(user_device_pairs(readings_df(spark, rows)).repartition(8), new_dir(spark, "pairs"))
+    with small_partitions_split(spark):
+        hubs = user_hubs(pairs)
+        assert "skew=true" in final_plan(hubs)
+        assert hubs.count() == 8000
