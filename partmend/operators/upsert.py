@@ -201,23 +201,6 @@ def upsert_merge_every_row(index: DataFrame, parsed: DataFrame, null_means_absen
     return apply_every_row(index, field_updates(parsed, null_means_absent), null_means_absent)
 
 
-def combine_updates(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Merge two `field_updates` results, as if computed over both row sets.
-
-    Every component is a max or min over (seq, value) structs, so combining
-    is associative and commutative, and re-applying a row changes nothing.
-    """
-    aggs = []
-    for name in a.columns:
-        if name == "id":
-            continue
-        if name == "first":
-            aggs.append(F.min(name).alias(name))
-        else:
-            aggs.append(F.max(name).alias(name))
-    return a.unionByName(b).groupBy("id").agg(*aggs)
-
-
 def apply_every_row(index: DataFrame, updates: DataFrame | None, null_means_absent: bool = False) -> DataFrame:
     """Apply precomputed per-id `updates` to the index; new ids start from an empty document."""
     if updates is None:
@@ -342,7 +325,6 @@ __all__ = [
     "upsert_replace",
     "upsert_merge",
     "upsert_merge_every_row",
-    "combine_updates",
     "apply_every_row",
     "merge_null_as_absent",
     "outcome_labels",

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from partmend.operators.documents import bulk_action_pairs
-from partmend.operators.upsert import apply_every_row, combine_updates, field_updates
+from partmend.operators.upsert import apply_every_row, field_updates
 from partmend.schemas import BODY_FIELDS, DEFAULT_INDEX
 from partmend.sources.invoice_batches import parse_batches, quarantine_reason
-from partmend.streaming.sinks import EPOCH
+from partmend.streaming.sinks import EPOCH, epoch_writer, latest_by_key
 from partmend.streaming.sources import BATCH_SCHEMA
 
 
@@ -57,91 +54,30 @@ def start_quarantine_stream(
     return _start(writer, available_now)
 
 
-# Buckets of the per-id stream state; a micro-batch rewrites only those it touches.
-STATE_BUCKETS = 64
-BUCKET = "bucket"
-
-
-def _bucket_of(id_col: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(STATE_BUCKETS)).cast("int")
-
-
-_STATE_SCHEMA: list[T.StructType] = []
-
-
-def _state_schema(spark: SparkSession) -> T.StructType:
-    """Schema of the state folders (derived once from the update plan)."""
-    if not _STATE_SCHEMA:
-        empty = spark.createDataFrame([], BATCH_SCHEMA)
-        fields = field_updates(parse_batches(empty, dedup=False)).schema.fields
-        _STATE_SCHEMA.append(
-            T.StructType(fields + [T.StructField(EPOCH, T.IntegerType()), T.StructField(BUCKET, T.IntegerType())])
-        )
-    return _STATE_SCHEMA[0]
-
-
-def _latest_state(spark: SparkSession, state_path: str, before: int, buckets: list[int] | None) -> DataFrame:
-    """Each bucket's state from the last epoch before `before` that wrote it."""
-    states = spark.read.schema(_state_schema(spark)).parquet(state_path)
-    marks = states.select(EPOCH, BUCKET).where(F.col(EPOCH) < F.lit(before))
-    if buckets is not None:
-        marks = marks.where(F.col(BUCKET).isin(buckets))
-    # Only partition columns are read here; the result has at most one row per bucket.
-    latest = marks.groupBy(BUCKET).agg(F.max(EPOCH).alias(EPOCH)).collect()
-    if not latest:
-        return states.where(F.lit(False)).drop(EPOCH, BUCKET)
-    cond = F.lit(False)
-    for row in latest:
-        cond = cond | ((F.col(EPOCH) == F.lit(row[EPOCH])) & (F.col(BUCKET) == F.lit(row[BUCKET])))
-    return states.where(cond).drop(EPOCH, BUCKET)
-
-
-def update_state_writer(spark: SparkSession, state_path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function folding each micro-batch into per-id field updates.
-
-    The state is one row per id holding every field's last-set (seq, value);
-    combining is a max per field, so the result is the same however rows
-    are split into micro-batches.  State is bucketed by id: epoch N rewrites
-    only the buckets its rows touch, each from that bucket's last epoch
-    before N, so a replayed epoch rewrites the same folders.
-    """
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        updates = field_updates(parse_batches(batch, dedup=True)).withColumn(BUCKET, _bucket_of(F.col("id")))
-        updates.persist()
-        try:
-            touched = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
-            if not touched:
-                return
-            previous = _latest_state(spark, state_path, int(epoch_id), touched)
-            state = combine_updates(previous, updates.drop(BUCKET)).withColumn(BUCKET, _bucket_of(F.col("id")))
-            (
-                # One task per bucket, so each bucket folder gets one file.
-                state.repartition(BUCKET)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET)
-                .parquet(f"{state_path.rstrip('/')}/{EPOCH}={int(epoch_id)}")
-            )
-        finally:
-            updates.unpersist()
-
-    return write
+def _folded(batches: DataFrame) -> DataFrame:
+    return field_updates(parse_batches(batches, dedup=False)).drop("first", "last")
 
 
 def start_upsert_merge_stream(
-    spark: SparkSession, batches: DataFrame, state_path: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, batches: DataFrame, updates_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Fold arriving batch rows into per-id updates; `merged_index` applies them."""
-    # An empty placeholder makes the state folder readable before the first micro-batch.
-    empty = spark.createDataFrame([], _state_schema(spark)).drop(EPOCH, BUCKET)
-    empty.write.mode("overwrite").parquet(f"{state_path.rstrip('/')}/{EPOCH}=-1/{BUCKET}=-1")
-    writer = batches.writeStream.foreachBatch(update_state_writer(spark, state_path)).option(
-        "checkpointLocation", checkpoint
+    """Fold arriving batch rows into one row of field updates per id; `merged_index` applies them.
+
+    Every field keeps its last-set (seq, value), a maximum per id, so copies of
+    a row and the borders of micro-batches do not matter.  A micro-batch writes
+    only the ids it changed; the state store holds the rest.
+    """
+    # An empty first epoch makes the folder readable before any row arrives.
+    _folded(spark.createDataFrame([], BATCH_SCHEMA)).write.mode("ignore").parquet(f"{updates_path.rstrip('/')}/{EPOCH}=-1")
+    writer = (
+        _folded(batches)
+        .writeStream.foreachBatch(epoch_writer(updates_path))
+        .option("checkpointLocation", checkpoint)
+        .outputMode("update")
     )
     return _start(writer, available_now)
 
 
-def merged_index(spark: SparkSession, index: DataFrame, state_path: str) -> DataFrame:
+def merged_index(spark: SparkSession, index: DataFrame, updates_path: str) -> DataFrame:
     """The index with every folded row applied in seq order."""
-    return apply_every_row(index, _latest_state(spark, state_path, 1 << 30, None))
+    return apply_every_row(index, latest_by_key(spark, updates_path, ["id"]))
