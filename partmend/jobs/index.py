@@ -26,6 +26,7 @@ from partmend.operators.upsert import (
 from partmend.schemas import DEFAULT_INDEX
 from partmend.sinks.bulk import export_bulk_actions, export_merge_actions
 from partmend.sources.invoice_batches import parse_batches
+from partmend.workspace import new_dir, written
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,11 @@ def _write_state(state: DataFrame, path: str, table: str | None = None, buckets:
     write_index_state(state, path, table, buckets)
 
 
+def _parsed_once(batches: DataFrame) -> DataFrame:
+    """The parsed batches as a stored table, since state, export and counts all read them."""
+    return written(parse_batches(batches).drop("body", "keys"), new_dir(batches.sparkSession, "parsed-batches"))
+
+
 def bulk_replace_job(
     spark: SparkSession,
     index: DataFrame | str,
@@ -102,7 +108,7 @@ def bulk_replace_job(
     actions of the winning rows to `export_path`.
     """
     target = _resolve_index(spark, index, required=False)
-    parsed = parse_batches(batches)
+    parsed = _parsed_once(batches)
     _write_state(upsert_replace(target, parsed), state_path, state_table, buckets)
     if export_path is not None:
         export_bulk_actions(last_usable_rows(parsed), export_path, index_name, "index")
@@ -123,7 +129,7 @@ def bulk_merge_job(
     Fails before any write when the index does not exist.
     """
     target = _resolve_index(spark, index, required=True)
-    parsed = parse_batches(batches)
+    parsed = _parsed_once(batches)
     _write_state(upsert_merge(target, parsed), state_path, state_table, buckets)
     counts = _outcome_counts(target, parsed)
     return IndexRunReport(counts.get("inserted", 0), counts.get("updated", 0), counts.get("failed", 0), state_path)
@@ -164,7 +170,7 @@ def retry_failed_as_update_job(
     they, and unusable rows, are reported as still failed.
     """
     target = _resolve_index(spark, index, required=True)
-    retry = retry_set(parse_batches(batches), responses)
+    retry = written(retry_set(parse_batches(batches), responses).drop("body", "keys"), new_dir(spark, "retried-batches"))
     _write_state(update_existing(target, retry), state_path, state_table, buckets)
     counts = _outcome_counts(target, retry)
     return RetryReport(

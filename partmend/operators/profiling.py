@@ -212,11 +212,12 @@ def diff_live_staged(live: DataFrame, staged: DataFrame) -> DataFrame:
     Whole rows are compared with multiplicity.  Both sides are tagged and
     unioned, then one aggregate over whole rows counts each row's copies per
     side (map-side combined), so no join on fifteen nullable columns is
-    needed and repeated rows never multiply.
+    needed and repeated rows never multiply.  The names of the staged days are
+    looked up first, so the live table is read for these days only.
     """
     cols = staged.columns
-    staged_days = staged.select(PARTITION_COLUMN).distinct()
-    live_days = live.select(*cols).join(staged_days, PARTITION_COLUMN, "left_semi")
+    staged_days = [row[0] for row in staged.select(PARTITION_COLUMN).distinct().collect() if row[0] is not None]
+    live_days = live.select(*cols).where(F.col(PARTITION_COLUMN).isin(staged_days))
     tagged = live_days.select(*cols, F.lit(1).alias("a"), F.lit(0).alias("b")).unionByName(
         staged.select(*cols, F.lit(0).alias("a"), F.lit(1).alias("b"))
     )
