@@ -4,9 +4,9 @@ Every text is a first layer.  A worklist scans each layer for credentials and
 unwraps what is encoded in it: percent escapes and ``\uXXXX`` escapes turn the
 whole layer into a new one, and each base64 run that holds readable text or a
 compressed stream becomes a layer of its own.  It ends when no layer yields a
-new one; a layer seen before in the same text is not opened again, which also
-ends cycles.  Spans of decoded layers are mapped back to the characters of the
-text that encode them.
+new one.  A layer that several passages hold is opened only once, which also
+ends cycles, but its findings count for each of these passages.  Spans of decoded
+layers are mapped back to the characters of the text that encode them.
 
 Plain findings (kinds assign, access, hex) are the same whether or not the
 text holds encoded layers.  Findings in decoded layers have kinds that start
@@ -43,6 +43,7 @@ _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _SCHEMA = "struct<kind:string,start:int,end:int,value:string>"
 
 Finding = tuple[str, int, int, str]
+Origin = Callable[[int, int], tuple[int, int]]
 
 
 def plain_secrets(text: str) -> Iterator[Finding]:
@@ -57,28 +58,29 @@ def plain_secrets(text: str) -> Iterator[Finding]:
 
 
 class Layer:
-    """Some text and, for each of its characters, the range of the original text it came from."""
+    """Some text, the layers that hold it, each with a map from spans here to spans there, and what was found inside."""
 
-    def __init__(self, text: str, origin: Callable[[int, int], tuple[int, int]]):
+    def __init__(self, text: str):
         self.text = text
-        self.origin = origin
+        self.holders: list[tuple[Layer, Origin]] = []
+        self.inner: dict[Finding, None] = {}
 
 
-def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[re.Match], str | None]) -> Layer | None:
-    """The layer with all matches decoded in place, or None if nothing could be decoded."""
+def _replaced(text: str, pattern: re.Pattern, decode: Callable[[re.Match], str | None]) -> Iterator[tuple[str, Origin]]:
+    """`text` with all matches decoded in place, and where its spans come from; nothing if no match could be decoded."""
     parts, cuts, at, length = [], [], 0, 0
-    for m in pattern.finditer(layer.text):
+    for m in pattern.finditer(text):
         new = decode(m)
         if new is None:
             continue
-        parts += [layer.text[at : m.start()], new]
+        parts += [text[at : m.start()], new]
         length += m.start() - at
         cuts.append((length, length + len(new), m.start(), m.end()))
         length += len(new)
         at = m.end()
     if not cuts:
-        return None
-    parts.append(layer.text[at:])
+        return
+    parts.append(text[at:])
     starts = [c[0] for c in cuts]
 
     def back(place: int, last: bool) -> int:
@@ -90,7 +92,7 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[re.Match], st
             return old_end if last else old_start
         return old_end + place - end + last
 
-    return Layer("".join(parts), lambda start, end: layer.origin(back(start, False), back(end - 1, True)))
+    yield "".join(parts), lambda start, end: (back(start, False), back(end - 1, True))
 
 
 def _utf8(raw: bytes) -> str | None:
@@ -142,34 +144,40 @@ def find_secrets(text: str | None) -> list[Finding]:
     """All findings of one text, plain ones first, each with its span in `text`."""
     text = text or ""
     found = list(plain_secrets(text))
-    seen = {text}
-    work = [Layer(text, lambda start, end: (start, end))]
-    inner: dict[Finding, None] = {}
+    top = Layer(text)
+    layers = {text: top}
+    work = [top]
+    news: list[tuple[Layer, Finding]] = []
     while work:
         layer = work.pop()
-        if layer.text is not text:
-            for kind, start, end, value in plain_secrets(layer.text):
-                inner[("inner_" + kind, *layer.origin(start, end), value)] = None
-        new = []
+        if layer is not top:
+            news += [(layer, ("inner_" + kind, start, end, value)) for kind, start, end, value in plain_secrets(layer.text)]
+        held: list[tuple[str, Origin]] = []
         if "%" in layer.text:
-            new.append(_replaced(layer, _PERCENT, _percent))
+            held += _replaced(layer.text, _PERCENT, _percent)
         if "\\u" in layer.text:
-            new.append(_replaced(layer, _UNICODE, _escape))
+            held += _replaced(layer.text, _UNICODE, _escape)
         for m in _BASE64.finditer(layer.text):
-            span = layer.origin(*m.span())
             try:
                 content = _opened(m[0])
             except OverflowError:
-                inner[("inner_sealed", *span, m[0])] = None
+                news.append((layer, ("inner_sealed", *m.span(), m[0])))
                 continue
             if content:
-                new.append(Layer(content, lambda start, end, span=span: span))
-        for child in new:
-            if child and child.text not in seen:
-                seen.add(child.text)
-                work.append(child)
+                held.append((content, lambda start, end, span=m.span(): span))
+        for content, origin in held:
+            if content not in layers:
+                layers[content] = Layer(content)
+                work.append(layers[content])
+            layers[content].holders.append((layer, origin))
+    while news:
+        layer, finding = news.pop()
+        if finding not in layer.inner:
+            layer.inner[finding] = None
+            kind, start, end, value = finding
+            news += [(holder, (kind, *origin(start, end), value)) for holder, origin in layer.holders]
     known = {(kind, start, end) for kind, start, end, _ in found}
-    return found + [f for f in inner if (f[0].removeprefix("inner_"), f[1], f[2]) not in known]
+    return found + [f for f in top.inner if (f[0].removeprefix("inner_"), f[1], f[2]) not in known]
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import urllib.parse
 import zlib
 
 from partmend.llm.personal_data import personal_data_report
-from partmend.llm.secret_scan import find_secrets, redact_secrets, secret_report
+from partmend.llm.secret_scan import find_secrets, redact_secrets, redacted, secret_report
 
 
 def luhn(digits):
@@ -98,6 +98,16 @@ def test_nested_layers():
     assert spans == {"token%3Dabcdef123", "\\u0070assword: zzzzzz1"}
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    # The credential is made up for the test.
+    run = base64.b64encode(b"password=hunter2hunter2 for the old system").decode()
+    outer = base64.b64encode(f"first {run} last".encode()).decode()
+    text = f"{run} and {run} and {outer} and {outer}"
+    spans = {(a, b) for kind, a, b, value in find_secrets(text) if (kind, value) == ("inner_assign", "hunter2hunter2")}
+    assert spans == {m.span() for m in re.finditer(r"\S{16,}", text)}
+    assert redacted(text) == "[SECRET] and [SECRET] and [SECRET] and [SECRET]"
+
+
 def test_redaction_keeps_everything_else(spark):
     rows = [(1, "a token=abcdef123 b", "en", 19), (2, None, None, 0), (3, "clean\ntext", "de", 10)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long")
