@@ -2,26 +2,30 @@ r"""Secrets in texts, also those wrapped in URL, Unicode, base64 or compressed l
 
 Every text is a first layer.  A worklist scans each layer for credentials and
 unwraps what is encoded in it: percent escapes and ``\uXXXX`` escapes turn the
-whole layer into a new one, and each base64 run that holds readable text or a
-compressed stream becomes a layer of its own.  It ends when no layer yields a
+whole layer into a new one, and each base64 run and each compressed stream
+becomes a layer of its own.  Base64 may be wrapped over lines and may start
+anywhere in a run, for example after a URL path, so a run is read from each of
+its first four characters.  Decoded bytes become one character each, whatever
+they are, so text between binary data is scanned too.  It ends when no layer yields a
 new one.  A layer that several passages hold is opened only once, which also
 ends cycles, but its findings count for each of these passages.  Spans of decoded
 layers are mapped back to the characters of the text that encode them.
 
 Plain findings (kinds assign, access, hex) are the same whether or not the
 text holds encoded layers.  Findings in decoded layers have kinds that start
-with "inner_".  A compressed stream that grows beyond ``MAX_LAYER`` characters
+with "inner_" and cover the lines of the run that encode them.  A compressed
+stream that grows beyond ``MAX_LAYER`` characters
 is not opened but reported itself, as kind "inner_sealed".
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +35,7 @@ from partmend.llm.tables import with_texts
 
 KINDS = ("assign", "access", "hex")
 MAX_LAYER = 64 << 20
+CHUNK = 4096
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -39,7 +44,12 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_WRAP = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*")
+# A run goes on in the next line if that holds nothing else, apart from a closing quote or bracket.
+_BASE64 = re.compile(
+    rf"""[A-Za-z0-9+/_-]{{16,}}+(?:{_WRAP.pattern}[A-Za-z0-9+/_-]++(?=={{0,2}}[ \t]*(?:[\r\n\\"'`<)\]}}]|\Z)))*+={{0,2}}"""
+)
+_STREAM = re.compile("\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
 _SCHEMA = "struct<kind:string,start:int,end:int,value:string>"
 
 Finding = tuple[str, int, int, str]
@@ -111,33 +121,50 @@ def _escape(m: re.Match) -> str | None:
     return None if 0xD800 <= code < 0xE000 else chr(code)
 
 
-def _inflated(raw: bytes) -> bytes | None:
-    """The content of a zlib or gzip stream (None: not one); too large a content raises."""
-    if raw[:2] != b"\x1f\x8b" and (len(raw) < 2 or raw[0] != 0x78 or (raw[0] << 8 | raw[1]) % 31):
-        return None
-    stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    try:
-        content = stream.decompress(raw, MAX_LAYER)
-    except zlib.error:
-        return None
-    if stream.unconsumed_tail:
-        raise OverflowError
-    return content
-
+def _unpacked(text: str) -> Iterator[tuple[str | None, int, int]]:
+    """Content (None: too large), start and end of every zlib or gzip stream in a layer of decoded bytes.
 
-def _opened(run: str) -> str | None:
-    """The text inside a base64 run, decompressed if need be, or None if it holds no text."""
-    body = run.rstrip("=").translate({45: 43, 95: 47})
-    body = body[: len(body) - (len(body) % 4 == 1)]
-    try:
-        raw = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return None
-    content = _inflated(raw)
-    text = _utf8(raw if content is None else content)
-    if text is None or sum(c < " " and c not in "\t\n\r" for c in text):
-        return None
-    return text
+    A damaged stream gives what comes before the damage.
+    """
+    for m in _STREAM.finditer(text):
+        stream, at, parts, size = zlib.decompressobj(zlib.MAX_WBITS | 32), m.start(), [], 0
+        try:
+            while at < len(text) and not stream.eof and size <= MAX_LAYER:
+                parts.append(stream.decompress(text[at : at + CHUNK].encode("latin-1", "replace"), MAX_LAYER + 1 - size))
+                size += len(parts[-1])
+                at += CHUNK
+        except zlib.error:
+            pass
+        if size:
+            end = min(at, len(text)) - len(stream.unused_data)
+            yield None if size > MAX_LAYER else b"".join(parts).decode("latin-1"), m.start(), max(end, m.start() + 1)
+
+
+def _decoded(run: re.Match) -> Iterator[tuple[str, Origin]]:
+    """What a base64 run holds when read from each of its first four characters, and where its spans come from."""
+    lines, at = [], run.start()
+    for wrap in _WRAP.finditer(run[0]):
+        lines.append((at, run.start() + wrap.start()))
+        at = run.start() + wrap.end()
+    lines.append((at, run.end()))
+    starts = [0, *accumulate(end - start for start, end in lines[:-1])]
+    body = "".join(run.string[start:end] for start, end in lines).rstrip("=").translate({45: 43, 95: 47})
+    for skip in range(4):
+        part = body[skip : len(body) - ((len(body) - skip) % 4 == 1)]
+
+        def origin(start: int, end: int, skip: int = skip) -> tuple[int, int]:
+            first = skip + start // 3 * 4
+            line = bisect_right(starts, skip + start * 4 // 3) - 1
+            last = bisect_right(starts, skip + (8 * end - 1) // 6) - 1
+            # Out of step with the run, the encoded part begins after a separator, for example that of a URL path.
+            while skip and first > starts[line]:
+                place = lines[line][0] + first - starts[line]
+                if run.string[place - 1] in "/-_":
+                    return place, lines[last][1]
+                first -= 4
+            return lines[line][0], lines[last][1]
+
+        yield base64.b64decode(part + "=" * (-len(part) % 4)).decode("latin-1"), origin
 
 
 def find_secrets(text: str | None) -> list[Finding]:
@@ -158,13 +185,12 @@ def find_secrets(text: str | None) -> list[Finding]:
         if "\\u" in layer.text:
             held += _replaced(layer.text, _UNICODE, _escape)
         for m in _BASE64.finditer(layer.text):
-            try:
-                content = _opened(m[0])
-            except OverflowError:
-                news.append((layer, ("inner_sealed", *m.span(), m[0])))
-                continue
-            if content:
-                held.append((content, lambda start, end, span=m.span(): span))
+            held += _decoded(m)
+        for content, start, end in _unpacked(layer.text) if layer is not top else ():
+            if content is None:
+                news.append((layer, ("inner_sealed", start, end, "")))
+            else:
+                held.append((content, lambda a, b, span=(start, end): span))
         for content, origin in held:
             if content not in layers:
                 layers[content] = Layer(content)
@@ -177,7 +203,8 @@ def find_secrets(text: str | None) -> list[Finding]:
             kind, start, end, value = finding
             news += [(holder, (kind, *origin(start, end), value)) for holder, origin in layer.holders]
     known = {(kind, start, end) for kind, start, end, _ in found}
-    return found + [f for f in top.inner if (f[0].removeprefix("inner_"), f[1], f[2]) not in known]
+    inner = [(kind, start, end, value or text[start:end]) for kind, start, end, value in top.inner]
+    return found + [f for f in inner if (f[0].removeprefix("inner_"), f[1], f[2]) not in known]
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Personal data and secrets against plain readings of the rules.  All data here is made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 import random
 import re
@@ -108,6 +109,24 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert redacted(text) == "[SECRET] and [SECRET] and [SECRET] and [SECRET]"
 
 
+def test_base64_in_lines_paths_and_binary_data():
+    # The credentials and the binary data are made up for the test.
+    secret = b"password=hunter2hunter2"
+    noise = random.Random(5).randbytes(300)
+    plain = base64.b64encode(b"x" * 45 + secret + b" and more words to fill the lines" * 3).decode()
+    packed = base64.b64encode(gzip.compress(noise + secret + b"\0" + noise)).decode()
+    for run in (plain, packed):
+        for width, end in ((76, "\n"), (64, "\r\n  "), (70, "\\n")):
+            text = "see\n" + end.join(run[k : k + width] for k in range(0, len(run), width)) + "\nas said"
+            assert "hunter2hunter2" in {f[3] for f in find_secrets(text)}, text
+            assert redacted(text).startswith("see\n[SECRET]") and redacted(text).endswith("\nas said")
+    for path in ("example/reset/", "a/", "ab-", "abc_de/"):
+        for token in (secret, zlib.compress(secret), b"\xff\x00" + secret + b"\x01"):
+            text = f"https://{path}{base64.urlsafe_b64encode(token).decode()} end"
+            assert "hunter2hunter2" in {f[3] for f in find_secrets(text)}, text
+    assert redacted(f"go example/reset/{base64.b64encode(secret).decode()} end") == "go example/reset/[SECRET] end"
+
+
 def test_redaction_keeps_everything_else(spark):
     rows = [(1, "a token=abcdef123 b", "en", 19), (2, None, None, 0), (3, "clean\ntext", "de", 10)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long")
