@@ -1,13 +1,15 @@
 """Near-duplicate embeddings by cosine similarity: a forest of random-projection trees.
 
-Equal vectors of a label are first collapsed into one.  Each tree then halves
-the space again and again: a random direction per level, and the median of the
-projections as the border.  Vectors close to a border go to both sides, at most
-``SPILL`` of a node.  The borders are fitted on a bounded sample; every vector
-is placed.  Vectors are compared only within a leaf and label, with cosines in
-double precision, so no link below the threshold is reported.  Two vectors
-just above it are parted in all trees with a probability far below one
-percent.
+Equal vectors of a label are first collapsed into one.  Each tree then divides
+the space again and again, at the border on one of its random directions that
+saves most comparisons.  Vectors within a margin of a border go to both sides.
+The margin is never cut: where it covers so much of a node that a split saves
+little, as inside a large group of near vectors, the node stays whole, and blocks
+of its vectors are compared pair by pair in separate tasks.  The borders are
+fitted on a bounded sample; every vector is placed.  Vectors are compared only
+within a leaf and label, with cosines in double precision, so no link below the
+threshold is reported.  Two vectors just above it are parted in all trees with a
+probability far below one percent.
 
 A pair that meets in several leaves counts only in the first one.  Tasks
 return one row per linked vector, never the pairs themselves.
@@ -30,45 +32,77 @@ COSINE = 0.98
 TREES = 4
 LEAF = 512
 SAMPLE = 20_000
-MARGIN = 0.02
-SPILL = 0.2
+# Share of the length of a random direction's typical projection; a fifth is the distance of two vectors at the threshold.
+MARGIN = 0.16
+DIRECTIONS = 16
+# A node is split if at most this share of its comparisons remains.
+REST = 0.85
 ROWS = 1024
+BLOCK = 8192
+
+
+class Tree:
+    """Random directions and fitted borders; node k has the children `child[k]` and the next one (0: a leaf)."""
+
+    def __init__(self, sample: np.ndarray, n: int, rng: np.random.Generator):
+        directions = rng.normal(size=(DIRECTIONS, sample.shape[1]))
+        self.directions = directions / np.linalg.norm(directions, axis=1, keepdims=True)
+        places = sample @ self.directions.T
+        margin = MARGIN / np.sqrt(sample.shape[1])
+        child, borders = [0], [(0, 0.0, 0.0)]
+        work = [(0, np.arange(len(sample)))]
+        while work:
+            node, rows = work.pop()
+            if len(rows) < 16 or len(rows) * n <= LEAF * len(sample):
+                continue
+            options = []
+            for k in range(DIRECTIONS):
+                inside = np.sort(places[rows, k])
+                border = inside[(np.linspace(0.1, 0.9, 17) * len(rows)).astype(int)]
+                left = np.searchsorted(inside, border + margin, "right") / len(rows)
+                right = 1 - np.searchsorted(inside, border - margin, "left") / len(rows)
+                rest = left**2 + right**2
+                options.append((rest.min(), k, border[rest.argmin()]))
+            rest, k, border = min(options)
+            if rest > REST:
+                continue
+            child[node], borders[node] = len(child), (k, border - margin, border + margin)
+            place = places[rows, k]
+            work += [(len(child), rows[place <= border + margin]), (len(child) + 1, rows[place >= border - margin])]
+            child += [0, 0]
+            borders += [(0, 0.0, 0.0)] * 2
+        self.child = np.array(child)
+        self.direction, self.low, self.high = (np.array(column) for column in zip(*borders))
+
+    def leaves(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, leaf) for every leaf that a row belongs to."""
+        places = unit @ self.directions.T
+        row, node = np.arange(len(unit)), np.zeros(len(unit), np.int64)
+        rows, leaves = [], []
+        while len(row):
+            inner = self.child[node] > 0
+            rows.append(row[~inner])
+            leaves.append(node[~inner])
+            row, node = row[inner], node[inner]
+            place = places[row, self.direction[node]]
+            left, right = place <= self.high[node], place >= self.low[node]
+            row, node = np.concatenate([row[left], row[right]]), np.concatenate([self.child[node[left]], self.child[node[right]] + 1])
+        return np.concatenate([*rows, row]), np.concatenate([*leaves, node])
 
 
 class Forest:
-    """Random directions and fitted borders; `leaves` places unit vectors."""
+    """Several trees over unit vectors, fitted on a sample of `n` vectors."""
 
-    def __init__(self, sample: np.ndarray, depth: int, seed: int = 11):
+    def __init__(self, sample: np.ndarray, n: int, seed: int = 11):
         rng = np.random.default_rng(seed)
-        directions = rng.normal(size=(TREES, depth, sample.shape[1]))
-        self.directions = directions / np.linalg.norm(directions, axis=2, keepdims=True)
-        self.depth = depth
-        self.borders = np.zeros((TREES, 1 << depth, 3))
-        for tree in range(TREES):
-            node = np.ones(len(sample), np.int64)
-            for level in range(depth):
-                place = sample @ self.directions[tree, level]
-                for k in range(1 << level, 2 << level):
-                    inside = place[node == k]
-                    middle = np.median(inside) if len(inside) else 0.0
-                    low, high = np.quantile(inside, [0.5 - SPILL / 2, 0.5 + SPILL / 2]) if len(inside) else (0.0, 0.0)
-                    self.borders[tree, k] = middle, max(low, middle - MARGIN), min(high, middle + MARGIN)
-                node = 2 * node + (place >= self.borders[tree, node, 0])
+        self.trees = [Tree(sample, n, rng) for _ in range(TREES)]
 
-    def leaves(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, leaf) for every leaf of every tree that a row belongs to."""
-        rows, leaves = [], []
-        for tree in range(TREES):
-            row, node = np.arange(len(unit)), np.ones(len(unit), np.int64)
-            for level in range(self.depth):
-                place = (unit @ self.directions[tree, level])[row]
-                _, low, high = self.borders[tree, node].T
-                left, right = place <= high, place >= low
-                row = np.concatenate([row[left], row[right & ~left], row[right & left]])
-                node = np.concatenate([2 * node[left], 2 * node[right & ~left] + 1, 2 * node[right & left] + 1])
-            rows.append(row)
-            leaves.append((tree << self.depth + 1) + node)
-        return np.concatenate(rows), np.concatenate(leaves)
+    def leaves(self, unit: np.ndarray) -> list[np.ndarray]:
+        """The leaves of all trees that each row belongs to."""
+        placed = [tree.leaves(unit) for tree in self.trees]
+        row = np.concatenate([rows for rows, _ in placed])
+        leaf = np.concatenate([(k << 32) + leaves for k, (_, leaves) in enumerate(placed)])
+        return np.split(leaf[np.argsort(row, kind="stable")], np.cumsum(np.bincount(row, minlength=len(unit)))[:-1])
 
 
 def _unit(vectors: pa.Array, width: int) -> np.ndarray:
@@ -80,40 +114,57 @@ def _unit(vectors: pa.Array, width: int) -> np.ndarray:
     return full / np.linalg.norm(full, axis=1, keepdims=True)
 
 
-def _first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest value that the rows of `a` and `b` share (rows are padded with -1)."""
-    common = (a[:, :, None] == b[:, None, :]).any(2) & (a >= 0)
-    return np.where(common, a, np.iinfo(np.int64).max).min(1)
+def _met_before(a: np.ndarray, b: np.ndarray, leaf: int) -> np.ndarray:
+    """Which rows of `a` share a smaller leaf than `leaf` with which rows of `b` (rows are padded with -1)."""
+    common = np.intersect1d(a, b)
+    common = common[(common >= 0) & (common < leaf)]
+    member = [np.zeros((len(rows), len(common) + 1), np.float32) for rows in (a, b)]
+    for rows, flags in zip((a, b), member):
+        place = np.searchsorted(common, rows)
+        known = np.append(common, -2)[place] == rows
+        flags[np.nonzero(known)[0], place[known]] = 1
+    return member[0] @ member[1].T > 0
 
 
 def compare_leaf(
-    ids: np.ndarray, copies: np.ndarray, unit: np.ndarray, leaves: np.ndarray, leaf: int, cosine: float
+    ids: np.ndarray, copies: np.ndarray, unit: np.ndarray, leaves: np.ndarray, leaf: int, cosine: float, second: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each vector with links in this leaf: its id, the links first met here, and a group id."""
-    links = np.zeros(len(ids), np.int64)
+    """For each vector with links in this leaf: its id, the links first met here, and a group id.
+
+    With `second`, a mark per vector, only vectors without it are compared with those that have it.
+    """
+    links = np.zeros(len(ids))
     group = np.arange(len(ids))
     linked = np.zeros(len(ids), bool)
-    for at in range(0, len(ids), ROWS):
-        near = unit[at : at + ROWS] @ unit[at:].T >= cosine
-        i, j = np.nonzero(np.triu(near, 1))
-        i, j = i + at, j + at
-        for k in range(0, len(i), 1 << 16):
-            a, b = i[k : k + (1 << 16)], j[k : k + (1 << 16)]
-            new = _first_meeting(leaves[a], leaves[b]) == leaf
-            links += np.bincount(a[new], copies[b[new]], len(ids)).astype(np.int64)
-            links += np.bincount(b[new], copies[a[new]], len(ids)).astype(np.int64)
-        linked[i] = linked[j] = True
-        # Link every vector to one that stands for its group; later pairs join whole groups.
-        while len(i):
-            low, high = np.minimum(group[i], group[j]), np.maximum(group[i], group[j])
-            apart = low < high
-            if not apart.any():
-                break
-            np.minimum.at(group, high[apart], low[apart])
-            while (group[group] != group).any():
-                group = group[group]
+    ones = group if second is None else np.flatnonzero(~second)
+    others = group if second is None else np.flatnonzero(second)
+    for at in range(0, len(ones), ROWS):
+        for to in range(at if second is None else 0, len(others), ROWS):
+            i, j = ones[at : at + ROWS], others[to : to + ROWS]
+            near = unit[i] @ unit[j].T >= cosine
+            if second is None and at == to:
+                near = np.triu(near, 1)
+            some, more = near.any(1), near.any(0)
+            if not some.any():
+                continue
+            i, j, near = i[some], j[more], near[some][:, more]
+            new = (near & ~_met_before(leaves[i], leaves[j], leaf)).astype(np.float64)
+            links[i] += new @ copies[j]
+            links[j] += copies[i] @ new
+            linked[i] = linked[j] = True
+            # Link every vector to one that stands for its group; later pairs join whole groups.
+            a, b = np.nonzero(near & (group[i][:, None] != group[j]))
+            a, b = i[a], j[b]
+            while len(a):
+                low, high = np.minimum(group[a], group[b]), np.maximum(group[a], group[b])
+                apart = low < high
+                if not apart.any():
+                    break
+                np.minimum.at(group, high[apart], low[apart])
+                while (group[group] != group).any():
+                    group = group[group]
     rows = np.flatnonzero(linked)
-    return ids[rows], links[rows], ids[group[rows]]
+    return ids[rows], links[rows].astype(np.int64), ids[group[rows]]
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -132,24 +183,15 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     width = size.width or 1
     share = min(1.0, SAMPLE / max(1, size.n))
     sample = different.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("embedding").toArrow()
-    depth = max(0, int(np.ceil(np.log2(max(1, size.n) / LEAF))))
-    depth = min(depth, int(np.log2(max(1, sample.num_rows) / 8 + 1)))
     column = sample["embedding"].combine_chunks()
-    forest = Forest(_unit(column, width) if len(column) else np.zeros((0, width)), depth)
+    forest = Forest(_unit(column, width) if len(column) else np.zeros((0, width)), size.n)
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, leaf = shared.value.leaves(_unit(batch.column("embedding"), width))
-            order = np.argsort(row, kind="stable")
-            own = np.split(leaf[order], np.cumsum(np.bincount(row, minlength=batch.num_rows))[:-1])
-            for at in range(0, len(row), 4096):
-                some = row[at : at + 4096]
-                part = batch.take(pa.array(some))
-                met = pa.array([own[k] for k in some], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(leaf[at : at + 4096], pa.int64()), met], names=[*part.schema.names, "leaf", "leaves"]
-                )
+            if batch.num_rows:
+                own = pa.array(shared.value.leaves(_unit(batch.column("embedding"), width)), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, own], names=[*batch.schema.names, "leaves"])
 
     def compare(group: pa.Table) -> pa.Table:
         met = group["leaves"].combine_chunks()
@@ -158,14 +200,30 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
         leaves[np.arange(size.max()) < size[:, None]] = met.flatten().to_numpy()
         unit = _unit(group["embedding"].combine_chunks(), width)
         ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
-        found = compare_leaf(ids, copies, unit, leaves, group["leaf"][0].as_py(), cosine)
+        low, high = group["low"][0].as_py(), group["high"][0].as_py()
+        second = group["block"].to_numpy() == high if low < high else None
+        found = compare_leaf(ids, copies, unit, leaves, group["leaf"][0].as_py(), cosine, second)
         return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(("id", "links", "to"), found)})
 
-    schema = T.StructType([*different.schema, T.StructField("leaf", T.LongType()), T.StructField("leaves", T.ArrayType(T.LongType()))])
-    placed = different.mapInArrow(place, schema).withColumn("length", F.size("embedding"))
-    found = stored(
-        placed.groupBy("label", "length", "leaf").applyInArrow(compare, "id long, links long, to long"), "vector-links"
+    schema = T.StructType([*different.schema, T.StructField("leaves", T.ArrayType(T.LongType()))])
+    placed = stored(different.mapInArrow(place, schema).withColumn("length", F.size("embedding")), "placed-vectors")
+    where = ["label", "length", "leaf"]
+    large = (
+        placed.select("label", "length", F.explode("leaves").alias("leaf"))
+        .groupBy(where)
+        .agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+        .where("blocks > 1")
+    )
+    pairs = F.expr("transform(sequence(0L, blocks - 1), x -> struct(least(x, block) AS low, greatest(x, block) AS high))")
+    blocks = (
+        placed.withColumn("leaf", F.explode("leaves"))
+        .join(F.broadcast(large), where, "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        .withColumn("pair", F.explode(pairs))
+        .select(*where, "pair.low", "pair.high", "block", "id", "copies", "embedding", "leaves")
     )
+    found = stored(blocks.groupBy(*where, "low", "high").applyInArrow(compare, "id long, links long, to long"), "vector-links")
     labels = connected(found.select(F.col("id").alias("a"), F.col("to").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     answers = stored(

@@ -60,3 +60,21 @@ def test_near_duplicates_match_all_cosines(spark, monkeypatch):
     assert all(r.n_links <= len(links[i]) for i, r in got.items()) and found >= 0.98 * there
     assert sum(got[i].component_id == label[i] for i in got) >= 0.98 * len(rows)
     assert near_duplicate_vectors(vectors.limit(0)).collect() == []
+
+
+def test_large_group_of_near_vectors_keeps_its_links(spark, monkeypatch):
+    from partmend.llm import embedding_forest
+
+    monkeypatch.setattr(embedding_forest, "BLOCK", 700)
+    monkeypatch.setattr(embedding_forest, "LEAF", 64)
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(6000, 64))
+    vectors[::3] = vectors[0] + rng.normal(size=(2000, 64)) * 0.14
+    vectors = vectors.astype(np.float32).astype(float)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert links.sum() > 100_000
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(vectors)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert all(r.n_links <= links[r.vec_id] for r in got)
+    assert sum(r.n_links for r in got) >= 0.99 * links.sum()
