@@ -1,20 +1,25 @@
 """Licence notices in texts: a paragraph classifier confirmed by comparison with templates.
 
-A paragraph is a line.  Its features are the word pairs and triples that occur
-in any licence template, so ordinary prose has next to none.  A sparse
-multinomial logistic regression over these features names the licence family;
-class "unknown" stands for texts that only resemble a licence.  It is fitted on
-passages cut from the templates, with words dropped and exchanged, and on
-notices with the telling words removed.  Probabilities are calibrated by a
-temperature on passages that were kept out of the fit.  A prediction holds when
-its probability reaches ``CERTAIN`` and the paragraph shares at least ``SHARED``
-of the pairs and triples of one sentence of that family's template.
+A paragraph is a run of lines without an empty one between them; comment marks at
+the ends of lines do not count, so a notice may be wrapped and stand in a comment.
+Features are the word pairs and triples that occur in any licence template, so
+ordinary prose has next to none.  A passage of a paragraph is looked at if it is
+about as long as a sentence of a template and shares at least ``SHARED`` of its
+pairs and triples.  A sparse multinomial logistic regression over the features
+of the passage then names the licence family; class "unknown" stands for texts
+that only resemble a licence.  It is fitted on passages cut from the templates,
+with words dropped and exchanged, and on notices with the telling words removed.
+Probabilities are calibrated by a temperature on passages that were kept out of
+the fit.  A notice holds when its family is that of the template, with a
+probability of at least ``CERTAIN``.  SPDX tags name their families themselves.
 
 Null and empty texts have no notices.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partmend.llm.tables import with_texts
-from partmend.llm.textarrays import Texts, mix, slices, words
+from partmend.llm.textarrays import Texts, Words, mix, slices, words
 
 CERTAIN = 0.7
 SHARED = 0.6
@@ -35,13 +40,11 @@ TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "Licensed under the Apache License, Version 2.0.",
-        "SPDX-License-Identifier: Apache-2.0",
     ],
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
-        "SPDX-License-Identifier: MIT",
     ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
@@ -86,41 +89,73 @@ TEMPLATES = {
     ],
 }
 
+_TAG = re.compile(rb"SPDX-License-Identifier:[ \t]*([^\r\n]+)", re.IGNORECASE)
+# Beginnings of SPDX licence names; the first that fits counts.
+_TAG_FAMILIES = {
+    "apache-2.0": "Apache-2.0",
+    "mit": "MIT",
+    "bsd-": "BSD",
+    "0bsd": "BSD",
+    "gpl-": "GPL",
+    "lgpl-": "LGPL",
+    "mpl-2.0": "MPL-2.0",
+    "cc-by-sa-": "CC-BY-SA",
+    "cc-by-nc-": "CC-BY-NC",
+    "cc-by-nd-": None,
+    "cc-by-": "CC-BY",
+    "cc0-": "Public domain",
+    "unlicense": "Public domain",
+}
+
 _LINE_END = np.zeros(256, bool)
 _LINE_END[[10, 13]] = True
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*range(9, 14), 32, *b'"(),:;']] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
 def _bare(texts: Texts) -> Texts:
-    """`texts` with full stops at word ends turned into spaces, so that a sentence's last word keeps its form."""
+    """`texts` with full stops at word ends and all marks at both ends of lines turned into spaces."""
     data = texts.data.copy()
+    lines = words(texts, separators=_LINE_END)
+    letters = np.flatnonzero(_LETTER[data])
+    first = np.append(letters, len(data))[np.searchsorted(letters, lines.start)]
+    last = np.append(letters, -1)[np.searchsorted(letters, lines.end) - 1] + 1
+    edge = np.zeros(len(data) + 1, np.int64)
+    for start, end in ((lines.start, np.minimum(first, lines.end)), (np.maximum(last, lines.start), lines.end)):
+        np.add.at(edge, start, 1)
+        np.add.at(edge, end, -1)
+    data[(np.cumsum(edge)[:-1] > 0) & ~_LINE_END[data]] = 32
     stop = np.flatnonzero(data == 46)
     after = data[np.minimum(stop + 1, len(data) - 1)]
     data[stop[_BREAKS[after] | (stop == len(data) - 1) | np.isin(stop + 1, texts.bounds)]] = 32
     return Texts(texts.first, data, texts.bounds)
 
 
-def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word pairs and triples of all paragraphs: paragraph and hash; and each paragraph's start and end."""
-    lines = words(texts, separators=_LINE_END)
+def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, Words, np.ndarray]:
+    """Word pairs and triples: hash, first word and the word after the last; all words; and the paragraph of each word."""
     found = words(_bare(texts), separators=_BREAKS)
-    line = np.searchsorted(lines.start, found.start, "right") - 1
-    owner, value = [], []
+    data = texts.data
+    ends = (data == 10) | ((data == 13) & (np.append(data[1:], 0) != 10))
+    line = np.cumsum(ends)[found.start]
+    paragraph = np.cumsum(np.append(False, (np.diff(line) > 1) | (np.diff(found.text) > 0))[: len(line)])
+    first, last, value = [], [], []
     for width in (2, 3):
         n = max(0, len(line) - width + 1)
         total = sum(found.hash[k : k + n] * np.uint64(2 * k + 3) for k in range(width))
-        same = line[:n] == line[width - 1 :][:n]
-        owner.append(line[:n][same])
+        same = np.flatnonzero(paragraph[:n] == paragraph[width - 1 :][:n])
+        first.append(same)
+        last.append(same + width)
         value.append(mix(np.asarray(total, np.uint64)[same] + np.uint64(width)) if n else np.zeros(0, np.uint64))
-    return np.concatenate(owner), np.concatenate(value), lines.text, np.stack([lines.start, lines.end], 1)
+    return np.concatenate(value), np.concatenate(first), np.concatenate(last), found, paragraph
 
 
 def _gram_sets(sentences: list[str]) -> list[np.ndarray]:
     sets = []
     for sentence in sentences:
         texts = next(slices(pa.array([sentence.replace("\n", " ")])))
-        sets.append(np.unique(_grams(texts)[1]))
+        sets.append(np.unique(_grams(texts)[0]))
     return sets
 
 
@@ -131,7 +166,7 @@ class LicenceModel:
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
-    templates: list[tuple[int, np.ndarray]]
+    templates: list[tuple[int, int, np.ndarray]]
 
     def probabilities(self, rows: np.ndarray, features: np.ndarray, n: int) -> np.ndarray:
         """Family probabilities of n paragraphs from their (row, feature) pairs, each pair once."""
@@ -161,8 +196,13 @@ def fit_licences(templates: dict[str, list[str]] = TEMPLATES, seed: int = 3) ->
                 passages.append(" ".join(parts))
                 labels.append(label)
     sets = _gram_sets(passages)
-    whole = [(families.index(f), s) for f, group in templates.items() if f != UNKNOWN for s in _gram_sets(group)]
     known = np.unique(np.concatenate([s for s in _gram_sets([s for group in templates.values() for s in group])]))
+    whole = [
+        (families.index(f), len(sentence.split()), np.isin(known, grams))
+        for f, group in templates.items()
+        if f != UNKNOWN
+        for sentence, grams in zip(group, _gram_sets(group))
+    ]
     x = np.stack([np.isin(known, s) for s in sets]).astype(np.float64)
     y = np.eye(len(families))[labels]
     fit = rng.random(len(x)) < 0.8
@@ -182,32 +222,69 @@ def fit_licences(templates: dict[str, list[str]] = TEMPLATES, seed: int = 3) ->
     return LicenceModel(families, known, weights, bias, float(min(losses, key=losses.get)), whole)
 
 
-def licences_in(texts: Texts, model: LicenceModel) -> list[tuple[int, str, float, int, int]]:
-    """(text, family, probability, start byte, end byte) of every paragraph with a confirmed notice."""
-    line, gram, owner, span = _grams(texts)
+def _passages(texts: Texts, model: LicenceModel) -> Iterator[tuple[int, str, float, int, int]]:
+    """(text, family, probability, start byte, end byte) of the passages that a template confirms; bytes count from the first text."""
+    gram, first, last, found, paragraph = _grams(texts)
     place = np.minimum(np.searchsorted(model.known, gram), len(model.known) - 1)
-    hit = model.known[place] == gram
-    pairs = np.unique(np.stack([line[hit], place[hit]], 1), axis=0)
-    if not len(pairs):
-        return []
-    lines, row = np.unique(pairs[:, 0], return_inverse=True)
-    chance = model.probabilities(row, pairs[:, 1], len(lines))
-    best = chance.argmax(1)
-    found = []
-    cuts = np.searchsorted(row, np.arange(len(lines) + 1))
-    for k in np.flatnonzero((chance.max(1) >= CERTAIN) & (np.array(model.families)[best] != UNKNOWN)):
-        own = model.known[pairs[cuts[k] : cuts[k + 1], 1]]
-        if any(f == best[k] and np.isin(t, own).mean() >= SHARED for f, t in model.templates):
-            start, end = span[lines[k]] - texts.bounds[owner[lines[k]]]
-            found.append((int(owner[lines[k]]), model.families[best[k]], float(chance[k, best[k]]), int(start), int(end)))
-    return found
+    hit = np.flatnonzero(model.known[place] == gram)
+    hit = hit[np.argsort(first[hit], kind="stable")]
+    place, first, last = place[hit], first[hit], last[hit]
+    if not len(hit):
+        return
+    lines = words(texts, separators=_LINE_END)
+    limit = np.searchsorted(paragraph, paragraph[first], "right")
+    for family, length, grams in model.templates:
+        own = np.flatnonzero(grams[place])
+        # A quarter more words than the template, for words put in.
+        stop = np.searchsorted(first[own], np.minimum(first[own] + length * 5 // 4 + 2, limit[own]))
+        least = SHARED * grams.sum()
+        best: list[tuple[int, int, int]] = []
+        for k in np.flatnonzero(stop - np.arange(len(own)) >= least):
+            inside = own[k : stop[k]]
+            shared = len(np.unique(place[inside]))
+            if shared >= least:
+                passage = (shared, int(first[own[k]]), int(last[inside].max()))
+                if not best or best[-1][2] <= passage[1]:
+                    best.append(passage)
+                elif best[-1][0] < shared:
+                    best[-1] = passage
+        for _, start, end in best:
+            inside = slice(*np.searchsorted(first, [start, end]))
+            features = np.unique(place[inside][last[inside] <= end])
+            chance = model.probabilities(np.zeros(len(features), np.int64), features, 1)[0]
+            if chance.argmax() == family and chance[family] >= CERTAIN:
+                top, bottom = np.searchsorted(lines.start, found.start[[start, end - 1]], "right") - 1
+                yield int(found.text[start]), model.families[family], float(chance[family]), int(lines.start[top]), int(lines.end[bottom])
+
+
+def _tags(texts: Texts) -> Iterator[tuple[int, str, float, int, int]]:
+    """The families that SPDX tags name, in the form of `_passages`."""
+    for m in _TAG.finditer(texts.data.tobytes()):
+        text = int(np.searchsorted(texts.bounds, m.start(), "right")) - 1
+        end = min(m.end(), int(texts.bounds[text + 1]))
+        for name in re.findall(r"[a-z0-9.+-]+", texts.data[m.start(1) : end].tobytes().decode("latin-1").lower()):
+            family = next((f for start, f in _TAG_FAMILIES.items() if name == start or start[-1] == "-" and name.startswith(start)), None)
+            if family:
+                yield text, family, 1.0, m.start(), end
+
+
+def licences_in(texts: Texts, model: LicenceModel) -> list[tuple[int, str, float, int, int]]:
+    """(text, family, probability, start byte, end byte) of every notice; those of a family that share a line are one."""
+    found: list[tuple[int, str, float, int, int]] = []
+    for text, family, chance, start, end in sorted([*_passages(texts, model), *_tags(texts)], key=lambda n: (n[0], n[1], n[3])):
+        start, end = start - int(texts.bounds[text]), end - int(texts.bounds[text])
+        if found and found[-1][:2] == (text, family) and start < found[-1][4]:
+            _, _, before, start, last = found.pop()
+            chance, end = max(chance, before), max(end, last)
+        found.append((text, family, chance, start, end))
+    return sorted(found, key=lambda n: (n[0], n[3]))
 
 
 def document_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:
     """doc_id, families (sorted, each once) and notices for every row of `docs`.
 
     A notice has its family, the probability, and the code point range of its
-    paragraph.
+    lines, or of its SPDX tag.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model or fit_licences())
     notice = pa.struct([("family", pa.string()), ("probability", pa.float64()), ("start", pa.int32()), ("end", pa.int32())])

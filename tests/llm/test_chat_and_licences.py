@@ -1,12 +1,15 @@
 """Transcripts of reply trees, and licence notices.  Chats and notices here are made up for the tests."""
 
 import hashlib
+import textwrap
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from partmend.llm.license_scan import document_licences
+from partmend.llm.license_scan import document_licences, fit_licences, licences_in
 from partmend.llm.reply_trees import format_turns, read_turns, threads, transcript_report, transcripts, unescape
+from partmend.llm.textarrays import slices
 
 PIECES = ["<", "[", "\\", "/", "s>", "INST]", "<SYS>>", "</SYS>>", "|", "</s>", "<s>", "[/INST]", "a", "\n", " ", "é"]
 TEXT = st.lists(st.sampled_from(PIECES)).map("".join)
@@ -62,3 +65,23 @@ def test_licences(spark):
     assert {k: r.families for k, r in found.items()} == {k: f for k, (_, f) in texts.items()}
     notice = found[1].notices[0]
     assert texts[1][0][notice.start : notice.end] == "Licensed under the Apache License, Version 2.0."
+
+
+def test_wrapped_notices_and_tags():
+    model = fit_licences()
+    notices = {
+        "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "LGPL": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "MIT": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction',
+        "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+    }
+    cases = [(f, "Copyright of somebody\n" + "\n".join(mark + line for line in textwrap.wrap(n, width)) + "\n\nint main")
+             for f, n in notices.items() for width in (50, 70, 80) for mark in ("", " * ", "# ", "//")]
+    tags = {"GPL-3.0": "GPL", "LGPL-2.1-or-later": "LGPL", "BSD-3-Clause": "BSD", "MPL-2.0": "MPL-2.0", "CC-BY-4.0": "CC-BY", "CC-BY-SA-4.0": "CC-BY-SA",
+            "CC-BY-NC-4.0": "CC-BY-NC", "CC0-1.0": "Public domain", "Apache-2.0": "Apache-2.0", "MIT": "MIT"}
+    cases += [(f, f"é\n// SPDX-License-Identifier: {tag}\nint main") for tag, f in tags.items()]
+    found = [set() for _ in cases]
+    for texts in slices(pa.array([text for _, text in cases])):
+        for row, family, *_ in licences_in(texts, model):
+            found[texts.first + row].add(family)
+    assert [(f, text) for (f, text), got in zip(cases, found) if got != {f}] == []
