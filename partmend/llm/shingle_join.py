@@ -257,9 +257,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = WORDS, percent: int = PE
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of `docs` without those that have a near duplicate with a smaller doc_id.
 
-    Rows that repeat a doc_id stay or go together.  Texts without words have no
-    duplicates and stay.
+    Of rows that repeat both doc_id and text, one stays; different texts with the
+    same doc_id stay or go together.  A text without a doc_id stays only if no
+    text with one is near, and once.  Texts without words have no duplicates and
+    stay.
     """
-    groups = near_duplicate_groups(docs)
-    dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(stored(dropped, "dropped"), "doc_id", "left_anti")
+    # Ids made from texts are larger than usual ones, so documents with an id come first.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62))
+    groups = stored(near_duplicate_groups(docs.select(key.alias("doc_id"), "text")), "groups")
+    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("dropped_id")).distinct()
+    repeated = groups.where("component_id = doc_id AND n_shingles > 0").groupBy(F.col("doc_id").alias("repeated_id")).count()
+    dropped, repeated = stored(dropped, "dropped"), stored(repeated.where("count > 1").select("repeated_id"), "repeated")
+    kept = docs.join(dropped, key == dropped.dropped_id, "left_anti")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, key == repeated.repeated_id, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, key == repeated.repeated_id, "left_anti").unionAll(once)

@@ -62,3 +62,14 @@ def test_blocks_of_a_large_group(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_one_row_of_each_group_stays(spark):
+    from partmend.llm.shingle_join import without_near_duplicates
+
+    first, second, third = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
+    rows = [(1, first), (1, first), (2, first + " end"), (None, first), (None, second), (None, second), (None, second + " end"), (4, third), (None, None), (5, "")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 5
+    assert {r.doc_id for r in kept} == {1, 4, 5, None}
+    assert sum((r.text or "").startswith(second) for r in kept) == 1
