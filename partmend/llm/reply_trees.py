@@ -12,7 +12,8 @@ and one that already has backslashes there gets one more, so reading back is
 exact.  Line ends in roles become ``\n``.  The loss mask lists the character
 ranges of the assistant's texts.
 
-Null texts and roles count as empty.  A message whose parent is missing starts
+Null texts and roles count as empty, and messages without a conv_id as one
+conversation.  A message whose parent is missing starts
 a conversation of its own; messages in a loop have no root and are left out.
 """
 
@@ -21,7 +22,7 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partmend.llm.tables import stored
@@ -64,12 +65,17 @@ def read_turns(transcript: str) -> list[tuple[str, str]]:
     return turns
 
 
+# In a struct, null equals null, so joins also find messages without a conversation.
+def _conversation() -> Column:
+    return F.struct("conv_id").alias("conv_id")
+
+
 def branches(messages: DataFrame) -> DataFrame:
     """Every root-to-leaf path: conv_id, path (message ids from the root), score.
 
     `messages` has conv_id, message_id, parent_id (null: a root) and score.
     """
-    rows = stored(messages.select("conv_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")), "messages")
+    rows = stored(messages.select(_conversation(), "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")), "messages")
     known = rows.select("conv_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     replies = stored(rows.join(known.distinct(), ["conv_id", "parent_id"], "left"), "replies")
     parents = replies.where("known").select("conv_id", F.col("parent_id").alias("tip"), F.lit(True).alias("answered")).distinct()
@@ -91,7 +97,7 @@ def branches(messages: DataFrame) -> DataFrame:
     result = finished[0]
     for part in finished[1:]:
         result = result.unionAll(part)
-    return result
+    return result.select("conv_id.conv_id", "path", "score")
 
 
 def transcripts(messages: DataFrame, best: int = BRANCHES) -> DataFrame:
@@ -101,9 +107,9 @@ def transcripts(messages: DataFrame, best: int = BRANCHES) -> DataFrame:
     """
     ranked = Window.partitionBy("conv_id").orderBy(F.desc("score"), "path")
     chosen = branches(messages).withColumn("branch", F.row_number().over(ranked)).where(F.col("branch") <= best)
-    texts = messages.select("conv_id", "message_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = messages.select(_conversation(), "message_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = (
-        chosen.select("conv_id", "branch", F.posexplode("path").alias("place", "message_id"))
+        chosen.select(_conversation(), "branch", F.posexplode("path").alias("place", "message_id"))
         .join(texts, ["conv_id", "message_id"])
         .groupBy("conv_id", "branch")
         .agg(F.array_sort(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
@@ -117,7 +123,7 @@ def transcripts(messages: DataFrame, best: int = BRANCHES) -> DataFrame:
             columns = [batch.column(0), batch.column(1), pa.array([t for t, _ in done], pa.string()), pa.array(masks, mask_type)]
             yield pa.RecordBatch.from_arrays(columns, names=["conv_id", "branch", "transcript", "loss_mask"])
 
-    return turns.select(F.col("conv_id").cast("long"), "branch", "turns").mapInArrow(
+    return turns.select(F.col("conv_id.conv_id").cast("long").alias("conv_id"), "branch", "turns").mapInArrow(
         write, "conv_id long, branch int, transcript string, loss_mask array<struct<start:int,end:int>>"
     )
 

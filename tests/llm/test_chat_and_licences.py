@@ -48,6 +48,13 @@ def test_linear_chats(spark):
     assert transcript_report(transcripts(threads(turns.limit(0)))).collect() == []
 
 
+def test_turns_without_conversation(spark):
+    rows = [(None, 1, "assistant", "yes"), (None, 0, "user", "really?"), (7, 0, "user", "hi")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r.conv_id: read_turns(r.transcript) for r in transcripts(threads(turns)).collect()}
+    assert found == {None: [("user", "really?"), ("assistant", "yes")], 7: [("user", "hi")]}
+
+
 def test_licences(spark):
     texts = {
         1: ("é text\nLicensed under the Apache License, Version 2.0.\nmore", ["Apache-2.0"]),
