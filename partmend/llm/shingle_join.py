@@ -121,18 +121,23 @@ def text_profiles(docs: DataFrame, ranks: np.ndarray, width: int = WORDS, percen
 
 
 def group_links(profiles: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Edges (a, b) that connect groups sharing a prefix shingle with sizes within the ratio."""
+    """Edges (a, b) that connect groups sharing a prefix shingle with sizes within the ratio.
+
+    Groups of one size are linked to the smallest of them by a join, which Spark
+    can split; only one group per shingle and size is chained in order.
+    """
     entries = profiles.select(F.explode("prefix").alias("shingle"), "group", F.col("n_shingles").alias("n"))
-    by_size = Window.partitionBy("shingle").orderBy("n", "group")
+    sizes = entries.groupBy("shingle", "n").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+    by_size = Window.partitionBy("shingle").orderBy("n")
     before = F.lag("n").over(by_size)
     apart = before.isNull() | (before * 100 < F.col("n") * percent)
-    return (
-        entries.withColumn("opens", F.when(apart, F.struct("n", "group")))
+    chained = (
+        sizes.withColumn("opens", F.when(apart, F.struct("n", "least")))
         .withColumn("first", F.max("opens").over(by_size))
-        .select(F.col("first.group").alias("a"), F.col("group").alias("b"))
-        .where("a <> b")
-        .distinct()
+        .select(F.col("first.least").alias("a"), F.col("least").alias("b"))
     )
+    alike = entries.join(sizes.where("least < most"), ["shingle", "n"]).select(F.col("least").alias("a"), F.col("group").alias("b"))
+    return chained.unionAll(alike).where("a <> b").distinct()
 
 
 def _id_filter(ids: DataFrame) -> np.ndarray:

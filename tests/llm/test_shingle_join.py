@@ -73,3 +73,16 @@ def test_one_row_of_each_group_stays(spark):
     assert len(kept) == 5
     assert {r.doc_id for r in kept} == {1, 4, 5, None}
     assert sum((r.text or "").startswith(second) for r in kept) == 1
+
+
+def test_chaining_sorts_one_group_per_size(spark):
+    from pyspark.sql import functions as F
+
+    from partmend.llm.shingle_join import group_links
+
+    rows = [([7], group, 100 + group % 2) for group in range(3000)] + [([7], 5000, 300), ([7], 5001, 300)]
+    links = group_links(spark.createDataFrame(rows, "prefix array<long>, group long, n_shingles long"))
+    assert {(r.a, r.b) for r in links.collect()} == {(0, 1), (5000, 5001)} | {(k % 2, k) for k in range(2, 3000)}
+    plan = links.select(F.col("a"))._jdf.queryExecution().optimizedPlan().toString()
+    window = plan[plan.index("Window") :]
+    assert "Aggregate [shingle" in window[: window.index("Generate")]
