@@ -11,6 +11,7 @@ from partmend.llm import (
     quality,
     secret_scan,
     segmentation,
+    sequence_packing,
     shingle_join,
     source_mix,
     vector_search,
@@ -61,3 +62,9 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.personal_data_report(read_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's token pieces in sequences of 2048 tokens."""
+    slots = sequence_packing.packed(read_table(spark, tables_dir, "documents"), sequence_packing.read_tokenizer())
+    return sequence_packing.packing_report(slots)
