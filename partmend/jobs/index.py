@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from partmend.operators.documents import last_usable_rows, merge_actions
 from partmend.operators.upsert import (
+    accepted_writes,
     conform_index,
     empty_index,
     outcome_labels,
+    refused_rows,
+    replay_writes,
     retry_set,
     update_existing,
     upsert_merge,
@@ -178,3 +181,60 @@ def retry_failed_as_update_job(
         still_failed=counts.get("failed", 0) + counts.get("inserted", 0),
         state_path=state_path,
     )
+
+
+@dataclass(frozen=True)
+class ReplaceRetryReport:
+    written: int
+    retried: int
+    failed: int
+    state_path: str
+
+
+def replace_with_retry_job(
+    spark: SparkSession, index: DataFrame | str, batches: DataFrame, responses: DataFrame, state_path: str, retry: bool = False
+) -> ReplaceRetryReport:
+    """Replace whole documents by id; with `retry`, apply refused writes once more as partial updates.
+
+    A write is refused when `responses` has answers to its row and none is ok.
+    A retry never inserts.  Rows are counted as written at first, written by
+    the retry, or failed, which includes unusable rows.  A missing index is empty.
+    """
+    target = _resolve_index(spark, index, required=False)
+    parsed = _parsed_once(batches)
+    refused = written(refused_rows(parsed, responses), new_dir(spark, "refused-batches"))
+    accepted = parsed.where("usable").join(refused.select("seq"), "seq", "left_anti")
+    state = upsert_replace(target, accepted)
+    retried = 0
+    if retry:
+        state = written(state, new_dir(spark, "replaced-index"))
+        retried = refused.join(state.select("id"), "id", "left_semi").count()
+        state = update_existing(state, refused)
+    _write_state(state, state_path)
+    first = accepted.count()
+    return ReplaceRetryReport(first, retried, parsed.count() - first - retried, state_path)
+
+
+@dataclass(frozen=True)
+class ReplayReport:
+    applied: int
+    ignored: int
+    state_path: str
+
+
+def replay_accepted_writes_job(
+    spark: SparkSession, index: DataFrame | str, batches: DataFrame, responses: DataFrame, retry_responses: DataFrame, state_path: str
+) -> ReplayReport:
+    """Rebuild what the index really holds from the writes it accepted, retries included.
+
+    Starts from `index`, an earlier state, and writes the new one to
+    `state_path`.  Accepted writes of unknown or unusable rows, and of types
+    other than index and update, are ignored and counted.
+    """
+    target = _resolve_index(spark, index, required=True)
+    writes = accepted_writes(parse_batches(batches).drop("body", "keys"), responses, retry_responses)
+    writes = written(writes, new_dir(spark, "accepted-writes"))
+    _write_state(replay_writes(target, writes), state_path)
+    applied = writes.count()
+    answered = responses.where("ok").count() + retry_responses.where("ok").count()
+    return ReplayReport(applied, answered - applied, state_path)

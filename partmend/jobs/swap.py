@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from partmend.functions.counters import parse_limit
 from partmend.jobs.dedup import dedup_partitions_job
 from partmend.jobs.repair import RepairReport, repair_counters_job
+from partmend.operators.comparison import equal_days
 from partmend.operators.partitions import distinct_days, scan_partition
 from partmend.schemas import DEFAULT_LIMIT, PARTITION_COLUMN
 from partmend.sinks.partitions import (
     clear_partitions,
     copy_partitions,
     days_with_rows,
+    drop_partition,
     overwrite_partition,
     overwrite_partitions,
     registered_days,
@@ -38,6 +40,8 @@ MISSING = "missing"
 ABORTED = "aborted"
 RESTORED = "restored"
 NO_BACKUP = "no_backup"
+RELEASED = "released"
+KEPT = "kept"
 
 
 @dataclass(frozen=True)
@@ -156,6 +160,25 @@ def recover_interrupted_swap(spark: SparkSession, live: str, backup: str, days:
     ]
 
 
+def release_backups_job(spark: SparkSession, live: str, staged: DataFrame | str, backup: str) -> list[tuple[str, str, int]]:
+    """Remove the backups of days whose swap or restore is complete, so that these days can be swapped again.
+
+    A day is released when its live rows equal its staged rows (the swap is
+    complete) or its backup rows (the original is back).  Otherwise, and always
+    without live rows, its backup is kept.  Returns (partition, released | kept,
+    backup rows) for every day with backup rows.  Live and staged rows are only read.
+    """
+    saved = spark.table(backup).groupBy(PARTITION_COLUMN).agg(F.count("*").alias("n")).collect()
+    counts = {row[0]: int(row[1]) for row in saved}
+    swapped = equal_days(spark.table(live), as_dataframe(spark, staged), counts)
+    restored = equal_days(spark.table(live), spark.table(backup), set(counts) - swapped)
+    for day in sorted(swapped | restored):
+        # Emptied first: dropping a partition of an external table leaves its files.
+        clear_partitions(spark, backup, [day], spark.table(backup))
+        drop_partition(spark, backup, day)
+    return [(day, RELEASED if day in swapped | restored else KEPT, n) for day, n in sorted(counts.items())]
+
+
 def statuses_frame(spark: SparkSession, statuses: list[DayStatus]) -> DataFrame:
     """Per-day swap statuses as a small DataFrame (one row per requested day)."""
     return spark.createDataFrame(

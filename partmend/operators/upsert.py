@@ -20,6 +20,9 @@ Write rules:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +55,7 @@ def _set(present: Column, value: Column) -> Column:
     return F.when(present, F.struct(F.col("seq").alias("seq"), value.alias("v")))
 
 
-def field_updates(parsed: DataFrame, null_means_absent: bool = False) -> DataFrame:
+def field_updates(parsed: DataFrame, null_means_absent: bool = False, also: Sequence[Column] = ()) -> DataFrame:
     """One row per id of the usable rows with each field's last-set (seq, value).
 
     Columns: ``id``, ``set_<field>`` (null when no row sets the field),
@@ -60,7 +63,7 @@ def field_updates(parsed: DataFrame, null_means_absent: bool = False) -> DataFra
     first and last usable rows as structs ``first`` and ``last``.
 
     With `null_means_absent`, a field sent as null counts as not sent, so each
-    field takes its last non-null value.
+    field takes its last non-null value.  `also` are further aggregates.
     """
     aggs = []
     for f in _SCALAR_FIELDS:
@@ -80,6 +83,7 @@ def field_updates(parsed: DataFrame, null_means_absent: bool = False) -> DataFra
     packed = F.struct(F.col("seq"), *[F.col(f) for f in BODY_FIELDS])
     aggs.append(F.min(packed).alias("first"))
     aggs.append(F.max(packed).alias("last"))
+    aggs.extend(also)
     return parsed.where(F.col("usable")).groupBy("id").agg(*aggs)
 
 
@@ -212,6 +216,40 @@ def apply_every_row(index: DataFrame, updates: DataFrame | None, null_means_abse
     return joined.select(*_updated_columns(base, null_means_absent))
 
 
+def accepted_writes(parsed: DataFrame, *responses: DataFrame) -> DataFrame:
+    """The usable batch rows that an index accepted, once per accepted write: parsed columns and op_type.
+
+    `seq` becomes the write's place in time: by responded_at, then the order of
+    `responses`, then response_id.
+    """
+    answers = [
+        r.where("ok AND op_type IN ('index', 'update')").select("seq", "op_type", F.struct("responded_at", F.lit(k).alias("source"), "response_id").alias("at"))
+        for k, r in enumerate(responses)
+    ]
+    return parsed.where("usable").join(reduce(DataFrame.unionAll, answers), "seq").drop("seq").withColumnRenamed("at", "seq")
+
+
+def replay_writes(index: DataFrame, writes: DataFrame) -> DataFrame:
+    """The index after `writes` (see `accepted_writes`), applied in the order of seq.
+
+    A write of type index replaces the document, one of type update sets the
+    fields it has; both create a document the index lacks.  To replace is to set
+    every field, absent ones to null, so the last setter of each field decides
+    here too.  That is a maximum per id, which Spark combines in any grouping,
+    and no id's writes are ever sorted or gathered.
+    """
+    whole = F.col("op_type") == "index"
+    is_object = F.coalesce("usage_is_object", F.lit(False))
+    has = {f"has_{name}": whole | F.col(f"has_{name}") for name in BODY_FIELDS}
+    has |= {f"has_usage_{sub}": is_object & (whole | F.col(f"has_usage_{sub}")) for sub in USAGE_FIELDS}
+    updates = field_updates(writes.withColumns(has | {"usage_is_object": is_object}), also=[F.bool_or(whole).alias("replaced")])
+    joined = _joined(index, updates, "full_outer")
+    stays = F.col("t.id").isNotNull() & ~F.coalesce("u.replaced", F.lit(False))
+    base = {name: F.when(stays, value) for name, value in _index_values().items()}
+    base["id"] = F.coalesce("t.id", "u.id")
+    return joined.select(*_updated_columns(base))
+
+
 def merge_null_as_absent(index: DataFrame, parsed: DataFrame) -> DataFrame:
     """Merge where a field sent as null counts as absent: last non-null value wins."""
     return upsert_merge_every_row(index, parsed, null_means_absent=True)
@@ -306,6 +344,12 @@ def audit_document_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def refused_rows(parsed: DataFrame, responses: DataFrame) -> DataFrame:
+    """Usable batch rows that have responses, none of them ok."""
+    refused = responses.groupBy("seq").agg(F.bool_or("ok").alias("any_ok")).where("NOT any_ok").select("seq")
+    return parsed.where("usable").join(refused, "seq", "left_semi")
+
+
 def retry_set(parsed: DataFrame, responses: DataFrame) -> DataFrame:
     """Batch rows whose whole-document write failed and never succeeded."""
     per_seq = responses.groupBy("seq").agg(
@@ -326,10 +370,13 @@ __all__ = [
     "upsert_merge",
     "upsert_merge_every_row",
     "apply_every_row",
+    "accepted_writes",
+    "replay_writes",
     "merge_null_as_absent",
     "outcome_labels",
     "summarize_outcomes",
     "outcome_by_batch",
     "audit_document_changes",
+    "refused_rows",
     "retry_set",
 ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partmend.jobs import cleaning as cleaning_job
-from partmend.jobs import dedup, index, repair
+from partmend.jobs import dedup, index, index_parts, repair
 from partmend.operators import documents
 from partmend.schemas import DEFAULT_DAY, DEFAULT_LIMIT, PARTITION_COLUMN, READINGS_SCHEMA
 from partmend.sinks.bulk import export_bulk_actions as export_actions
@@ -127,3 +127,37 @@ def retry_failed_as_update_job(spark: SparkSession, tables_dir: str) -> DataFram
         new_dir(spark, "index-state"),
     )
     return spark.read.parquet(report.state_path)
+
+
+def replace_with_retry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index state after writing all batch rows as whole documents and retrying the refused ones as updates."""
+    report = index.replace_with_retry_job(
+        spark,
+        read_table(spark, tables_dir, "invoices"),
+        read_table(spark, tables_dir, "invoice_batches"),
+        read_table(spark, tables_dir, "index_responses"),
+        new_dir(spark, "index-state"),
+        retry=True,
+    )
+    return spark.read.parquet(report.state_path)
+
+
+def replay_accepted_writes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index state that follows from every write the index accepted, retries included."""
+    report = index.replay_accepted_writes_job(
+        spark,
+        read_table(spark, tables_dir, "invoices"),
+        read_table(spark, tables_dir, "invoice_batches"),
+        read_table(spark, tables_dir, "index_responses"),
+        read_table(spark, tables_dir, "retry_responses"),
+        new_dir(spark, "index-state"),
+    )
+    return spark.read.parquet(report.state_path)
+
+
+def merge_batches_in_turn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index, kept in hash parts, after merging the batches one after another."""
+    path = new_dir(spark, "index-parts")
+    index_parts.create_index(spark, read_table(spark, tables_dir, "invoices"), path)
+    index_parts.merge_batches_in_turn_job(spark, path, read_table(spark, tables_dir, "invoice_batches"))
+    return index_parts.read_index(spark, index_parts.open_index(spark, path))

@@ -21,7 +21,8 @@ from partmend.schemas import PARTITION_COLUMN
 from partmend.workspace import unique_name
 
 
-def _quote(name: str) -> str:
+def quoted(name: str) -> str:
+    """A table name as a quoted identifier for SQL text."""
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -35,7 +36,7 @@ def create_partitioned_table(
     """Create an empty Parquet table partitioned by day at `location` (if absent)."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {quoted(table)} ({cols}) USING parquet "
         f"PARTITIONED BY (`{partition_column}`) LOCATION :location",
         args={"location": location},
     )
@@ -60,7 +61,7 @@ def overwrite_partition(
     body.createOrReplaceTempView(view)
     try:
         spark.sql(
-            f"INSERT OVERWRITE {_quote(table)} PARTITION (`{partition_column}` = :day) BY NAME "
+            f"INSERT OVERWRITE {quoted(table)} PARTITION (`{partition_column}` = :day) BY NAME "
             f"SELECT * FROM {view}",
             args={"day": str(day)},
         )
@@ -96,7 +97,7 @@ def overwrite_partitions(
     try:
         cols = ", ".join(f"`{c}`" for c in spark.table(table).columns)
         spark.sql(
-            f"INSERT OVERWRITE {_quote(table)} PARTITION (`{partition_column}`) "
+            f"INSERT OVERWRITE {quoted(table)} PARTITION (`{partition_column}`) "
             f"SELECT {cols} FROM {view}"
         )
     finally:
@@ -119,7 +120,7 @@ def clear_partitions(spark: SparkSession, table: str, days: Iterable[str], schem
 def drop_partition(spark: SparkSession, table: str, day: str, partition_column: str = PARTITION_COLUMN) -> None:
     """Remove one partition; an absent partition is not an error."""
     spark.sql(
-        f"ALTER TABLE {_quote(table)} DROP IF EXISTS PARTITION (`{partition_column}` = :day)",
+        f"ALTER TABLE {quoted(table)} DROP IF EXISTS PARTITION (`{partition_column}` = :day)",
         args={"day": str(day)},
     )
     spark.catalog.refreshTable(table)
@@ -136,7 +137,7 @@ def registered_days(spark: SparkSession, table: str, partition_column: str = PAR
     prefix = f"{partition_column}="
     return {
         row[0][len(prefix):]
-        for row in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()
+        for row in spark.sql(f"SHOW PARTITIONS {quoted(table)}").collect()
         if row[0].startswith(prefix)
     }
 
