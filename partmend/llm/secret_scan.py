@@ -13,14 +13,17 @@ layers are mapped back to the characters of the text that encode them.
 
 Plain findings (kinds assign, access, hex) are the same whether or not the
 text holds encoded layers.  Findings in decoded layers have kinds that start
-with "inner_" and cover the lines of the run that encode them.  A compressed
-stream that grows beyond ``MAX_LAYER`` characters
-is not opened but reported itself, as kind "inner_sealed".
+with "inner_" and cover the lines of the run that encode them.
+
+A compressed stream of any size is scanned to its end.  Beyond ``PIECE``
+characters it is unpacked and scanned piece by piece, each beginning with the
+last ``OVERLAP`` characters of the one before, so memory stays bounded.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
 from bisect import bisect_right
@@ -34,7 +37,8 @@ from pyspark.sql import functions as F
 from partmend.llm.tables import with_texts
 
 KINDS = ("assign", "access", "hex")
-MAX_LAYER = 64 << 20
+PIECE = 16 << 20
+OVERLAP = 1 << 20
 CHUNK = 4096
 
 _ASSIGN = re.compile(
@@ -121,23 +125,35 @@ def _escape(m: re.Match) -> str | None:
     return None if 0xD800 <= code < 0xE000 else chr(code)
 
 
-def _unpacked(text: str) -> Iterator[tuple[str | None, int, int]]:
-    """Content (None: too large), start and end of every zlib or gzip stream in a layer of decoded bytes.
+def _unpacked(text: str, scan: Callable[[str], list[Finding]]) -> Iterator[tuple[str | None, list[Finding], int, int]]:
+    """Content, findings, start and end of every zlib or gzip stream in a layer of decoded bytes.
 
-    A damaged stream gives what comes before the damage.
+    A stream that is too large for one layer has no content but what `scan`
+    finds in its pieces, others the reverse.  A damaged stream gives what comes
+    before the damage.
     """
     for m in _STREAM.finditer(text):
         stream, at, parts, size = zlib.decompressobj(zlib.MAX_WBITS | 32), m.start(), [], 0
+        found: dict[Finding, None] | None = None
         try:
-            while at < len(text) and not stream.eof and size <= MAX_LAYER:
-                parts.append(stream.decompress(text[at : at + CHUNK].encode("latin-1", "replace"), MAX_LAYER + 1 - size))
+            while at < len(text) and not stream.eof:
+                parts.append(stream.decompress(text[at : at + CHUNK].encode("latin-1", "replace")))
                 size += len(parts[-1])
                 at += CHUNK
+                if size > PIECE:
+                    piece = b"".join(parts)
+                    found = (found or {}) | dict.fromkeys(scan(piece.decode("latin-1")))
+                    parts = [piece[-OVERLAP:]]
+                    size = len(parts[0])
         except zlib.error:
             pass
         if size:
-            end = min(at, len(text)) - len(stream.unused_data)
-            yield None if size > MAX_LAYER else b"".join(parts).decode("latin-1"), m.start(), max(end, m.start() + 1)
+            content = b"".join(parts).decode("latin-1")
+            end = max(min(at, len(text)) - len(stream.unused_data), m.start() + 1)
+            if found is None:
+                yield content, [], m.start(), end
+            else:
+                yield None, [*(found | dict.fromkeys(scan(content)))], m.start(), end
 
 
 def _decoded(run: re.Match) -> Iterator[tuple[str, Origin]]:
@@ -167,9 +183,23 @@ def _decoded(run: re.Match) -> Iterator[tuple[str, Origin]]:
         yield base64.b64decode(part + "=" * (-len(part) % 4)).decode("latin-1"), origin
 
 
-def find_secrets(text: str | None) -> list[Finding]:
-    """All findings of one text, plain ones first, each with its span in `text`."""
+def find_secrets(text: str | None, pieces: dict[bytes, list[Finding]] | None = None) -> list[Finding]:
+    """All findings of one text, plain ones first, each with its span in `text`.
+
+    `pieces` holds the findings of pieces of large streams by digest, so that
+    equal pieces are scanned once and streams that hold themselves come to an end.
+    """
     text = text or ""
+    holds_bytes = pieces is not None
+    pieces = {} if pieces is None else pieces
+
+    def scan(piece: str) -> list[Finding]:
+        digest = hashlib.sha256(piece.encode("latin-1")).digest()
+        if digest not in pieces:
+            pieces[digest] = []
+            pieces[digest] = [(kind.removeprefix("inner_"), 0, 0, value) for kind, _, _, value in find_secrets(piece, pieces)]
+        return pieces[digest]
+
     found = list(plain_secrets(text))
     top = Layer(text)
     layers = {text: top}
@@ -186,10 +216,9 @@ def find_secrets(text: str | None) -> list[Finding]:
             held += _replaced(layer.text, _UNICODE, _escape)
         for m in _BASE64.finditer(layer.text):
             held += _decoded(m)
-        for content, start, end in _unpacked(layer.text) if layer is not top else ():
-            if content is None:
-                news.append((layer, ("inner_sealed", start, end, "")))
-            else:
+        for content, inside, start, end in _unpacked(layer.text, scan) if holds_bytes or layer is not top else ():
+            news += [(layer, ("inner_" + kind, start, end, value)) for kind, _, _, value in inside]
+            if content is not None:
                 held.append((content, lambda a, b, span=(start, end): span))
         for content, origin in held:
             if content not in layers:

@@ -5,9 +5,11 @@ import gzip
 import hashlib
 import random
 import re
+import tracemalloc
 import urllib.parse
 import zlib
 
+from partmend.llm import secret_scan
 from partmend.llm.personal_data import personal_data_report
 from partmend.llm.secret_scan import find_secrets, redact_secrets, redacted, secret_report
 
@@ -127,6 +129,28 @@ def test_base64_in_lines_paths_and_binary_data():
     assert redacted(f"go example/reset/{base64.b64encode(secret).decode()} end") == "go example/reset/[SECRET] end"
 
 
+def test_streams_of_any_size_are_scanned_to_the_end(monkeypatch):
+    """The credentials are made up for the test."""
+    inner = base64.b64encode(gzip.compress(b"token = nested-123456"))
+    content = b"\0" * (90 << 20) + b"AKIA" + b"Z9" * 9 + b" \n" + inner + b"\n" + b"\1" * 100
+    run = base64.b64encode(gzip.compress(content)).decode()
+    tracemalloc.start()
+    found = find_secrets("see " + run + " end")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {(kind, value) for kind, _, _, value in found} >= {("inner_access", "AKIA" + "Z9" * 9), ("inner_assign", "nested-123456")}
+    assert {(start, end) for kind, start, end, _ in found if kind.startswith("inner")} == {(4, 4 + len(run))}
+    assert peak < 250 << 20
+
+    monkeypatch.setattr(secret_scan, "PIECE", 3000)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 300)
+    rng = random.Random(6)
+    keys = ["AKIA" + "".join(rng.choice("ABCDEFGH") for _ in range(16)) for _ in range(40)]
+    noise = ["".join(rng.choice("xyz ") for _ in range(rng.randrange(900))) for _ in keys]
+    packed = base64.b64encode(gzip.compress(" ".join(part for pair in zip(noise, keys) for part in pair).encode())).decode()
+    assert set(keys) <= {value for _, _, _, value in find_secrets(packed)}
+
+
 def test_redaction_keeps_everything_else(spark):
     rows = [(1, "a token=abcdef123 b", "en", 19), (2, None, None, 0), (3, "clean\ntext", "de", 10)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long")
