@@ -20,7 +20,9 @@ once each.  Only doc_id and text are read.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 import zlib
 from array import array
 
@@ -35,7 +37,8 @@ from partmend.llm.tables import stored, with_texts
 
 SEQUENCE = 2048
 END_ID = 0
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
+MARKS = (".", ",", ";", ":", "!", "?")
 
 _known: dict[str, dict[str, bytes]] = {}
 
@@ -46,27 +49,57 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+def _is_plain(word: str) -> bool:
+    """Whether a word is made of letters only, also once it is normalised."""
+    return unicodedata.normalize("NFC", word).lower().isalpha()
+
+
 def encoder(tokenizer: str):
     """A function that turns a column of texts into the ids of each, as little-endian 32-bit numbers.
 
-    For tokenizers that never join text across white space: each different word
-    is encoded once, and the ids of known words are kept for later batches.
+    For tokenizers that split texts at white space and between letters and
+    punctuation, and mark the last token of a word.  Each different word is
+    encoded once, plain ones many at a time, and the ids of known words are kept
+    for later batches.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     model = Tokenizer.from_str(tokenizer)
+    suffix = json.loads(tokenizer)["model"]["end_of_word_suffix"]
+    vocabulary = model.get_vocab()
+    last = np.zeros(max(vocabulary.values()) + 1, bool)
+    last[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
     known = _known.setdefault(tokenizer, {})
 
+    def learn_plain(words: list[str]) -> None:
+        parts = [" ".join(words[k : k + 2000]) for k in range(0, len(words), 2000)]
+        found = [np.array(part.ids, np.uint32) for part in model.encode_batch_fast(parts, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        raw, at = ids.tobytes(), 0
+        for word, end in zip(words, (4 * np.flatnonzero(last[ids]) + 4).tolist(), strict=True):
+            known[word] = raw[at:end]
+            at = end
+
+    def learn(words: list[str]) -> None:
+        for word, found in zip(words, model.encode_batch_fast(words, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+
     def encode(texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = split.values.dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(known) > KNOWN_WORDS:
             known.clear()
+        if not known:
+            learn(list(MARKS))
         new = [word for word in words if word not in known]
-        for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = array("I", found.ids).tobytes()
+        marked = [word for word in new if word[-1:] in MARKS and _is_plain(word[:-1])]
+        plain = {word for word in new if _is_plain(word)}.union(word[:-1] for word in marked)
+        learn_plain([word for word in plain if word not in known])
+        for word in marked:
+            known[word] = known[word[:-1]] + known[word[-1]]
+        learn([word for word in new if word not in known])
         ids = np.array([known[word] for word in words], object)[coded.indices.to_numpy()].tolist()
         bounds = split.offsets.to_pylist()
         return [b"".join(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
