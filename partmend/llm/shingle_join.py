@@ -8,9 +8,10 @@ least 75 percent of their union.  The join is exact:
    texts share do not bring those texts together.
 2. In that order, two linking texts must share a shingle among their first
    ``n - ceil(0.75 n) + 1``.  Texts with the same prefix and size collapse into
-   one group, and only groups enter the join.  Groups that share a prefix
-   shingle and whose sizes fit are chained through the smallest group, never
-   paired one by one.
+   one group, and only groups enter the join.  Groups whose sizes fit become a
+   pair if their prefixes share as many shingles as linking texts must.  Where
+   many groups have the same shingle, they are chained in order of size, first
+   within each task and then between tasks, and never paired one by one.
 3. Each chained set of groups is expanded to its different texts, and their
    whole shingle sets are compared.  Sets too large for one task are compared
    block by block.
@@ -26,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,9 @@ BUCKET_BITS = 24
 PARTS = 64
 ID_BITS = 24
 BLOCK_SHINGLES = 2_000_000
+CHAIN_ROWS = 2_000_000
+PAIRED = 16
+NO_GROUP = -(1 << 63)
 
 
 def _bucket(values: np.ndarray, bits: int = BUCKET_BITS) -> np.ndarray:
@@ -120,24 +125,126 @@ def text_profiles(docs: DataFrame, ranks: np.ndarray, width: int = WORDS, percen
     )
 
 
+def _runs(shingle: np.ndarray, low: np.ndarray, high: np.ndarray, percent: int) -> np.ndarray:
+    """Number of the run of each row; rows of a shingle are in one run while their sizes, in order, are within the ratio."""
+    new = np.ones(len(low), bool)
+    new[1:] = shingle[1:] != shingle[:-1]
+    reached = np.maximum.accumulate((np.cumsum(new) << 40) + high) & ((1 << 40) - 1)
+    opens = new.copy()
+    opens[1:] |= 100 * reached[:-1] < percent * low[1:]
+    return np.cumsum(opens) - 1
+
+
+def chains(profiles: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Groups that have a shingle in their prefix: shingle, low and high (their size), a (the group), b.
+
+    Where more than ``PAIRED`` groups of a task share a shingle and follow each
+    other in size, the task links them itself, as rows (a, b) without sizes.  It
+    hands on one row for all of them, with their sizes and a as b.  So the rows
+    of a shingle are bounded by the number of tasks, not of texts.
+    """
+
+    def chain(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        shingle, group, n = map(np.concatenate, zip(*held))
+        order = np.lexsort((n, shingle))
+        shingle, group, n = shingle[order], group[order], n[order]
+        run = _runs(shingle, n, n, percent)
+        first, count = np.unique(run, return_index=True, return_counts=True)[1:]
+        large = (count > PAIRED)[run]
+        heads = np.zeros(len(n), bool)
+        heads[first] = True
+        keep = ~large | heads
+        last = n[(first + count - 1)[run]]
+        several = pa.array(group[keep], mask=~large[keep])
+        yield from _batches("shingle low high a b", [shingle[keep], n[keep], np.where(large, last, n)[keep], group[keep], several])
+        head = group[first[run]]
+        inner = np.unique(np.stack([head, group])[:, large & (head != group)], axis=1)
+        none = pa.nulls(inner.shape[1], pa.int64())
+        yield from _batches("shingle low high a b", [inner[1], none, none, inner[0], inner[1]])
+
+    def read(batches):
+        held, count = [], 0
+        for batch in batches:
+            batch = batch.filter(batch.column(0).is_valid())
+            prefix = batch.column(0)
+            sizes = np.diff(prefix.offsets.to_numpy())
+            held.append((prefix.flatten().to_numpy(), *(np.repeat(batch.column(k).to_numpy(), sizes) for k in (1, 2))))
+            count += len(held[-1][0])
+            if count > CHAIN_ROWS:
+                yield from chain(held)
+                held, count = [], 0
+        if count:
+            yield from chain(held)
+
+    return profiles.select("prefix", "group", "n_shingles").mapInArrow(read, "shingle long, low long, high long, a long, b long")
+
+
+def _batches(names: str, columns: list, rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of bounded size from columns of numbers."""
+    columns = [pa.array(column) for column in columns]
+    for first in range(0, len(columns[0]), rows):
+        yield pa.RecordBatch.from_arrays([column.slice(first, rows) for column in columns], names=names.split())
+
+
+def least_shared(n: np.ndarray, m: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """How many shingles two prefixes share at least if the sets of sizes `n` and `m` link."""
+    overlap = -(-percent * (n + m) // (100 + percent))
+    behind = np.maximum(-(-percent * n // 100), -(-percent * m // 100)) - 1
+    return np.maximum(overlap - behind, 1)
+
+
 def group_links(profiles: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Edges (a, b) that connect groups sharing a prefix shingle with sizes within the ratio.
+    """Edges (a, b) that connect all groups with linking texts.
 
-    Groups of one size are linked to the smallest of them by a join, which Spark
-    can split; only one group per shingle and size is chained in order.
+    The prefixes are shuffled once.  Where few groups share a shingle, each two
+    of them are a pair, and pairs stay only if their prefixes share as many
+    shingles as linking sets of their sizes must.  Where many share one, all
+    are linked to the smallest instead, which needs no pairs.
     """
-    entries = profiles.select(F.explode("prefix").alias("shingle"), "group", F.col("n_shingles").alias("n"))
-    sizes = entries.groupBy("shingle", "n").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-    by_size = Window.partitionBy("shingle").orderBy("n")
-    before = F.lag("n").over(by_size)
-    apart = before.isNull() | (before * 100 < F.col("n") * percent)
-    chained = (
-        sizes.withColumn("opens", F.when(apart, F.struct("n", "least")))
-        .withColumn("first", F.max("opens").over(by_size))
-        .select(F.col("first.least").alias("a"), F.col("least").alias("b"))
-    )
-    alike = entries.join(sizes.where("least < most"), ["shingle", "n"]).select(F.col("least").alias("a"), F.col("group").alias("b"))
-    return chained.unionAll(alike).where("a <> b").distinct()
+
+    def pair(shingle, low, high, a, b) -> Iterator[pa.RecordBatch]:
+        linked = low < 0
+        yield from _batches("a b shared needed", [a[linked], b[linked], np.ones(linked.sum(), np.int64), np.zeros(linked.sum(), np.int64)])
+        again = np.zeros(len(a), bool)
+        again[1:] = (shingle[1:] == shingle[:-1]) & (a[1:] == a[:-1]) & (b[1:] == b[:-1])
+        shingle, low, high, a, b = (column[~linked & ~again] for column in (shingle, low, high, a, b))
+        if not len(a):
+            return
+        run = _runs(shingle, low, high, percent)
+        chained = (np.bincount(run) > PAIRED) | (np.bincount(run, b != NO_GROUP) > 0)
+        found = []
+        many = chained[run]
+        if many.any():
+            head = a[np.unique(run, return_index=True)[1]][run]
+            found.append(np.vstack([np.sort(np.stack([head, a])[:, many & (head != a)], axis=0), np.zeros((many & (head != a)).sum(), np.int64)]))
+        for apart in range(1, PAIRED):
+            both = (run[apart:] == run[:-apart]) & ~many[apart:]
+            if not both.any():
+                break
+            both &= 100 * low[:-apart] >= percent * low[apart:]
+            ends = np.sort(np.stack([a[:-apart][both], a[apart:][both]]), axis=0)
+            found.append(np.vstack([ends, least_shared(low[:-apart][both], low[apart:][both], percent)]))
+        if found:
+            pairs, shared = np.unique(np.hstack(found), axis=1, return_counts=True)
+            yield from _batches("a b shared needed", [pairs[0], pairs[1], shared, pairs[2]])
+
+    def meet(batches):
+        held, count = [], 0
+        for batch in batches:
+            held.append([pc.fill_null(column, NO_GROUP).to_numpy() for column in batch.columns])
+            count += len(batch)
+            if count > CHAIN_ROWS:
+                rows = [np.concatenate(column) for column in zip(*held)]
+                # The last shingle may go on in the next batch.
+                whole = np.searchsorted(rows[0], rows[0][-1])
+                yield from pair(*(column[:whole] for column in rows))
+                held, count = [[column[whole:] for column in rows]], count - whole
+        if count:
+            yield from pair(*map(np.concatenate, zip(*held)))
+
+    met = chains(profiles, percent).repartition("shingle").sortWithinPartitions("shingle", "low", "high", "a", "b")
+    pairs = met.mapInArrow(meet, "a long, b long, shared long, needed long").where("a <> b")
+    return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("needed").alias("needed")).where("shared >= needed").select("a", "b")
 
 
 def _id_filter(ids: DataFrame) -> np.ndarray:

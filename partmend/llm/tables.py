@@ -34,29 +34,38 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def extended(df: DataFrame, path: str) -> DataFrame:
+    """Add the rows of `df` to the table in the folder `path`, and return all of its rows so far."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Connected groups of an undirected graph given as rows (a, b) of long ids.
 
     Returns (node, label) for every node of an edge; the label is the smallest
-    node of its group.  Each round takes the smallest label among a node's
-    neighbours and then the label of that label, so the number of rounds grows
-    with the logarithm of the longest path.  Hubs are no problem: neighbours'
-    labels are combined before the shuffle.
+    node of its group.  In each round every node joins its smallest neighbour,
+    and that one's, and the edges between joined nodes disappear.  At least every
+    other round halves the graph, so all rounds together cost little more than
+    the first.  Hubs are no problem: neighbours are combined before the shuffle.
     """
-    links = edges.where("a <> b").select("a", "b")
-    links = stored(links.union(links.select("b", "a")).distinct(), "links")
-    labels = stored(links.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("label")), "labels")
-    while True:
-        near = (
-            links.join(labels, links.b == labels.node)
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min("label").alias("near"))
-        )
-        lower = labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        jump = labels.select(F.col("node").alias("label"), F.col("label").alias("far"))
-        moved = stored(
-            lower.join(jump, "label").select("node", "old", F.least("label", "far").alias("label")), "labels"
+    links = stored(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    rounds = []
+    while not links.isEmpty():
+        near = stored(
+            links.unionAll(links.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")),
+            "labels",
         )
-        labels = moved.select("node", "label")
-        if moved.where("label <> old").isEmpty():
-            return labels
+        further = near.select(F.col("node").alias("label"), F.col("label").alias("far"))
+        joined = stored(near.join(further, "label").select("node", F.col("far").alias("label")), "labels")
+        rounds.append(joined)
+        ends = [joined.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")) for end in "ab"]
+        left = links.join(ends[0], "a").join(ends[1], "b").where("a_label <> b_label")
+        links = stored(left.select(F.least("a_label", "b_label").alias("a"), F.greatest("a_label", "b_label").alias("b")).distinct(), "links")
+    if not rounds:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    labels = rounds.pop()
+    while rounds:
+        later = labels.select(F.col("node").alias("label"), F.col("label").alias("last"))
+        labels = stored(rounds.pop().join(later, "label", "left").select("node", F.coalesce("last", "label").alias("label")), "labels")
+    return labels

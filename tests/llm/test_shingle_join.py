@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+
 from partmend.llm import shingle_join
-from partmend.llm.shingle_join import near_duplicate_groups
+from partmend.llm.shingle_join import chains, group_links, least_shared, near_duplicate_groups
+from partmend.llm.tables import connected
 
 
 def shingle_set(text):
@@ -75,14 +78,32 @@ def test_one_row_of_each_group_stays(spark):
     assert sum((r.text or "").startswith(second) for r in kept) == 1
 
 
-def test_chaining_sorts_one_group_per_size(spark):
-    from pyspark.sql import functions as F
-
-    from partmend.llm.shingle_join import group_links
-
-    rows = [([7], group, 100 + group % 2) for group in range(3000)] + [([7], 5000, 300), ([7], 5001, 300)]
-    links = group_links(spark.createDataFrame(rows, "prefix array<long>, group long, n_shingles long"))
-    assert {(r.a, r.b) for r in links.collect()} == {(0, 1), (5000, 5001)} | {(k % 2, k) for k in range(2, 3000)}
-    plan = links.select(F.col("a"))._jdf.queryExecution().optimizedPlan().toString()
-    window = plan[plan.index("Window") :]
-    assert "Aggregate [shingle" in window[: window.index("Generate")]
+def test_a_hot_shingle_leaves_each_task_as_one_row(spark):
+    rows = [([7, group * 10 + 8], group, 100 + group % 30) for group in range(3000)] + [([7], 5000, 300), ([7], 5001, 300), (None, 6000, 100)]
+    profiles = spark.createDataFrame(rows, "prefix array<long>, group long, n_shingles long").repartition(6).cache()
+    assert 7 <= chains(profiles).where("shingle = 7 AND low IS NOT NULL").count() <= 12
+    labels = {r.node: r.label for r in connected(group_links(profiles)).collect()}
+    assert labels == {group: 0 for group in range(3000)}
+
+
+def test_pairs_need_enough_common_shingles(spark):
+    """Texts that share a passage only are no pair; near copies are, whatever else shares their shingles."""
+    rng = random.Random(3)
+    passage = list(range(10))
+    rows = [([*passage, *(rng.randrange(100, 10**9) for _ in range(91))], group, 400) for group in range(5)]
+    near = [rng.randrange(100, 10**9) for _ in range(101)]
+    rows += [(near, 10, 400), ([*near[:60], *(rng.randrange(100, 10**9) for _ in range(41))], 11, 400)]
+    profiles = spark.createDataFrame(rows, "prefix array<long>, group long, n_shingles long").repartition(3)
+    assert {(r.a, r.b) for r in group_links(profiles).collect()} == {(10, 11)}
+
+
+def test_least_shared_is_a_lower_bound():
+    """Over random pairs of linking sets with their prefixes in a common order."""
+    rng = random.Random(8)
+    for _ in range(3000):
+        both = rng.randrange(1, 60)
+        a = set(rng.sample(range(200), both))
+        b = {x for x in a if rng.random() < 0.95} | set(rng.sample(range(200), rng.randrange(0, both // 4 + 1)))
+        if b and 100 * len(a & b) >= 75 * len(a | b):
+            first, second = (set(sorted(s)[: len(s) - -(-75 * len(s) // 100) + 1]) for s in (a, b))
+            assert len(first & second) >= least_shared(np.array([len(a)]), np.array([len(b)]))[0]
