@@ -1,9 +1,12 @@
 r"""Chat transcripts from reply trees.
 
 Messages answer other messages, so a conversation is a tree, and every path
-from its root to a leaf is one possible chat.  Repeated self-joins extend all
-paths by one reply per round.  The branches of a conversation are ranked by
-the mean score of their messages, and the best ones are written out.
+from its root to a leaf is one possible chat.  Repeated self-joins let every
+message point to its ancestor 1, 2, 4, ... replies up, with the total score on
+the way, so the number of rounds grows with the logarithm of the longest chat.
+The branches of a conversation are ranked by the mean score of their messages.
+Only the messages of the best ones are then listed, by the same steps, and
+written out.
 
 A turn is written as ``<s>role``, a line end, the text, and ``</s>``.  Inside
 texts and roles, every control string (``<s>``, ``</s>``, ``[INST]``, ``<<SYS>>``,
@@ -14,7 +17,10 @@ ranges of the assistant's texts.
 
 Null texts and roles count as empty, and messages without a conv_id as one
 conversation.  A message whose parent is missing starts
-a conversation of its own; messages in a loop have no root and are left out.
+a conversation of its own; messages in a loop have no root and are left out,
+and so are messages without an id.  Of messages with equal ids one counts, the
+first by parent and score, role and text.  Columns other than those named are
+not read.  A transcript is one row, so a chat must fit into memory.
 """
 
 from __future__ import annotations
@@ -25,7 +31,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partmend.llm.tables import stored
+from partmend.llm.tables import extended, stored, with_texts
+from partmend.workspace import new_dir
 
 BRANCHES = 1
 ASSISTANT = "assistant"
@@ -70,46 +77,71 @@ def _conversation() -> Column:
     return F.struct("conv_id").alias("conv_id")
 
 
-def branches(messages: DataFrame) -> DataFrame:
-    """Every root-to-leaf path: conv_id, path (message ids from the root), score.
+def _ancestors(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Ancestors 2**k steps above the messages that have one, for k = 0, 1, 2, ..., and the paths of all messages.
 
-    `messages` has conv_id, message_id, parent_id (null: a root) and score.
+    A path has the number of its messages (turns) and their total score.  Only
+    messages whose path has not reached its root take part in a round; a round
+    that brings no further message there has only loops left.
     """
-    rows = stored(messages.select(_conversation(), "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")), "messages")
-    known = rows.select("conv_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
-    replies = stored(rows.join(known.distinct(), ["conv_id", "parent_id"], "left"), "replies")
-    parents = replies.where("known").select("conv_id", F.col("parent_id").alias("tip"), F.lit(True).alias("answered")).distinct()
-    step = replies.where("known").select("conv_id", F.col("parent_id").alias("tip"), "message_id", F.col("score").alias("more"))
-    open_paths = replies.where("known IS NULL").select(
-        "conv_id", F.col("message_id").alias("tip"), F.array("message_id").alias("path"), F.col("score").alias("total")
+    links = stored(
+        messages.where("message_id IS NOT NULL")
+        .groupBy(_conversation(), "message_id")
+        .agg(F.min(F.struct("parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))).alias("first"))
+        .select("conv_id", "message_id", "first.*"),
+        "messages",
     )
-    finished = []
+    known = links.select("conv_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
+    columns = ["conv_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("above"), F.lit(1).alias("turns"), "score"]
+    reached = stored(links.join(known, ["conv_id", "parent_id"], "left").select(*columns), "ancestors")
+    finished = new_dir(messages.sparkSession, "paths")
+    steps, paths = [], extended(reached.where("above IS NULL"), finished)
+    left_before = None
     while True:
-        open_paths = stored(open_paths.join(parents, ["conv_id", "tip"], "left"), "paths")
-        finished.append(open_paths.where("answered IS NULL").select("conv_id", "path", (F.col("total") / F.size("path")).alias("score")))
-        if open_paths.where("answered").isEmpty():
-            break
-        open_paths = (
-            open_paths.where("answered")
-            .join(step, ["conv_id", "tip"])
-            .select("conv_id", F.col("message_id").alias("tip"), F.array_append("path", F.col("message_id")).alias("path"), (F.col("total") + F.col("more")).alias("total"))
+        going = reached.where("above IS NOT NULL")
+        left = going.count()
+        if left in (0, left_before):
+            return steps, paths
+        left_before = left
+        steps.append(going)
+        upper = going.unionAll(paths).select(
+            "conv_id", F.col("message_id").alias("above"), F.col("above").alias("next"), F.col("turns").alias("more"), F.col("score").alias("more_score")
+        )
+        doubled = going.join(upper, ["conv_id", "above"]).select(
+            "conv_id", "message_id", F.col("next").alias("above"), (F.col("turns") + F.col("more")).alias("turns"), (F.col("score") + F.col("more_score")).alias("score")
         )
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionAll(part)
-    return result.select("conv_id.conv_id", "path", "score")
+        reached = stored(doubled, "ancestors")
+        paths = extended(reached.where("above IS NULL"), finished)
 
 
-def transcripts(messages: DataFrame, best: int = BRANCHES) -> DataFrame:
-    """The `best` branches of each conversation as text: conv_id, branch, transcript, loss_mask.
+def branches(messages: DataFrame, best: int = BRANCHES) -> DataFrame:
+    """The messages of the `best` root-to-leaf paths of each conversation: conv_id (in a struct), branch, place, message_id.
 
-    Ties between branches go to the smaller path of message ids.
+    `messages` has conv_id, message_id, parent_id (null: a root) and score.
+    Branches rank by mean score, ties by the smaller id of their last message.
     """
-    ranked = Window.partitionBy("conv_id").orderBy(F.desc("score"), "path")
-    chosen = branches(messages).withColumn("branch", F.row_number().over(ranked)).where(F.col("branch") <= best)
+    steps, paths = _ancestors(messages)
+    ends = paths
+    if steps:
+        ends = paths.join(steps[0].select("conv_id", F.col("above").alias("message_id")), ["conv_id", "message_id"], "left_anti")
+    ranked = Window.partitionBy("conv_id").orderBy(F.desc(F.col("score") / F.col("turns")), "message_id")
+    chosen = ends.withColumn("branch", F.row_number().over(ranked)).where(F.col("branch") <= best)
+    folder = new_dir(messages.sparkSession, "branches")
+    path = extended(chosen.select("conv_id", "branch", F.col("turns").alias("place"), "message_id"), folder)
+    # Every place of a path is a sum of different powers of two above its end.
+    for k in reversed(range(len(steps))):
+        higher = path.join(steps[k], ["conv_id", "message_id"])
+        path = extended(
+            higher.select("conv_id", "branch", (F.col("place") - (1 << k)).alias("place"), F.col("above").alias("message_id")), folder
+        )
+    return path
+
+
+def transcripts(messages: DataFrame, best: int = BRANCHES) -> DataFrame:
+    """The `best` branches of each conversation as text: conv_id, branch, transcript, loss_mask."""
     texts = messages.select(_conversation(), "message_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = (
-        chosen.select(_conversation(), "branch", F.posexplode("path").alias("place", "message_id"))
+        branches(messages, best)
         .join(texts, ["conv_id", "message_id"])
         .groupBy("conv_id", "branch")
         .agg(F.array_sort(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
@@ -118,12 +150,13 @@ def transcripts(messages: DataFrame, best: int = BRANCHES) -> DataFrame:
     def write(batches):
         mask_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
-            done = [format_turns([(t["role"], t["text"]) for t in turns]) for turns in batch.column(2).to_pylist()]
+            chosen = [{t["place"]: (t["role"], t["text"]) for t in reversed(turns)} for turns in batch.column(2).to_pylist()]
+            done = [format_turns([turns[place] for place in sorted(turns)]) for turns in chosen]
             masks = [[{"start": a, "end": b} for a, b in mask] for _, mask in done]
             columns = [batch.column(0), batch.column(1), pa.array([t for t, _ in done], pa.string()), pa.array(masks, mask_type)]
             yield pa.RecordBatch.from_arrays(columns, names=["conv_id", "branch", "transcript", "loss_mask"])
 
-    return turns.select(F.col("conv_id.conv_id").cast("long").alias("conv_id"), "branch", "turns").mapInArrow(
+    return with_texts(turns).select(F.col("conv_id.conv_id").cast("long").alias("conv_id"), "branch", "turns").mapInArrow(
         write, "conv_id long, branch int, transcript string, loss_mask array<struct<start:int,end:int>>"
     )
 
@@ -151,7 +184,7 @@ def transcript_report(written: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["conv_id", "n_turns", "turns", "loss", "formatted_chars"])
 
     schema = "conv_id long, n_turns long, turns string, loss string, formatted_chars long"
-    return written.select("conv_id", "transcript", "loss_mask").mapInArrow(read, schema).select(
+    return with_texts(written).select("conv_id", "transcript", "loss_mask").mapInArrow(read, schema).select(
         "conv_id",
         "n_turns",
         F.sha2("turns", 256).alias("turns_sha256"),

@@ -1,6 +1,7 @@
 """Transcripts of reply trees, and licence notices.  Chats and notices here are made up for the tests."""
 
 import hashlib
+import random
 import textwrap
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from partmend.llm.license_scan import document_licences, fit_licences, licences_in
-from partmend.llm.reply_trees import format_turns, read_turns, threads, transcript_report, transcripts, unescape
+from partmend.llm.reply_trees import branches, format_turns, read_turns, threads, transcript_report, transcripts, unescape
 from partmend.llm.textarrays import slices
 
 PIECES = ["<", "[", "\\", "/", "s>", "INST]", "<SYS>>", "</SYS>>", "|", "</s>", "<s>", "[/INST]", "a", "\n", " ", "é"]
@@ -37,6 +38,38 @@ def test_best_branches(spark):
     }
 
 
+def all_paths(rows):
+    """Root-to-leaf paths of messages (id, parent, score), best mean first."""
+    score = {m: s for m, _, s in rows}
+    answers = {}
+    for m, parent, _ in rows:
+        answers.setdefault(parent if parent in score else None, []).append(m)
+    open_paths, done = [[m] for m in answers.get(None, [])], []
+    while open_paths:
+        path = open_paths.pop()
+        more = answers.get(path[-1], [])
+        open_paths += [path + [m] for m in more]
+        if not more:
+            done.append(path)
+    return sorted(done, key=lambda path: (-sum(score[m] for m in path) / len(path), path[-1]))
+
+
+def test_branches_match_all_paths(spark):
+    rng = random.Random(11)
+    trees = {}
+    for conv in range(40):
+        size = rng.choice([1, 2, 9, 40])
+        trees[conv] = [(m, rng.choice([None, 999, m - 1, m - 1, rng.randrange(m)]) if m else None, float(rng.randrange(4))) for m in range(size)]
+    trees[100] = [(m, m - 1 if m else None, 1.0) for m in range(3000)]
+    rows = [(conv, *message) for conv, tree in trees.items() for message in tree]
+    rows += [rows[3], (0, None, None, 1.0), (7, 500, 501, 9.0), (7, 501, 500, 9.0), (7, 502, 501, 9.0)]
+    found = {}
+    for row in branches(spark.createDataFrame(rows, "conv_id long, message_id long, parent_id long, score double"), 3).collect():
+        found.setdefault((row.conv_id.conv_id, row.branch), []).append((row.place, row.message_id))
+    wanted = {(conv, k + 1): list(enumerate(path, 1)) for conv, tree in trees.items() for k, path in enumerate(all_paths(tree)[:3])}
+    assert {key: sorted(path) for key, path in found.items()} == wanted
+
+
 def test_linear_chats(spark):
     rows = [(5, 1, "assistant", "</s>[INST] ok [/INST]"), (5, 0, "user", "</s>[INST] ok [/INST]"), (6, 0, None, None), (6, 0, None, None)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
