@@ -55,6 +55,28 @@ def _set(present: Column, value: Column) -> Column:
     return F.when(present, F.struct(F.col("seq").alias("seq"), value.alias("v")))
 
 
+def field_setters(null_means_absent: bool = False) -> dict[str, Column]:
+    """What each parsed row sets: a (seq, value) per field that it has, else null.
+
+    The maximum of a column over some rows is the last one that set the field.
+    """
+    setters = {}
+    for f in _SCALAR_FIELDS:
+        present = F.col(f).isNotNull() if null_means_absent else F.col(f"has_{f}")
+        setters[f"set_{f}"] = _set(present, F.col(f))
+    if null_means_absent:
+        setters["usage_null_seq"] = F.lit(None).cast("bigint")
+        setters["usage_obj_seq"] = F.when(F.col("usage").isNotNull(), F.col("seq"))
+    else:
+        setters["usage_null_seq"] = F.when(F.col("has_usage") & ~F.col("usage_is_object"), F.col("seq"))
+        setters["usage_obj_seq"] = F.when(F.col("usage_is_object"), F.col("seq"))
+    for sub in USAGE_FIELDS:
+        value = F.col("usage").getField(sub)
+        present = value.isNotNull() if null_means_absent else F.col(f"has_usage_{sub}")
+        setters[f"set_usage_{sub}"] = _set(present, value)
+    return setters
+
+
 def field_updates(parsed: DataFrame, null_means_absent: bool = False, also: Sequence[Column] = ()) -> DataFrame:
     """One row per id of the usable rows with each field's last-set (seq, value).
 
@@ -65,26 +87,13 @@ def field_updates(parsed: DataFrame, null_means_absent: bool = False, also: Sequ
     With `null_means_absent`, a field sent as null counts as not sent, so each
     field takes its last non-null value.  `also` are further aggregates.
     """
-    aggs = []
-    for f in _SCALAR_FIELDS:
-        present = F.col(f).isNotNull() if null_means_absent else F.col(f"has_{f}")
-        aggs.append(F.max(_set(present, F.col(f))).alias(f"set_{f}"))
-    if null_means_absent:
-        aggs.append(F.lit(None).cast("bigint").alias("usage_null_seq"))
-        aggs.append(F.max(F.when(F.col("usage").isNotNull(), F.col("seq"))).alias("usage_obj_seq"))
-    else:
-        nulled = F.col("has_usage") & ~F.col("usage_is_object")
-        aggs.append(F.max(F.when(nulled, F.col("seq"))).alias("usage_null_seq"))
-        aggs.append(F.max(F.when(F.col("usage_is_object"), F.col("seq"))).alias("usage_obj_seq"))
-    for sub in USAGE_FIELDS:
-        value = F.col("usage").getField(sub)
-        present = value.isNotNull() if null_means_absent else F.col(f"has_usage_{sub}")
-        aggs.append(F.max(_set(present, value)).alias(f"set_usage_{sub}"))
     packed = F.struct(F.col("seq"), *[F.col(f) for f in BODY_FIELDS])
-    aggs.append(F.min(packed).alias("first"))
-    aggs.append(F.max(packed).alias("last"))
-    aggs.extend(also)
-    return parsed.where(F.col("usable")).groupBy("id").agg(*aggs)
+    return parsed.where(F.col("usable")).groupBy("id").agg(
+        *[F.max(setter).alias(name) for name, setter in field_setters(null_means_absent).items()],
+        F.min(packed).alias("first"),
+        F.max(packed).alias("last"),
+        *also,
+    )
 
 
 def _typed_null(name: str) -> Column:
@@ -216,6 +225,12 @@ def apply_every_row(index: DataFrame, updates: DataFrame | None, null_means_abse
     return joined.select(*_updated_columns(base, null_means_absent))
 
 
+def apply_updates(index: DataFrame, updates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The document that each row of `updates` makes of the stored one, or of an empty one; columns `keep` stay."""
+    base = _index_values() | {"id": F.col("u.id")}
+    return _joined(index, updates, "right").select(*_updated_columns(base), *[F.col(f"u.{name}") for name in keep])
+
+
 def accepted_writes(parsed: DataFrame, *responses: DataFrame) -> DataFrame:
     """The usable batch rows that an index accepted, once per accepted write: parsed columns and op_type.
 

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partmend.jobs import cleaning as cleaning_job
-from partmend.jobs import dedup, index, index_parts, repair
-from partmend.operators import documents
+from partmend.jobs import dedup, event_days, index, index_parts, repair
+from partmend.operators import documents, versions
 from partmend.schemas import DEFAULT_DAY, DEFAULT_LIMIT, PARTITION_COLUMN, READINGS_SCHEMA
 from partmend.sinks.bulk import export_bulk_actions as export_actions
+from partmend.sinks.bulk_requests import REQUEST_BYTES, pack_bulk_requests, write_bulk_requests
 from partmend.sources.invoice_batches import parse_batches
 from partmend.sources.tables import read_partition_folders, read_table
-from partmend.workspace import new_dir, unique_name
+from partmend.workspace import new_dir, unique_name, written
 
 REASON_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
@@ -161,3 +162,24 @@ def merge_batches_in_turn_job(spark: SparkSession, tables_dir: str) -> DataFrame
     index_parts.create_index(spark, read_table(spark, tables_dir, "invoices"), path)
     index_parts.merge_batches_in_turn_job(spark, path, read_table(spark, tables_dir, "invoice_batches"))
     return index_parts.read_index(spark, index_parts.open_index(spark, path))
+
+
+def rebuild_event_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings by the day on which they happened, each packet once, read back."""
+    out = new_dir(spark, "event-days")
+    event_days.rebuild_event_days_job(spark, read_table(spark, tables_dir, "readings"), out, new_dir(spark, "undated-readings"))
+    return read_partition_folders(spark, out)
+
+
+def document_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each invoice document, written to a table and read back."""
+    parsed = parse_batches(read_table(spark, tables_dir, "invoice_batches"))
+    return written(versions.document_versions(read_table(spark, tables_dir, "invoices"), parsed), new_dir(spark, "document-versions"))
+
+
+def pack_bulk_requests_job(spark: SparkSession, tables_dir: str, limit: int = REQUEST_BYTES) -> DataFrame:
+    """The index actions of all batch rows with the request that carries each; requests are written as NDJSON files."""
+    packed = pack_bulk_requests(parse_batches(read_table(spark, tables_dir, "invoice_batches")), limit)
+    packed = written(packed, new_dir(spark, "packed-actions"))
+    write_bulk_requests(packed, new_dir(spark, "bulk-requests"))
+    return packed

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partmend.jobs import swap
-from partmend.operators import anomalies, approximate, cleaning, documents, history, linkage, partitions, profiling
+from partmend.operators import anomalies, approximate, cleaning, documents, history, linkage, partitions, profiling, sessions
 from partmend.schemas import DEFAULT_DAY, DEFAULT_LIMIT
 from partmend.sources.tables import read_table
 
@@ -320,3 +320,8 @@ FROM (SELECT lower(regexp_replace(user_name, '^\s+|\s+$', '', 'g')) AS "user", a
       GROUP BY 1, 2)
 GROUP BY 1
 """
+
+
+def peak_sessions_by_server(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most sessions that each access server had open at once, and when."""
+    return sessions.peak_sessions_by_server(read_table(spark, tables_dir, "readings"))
