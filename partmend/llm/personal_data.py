@@ -4,26 +4,31 @@ The rules find e-mail addresses, IP addresses, card numbers that pass the Luhn
 check and international phone numbers.  They always count.  Two generous
 generators also propose every longer number with separators and everything
 written around an "@"; their spans may overlap the rules' and each other's.
-Gradient boosted trees learn from all candidates of the corpus, by their
-format and by the words before them, how likely a rule agrees with a
-candidate.  Candidates that no rule caught, but that look like those the rules
-confirm, are added with kinds starting with "likely_".  The probability
-needed is set so that, among all candidates above it, rules confirm at least
-``PRECISION``.
+Gradient boosted trees tell from a candidate's format and the words before it
+whether it is personal data that no rule covers: a phone number without its
+country, a card number written with full stops, an address within one host.
+
+The trees learn from all candidates of the corpus how likely a rule agrees with
+one, by features that don't show whether a rule applies: its length without the
+country, its first digit if it is as long as a card number, and its context.
+Where rules confirm nearly all that looks alike, the rest is written differently
+but is personal data too.  The probability needed is set so that, among all
+candidates above it, rules confirm at least ``PRECISION``.  Accepted candidates
+are added with kinds starting with "likely_".
 
 All steps are DataFrame expressions.  Candidates are reduced to their few
 different combinations of features before training, so the model sees counts
 over all texts, and its size does not depend on theirs.
 
 Patterns use possessive repetition, which finds the same matches as the plain
-form and stays linear on long runs of letters or digits.
+form and stays linear on long runs of letters or digits.  Time also grows little
+faster than the number of matches, so a text may hold any number of them.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,23 +55,43 @@ _VALID = {
     "card": f"length({_DIGITS}) BETWEEN 12 AND 19 AND luhn_check({_DIGITS})",
     "phone": f"length({_DIGITS}) BETWEEN 9 AND 15",
 }
-_SPAN = "struct<start:int,end:int,value:string>"
+_SPAN = "struct<start:int,end:int,value:string,before:string>"
+# Matches that are put in place together; appending costs a copy of what is there.
+_CHUNK = 256
 _CUES = ("phone|tel|call|mobile|fax", "card|visa|credit|payment", "mail|contact|write", "host|server|address")
-_FEATURES = ("generator", "digits", "marks", "lead", "cue", "attached")
+# Digits from which on a number may be a card's, so that its first digit tells something.
+_LONG = 12
+_FEATURES = ("generator", "length", "lead", "cue", "attached")
 
 
 def _matches(pattern: str, needs: str) -> str:
-    """SQL for all matches in `text` with their code point ranges; `needs` is a cheap test that must hold."""
+    """SQL for all matches in `text`: code point range, value and the 30 characters before, back to the previous match.
+
+    `needs` is a cheap test that must hold.
+    """
     literal = f"r'{pattern}'"
-    return f"""if({needs}, aggregate(
-        zip_with(split(text, {literal}, -1), regexp_extract_all(text, {literal}, 0),
-                 (gap, value) -> named_struct('gap', length(gap), 'value', value)),
-        named_struct('at', 0, 'found', cast(array() AS array<{_SPAN}>)),
-        (s, x) -> if(x.value IS NULL, s, named_struct(
-            'at', s.at + x.gap + length(x.value),
-            'found', array_append(s.found, named_struct(
-                'start', s.at + x.gap, 'end', s.at + x.gap + length(x.value), 'value', x.value)))),
-        s -> s.found), cast(array() AS array<{_SPAN}>))"""
+    placed = f"""aggregate(slice(m, k * {_CHUNK} + 1, {_CHUNK}),
+        named_struct('at', s.at, 'found', cast(array() AS array<{_SPAN}>)),
+        (t, x) -> named_struct('at', t.at + x.gap + length(x.value), 'found', array_append(t.found, named_struct(
+            'start', t.at + x.gap, 'end', t.at + x.gap + length(x.value), 'value', x.value, 'before', x.before))))"""
+    # An array of one element gives the matches a name, so that they are found once.
+    return f"""if({needs}, flatten(transform(array(
+        filter(zip_with(split(text, {literal}, -1), regexp_extract_all(text, {literal}, 0),
+                        (gap, value) -> named_struct('gap', length(gap), 'before', right(gap, 30), 'value', value)),
+               x -> x.value IS NOT NULL)),
+        m -> flatten(aggregate(sequence(0, size(m) div {_CHUNK}),
+            named_struct('at', 0, 'found', cast(array() AS array<array<{_SPAN}>>)),
+            (s, k) -> transform(array({placed}), p -> named_struct('at', p.at, 'found', array_append(s.found, p.found)))[0],
+            s -> s.found)))), cast(array() AS array<{_SPAN}>))"""
+
+
+def _rule_holds() -> str:
+    """SQL: whether a rule's match lies within x.value.  Numbers hold whole matches of the rules for numbers."""
+    numbers = [
+        f"exists(regexp_extract_all(v.value, r'{pattern}', 0), y -> {_VALID[kind].replace('x.value', 'y')})"
+        for kind, pattern in (("ip", _IP), ("card", _CARD), ("phone", _PHONE))
+    ]
+    return f"transform(array(x), v -> v.value RLIKE r'{_EMAIL}' OR {' OR '.join(numbers)})[0]"
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -83,7 +108,6 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     }
     found = docs.select(F.col("doc_id"), F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id",
-        "text",
         *[F.expr(sql).alias(kind) for kind, sql in rules.items()],
         F.expr(_matches(_NUMBER, has_digit)).alias("numbers"),
         F.expr(_matches(_AROUND_AT, "contains(text, '@')")).alias("around"),
@@ -93,19 +117,16 @@ def personal_spans(docs: DataFrame) -> DataFrame:
         f"x -> named_struct('start', x.start, 'rank', {rank}, 'kind', '{kind}', 'end', x.end))"
         for rank, kind in enumerate(KINDS)
     ]
-    before = "lower(substring(text, greatest(x.start - 29, 1), least(x.start, 30)))"
-    cue = "CASE " + " ".join(f"WHEN {before} RLIKE '{words}' THEN {k + 1}" for k, words in enumerate(_CUES)) + " ELSE 0 END"
-    marks = " + ".join(f"if(contains(x.value, '{mark}'), {1 << k}, 0)" for k, mark in enumerate((" ", "-", ".", "(")))
+    cue = "CASE " + " ".join(f"WHEN lower(x.before) RLIKE '{words}' THEN {k + 1}" for k, words in enumerate(_CUES)) + " ELSE 0 END"
     described = [
         f"""transform({column}, x -> named_struct('start', x.start, 'end', x.end,
-            'generator', {number}, 'digits', least(length({_DIGITS}), 24), 'marks', {marks},
-            'lead', CASE WHEN x.value LIKE '+%' THEN 10 WHEN x.value RLIKE '^[0-9]' THEN int(left(x.value, 1)) ELSE 11 END,
-            'cue', {cue}, 'attached', int({before} RLIKE '[A-Za-z0-9_]$'),
-            'confirmed', exists(spans, b -> b.start < x.end AND x.start < b.end)))"""
+            'generator', {number}, 'length', least(length({_DIGITS}) - if(x.value LIKE '+%', 2, 0), 24) div 3,
+            'lead', if(length({_DIGITS}) < {_LONG}, 10, int(left({_DIGITS}, 1))),
+            'cue', {cue}, 'attached', int(x.before RLIKE '[A-Za-z0-9_]$'), 'confirmed', {_rule_holds()}))"""
         for number, column in enumerate(("numbers", "around"))
     ]
-    return found.withColumn("spans", F.expr(f"array_sort(concat({', '.join(confirmed)}))")).select(
-        "doc_id", "spans", F.expr(f"concat({', '.join(described)})").alias("candidates")
+    return found.select(
+        "doc_id", F.expr(f"array_sort(concat({', '.join(confirmed)}))").alias("spans"), F.expr(f"concat({', '.join(described)})").alias("candidates")
     )
 
 
@@ -119,18 +140,14 @@ def likely_features(spans: DataFrame, precision: float = PRECISION) -> list[str]
     total = kinds.agg(F.sum("yes").alias("yes"), F.sum("all").alias("all")).first()
     if not total["yes"] or total["yes"] == total["all"]:
         return []
-    rows = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(kinds)
-    examples = rows.select(
-        "features", F.explode(F.expr("array(struct(1D AS label, double(yes) AS n), struct(0D AS label, double(all - yes) AS n))")).alias("e")
-    ).select("features", "e.label", "e.n")
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, weightCol="n", seed=1)
-    model = trees.fit(examples.where("n > 0").coalesce(1))
+    rows = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(kinds.withColumn("share", F.col("yes") / F.col("all")))
+    trees = GBTRegressor(labelCol="share", predictionCol="p", weightCol="all", maxIter=TREES, maxDepth=DEPTH, seed=1)
+    model = trees.fit(rows.coalesce(1))
     # All feature combinations fit into one task: their number is bounded by the ranges of the features.
     from_top = Window.orderBy(F.desc("p")).rangeBetween(Window.unboundedPreceding, 0)
     return [
         row.key
         for row in model.transform(rows)
-        .withColumn("p", vector_to_array("probability")[1])
         .withColumn("right", F.sum("yes").over(from_top) / F.sum("all").over(from_top))
         .withColumn("limit", F.min(F.when(F.col("right") >= precision, F.col("p"))).over(Window.partitionBy()))
         .where("p >= limit AND yes < all")

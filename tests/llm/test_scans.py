@@ -65,7 +65,7 @@ def noisy_texts(parts, n=400):
 def test_personal_data_matches_rules(spark):
     parts = ["é ", "😀", "a.b@c.de", "_x@", "mail5.example.com", "@", ".", " ", "-", "4247245194664609", "4242 4242 4242 4242",
              "1.2.3.4", "0255.1.256.3", ".5", "12", "+1 (216) 555-1361", "+", "(", "call ", "7", "x@y.z-", "\n", "55-0123"]
-    texts = noisy_texts(parts) + ["9" * 50000, "a" * 50000, "1 " * 20000, "x@y.co " * 300]
+    texts = noisy_texts(parts) + ["9" * 50000, "a" * 50000, "1 " * 20000, "x@y.co " * 40000]
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, spans int")
     rows = {r.doc_id: r for r in personal_data_report(docs).collect()}
     assert len(rows) == len(texts)
@@ -77,6 +77,35 @@ def test_personal_data_matches_rules(spark):
     assert personal_data_report(docs.limit(0)).collect() == []
 
 
+def test_trees_find_numbers_that_no_rule_covers(spark):
+    # All numbers and names are made up for the test.
+    rng = random.Random(6)
+
+    def digits(n):
+        return "".join(rng.choice("123456789") for _ in range(n))
+
+    def card():
+        number = digits(15)
+        return next(number + c for c in "0123456789" if luhn(number + c))
+
+    texts, planted = [], set()
+    for k in range(600):
+        phone = f"{digits(3)}-{digits(3)}-{digits(4)}"
+        pay = card()
+        if k % 30 == 0:
+            dotted = ".".join(pay[i : i + 4] for i in range(0, 16, 4))
+            text = f"Please call {phone} today, or use card {dotted} instead."
+            planted |= {(k, text.index(phone)), (k, text.index(dotted))}
+        else:
+            text = f"Please call +1 {phone} today, or use card {pay} instead. "
+        texts.append(text + f" Order {pay[:-1] + str((int(pay[-1]) + 1) % 10)} shipped on 2024-0{rng.randrange(1, 10)}-1{rng.randrange(10)}, lot {digits(3)}-{digits(3)}-{digits(4)}.")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = personal_data_report(docs).collect()
+    found = {(r.doc_id, int(s.split(":")[1])) for r in rows for s in r.spans.split(",") if s.startswith("likely")}
+    assert len(found & planted) >= 0.9 * len(planted)
+    assert len(found & planted) >= 0.9 * len(found)
+
+
 def test_secrets_match_rules(spark):
     parts = ["é ", "😀", "password", "=", ": ", "'", "abc123", "TOKEN", "api_key", " ", "AKIA", "ABCDEFGH12345678", "deadbeef0123", "%41", "\n",
              "secreT", "toKen", "0123456789abcdef", "\\u0041", "."]
