@@ -11,7 +11,8 @@ that only resemble a licence.  It is fitted on passages cut from the templates,
 with words dropped and exchanged, and on notices with the telling words removed.
 Probabilities are calibrated by a temperature on passages that were kept out of
 the fit.  A notice holds when its family is that of the template, with a
-probability of at least ``CERTAIN``.  SPDX tags name their families themselves.
+probability of at least ``CERTAIN``, when the passage has the words that tell the
+family from its neighbours, and when it isn't negated ("not licensed under").  SPDX tags name their families themselves.
 
 Null and empty texts have no notices.
 """
@@ -56,7 +57,14 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "You should have received a copy of the GNU General Public License along with this program.",
     ],
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
+    ],
     "LGPL": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License",
+        "Licensed under the GNU Library General Public License, version 2.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
         "Licensed under the GNU Lesser General Public License, version 3.",
     ],
@@ -76,6 +84,26 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
     ],
+    "CC-BY-ND": [
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-ND 4.0.",
+    ],
+    "CC-BY-NC-SA": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-NC-SA 4.0.",
+    ],
+    "CC-BY-NC-ND": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-NC-ND 4.0.",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Licensed under the ISC License.",
+    ],
+    "EPL": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+        "Licensed under the Eclipse Public License 2.0.",
+    ],
     "Public domain": [
         "This is free and unencumbered software released into the public domain.",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
@@ -97,16 +125,40 @@ _TAG_FAMILIES = {
     "bsd-": "BSD",
     "0bsd": "BSD",
     "gpl-": "GPL",
+    "agpl-": "AGPL",
     "lgpl-": "LGPL",
     "mpl-2.0": "MPL-2.0",
     "cc-by-sa-": "CC-BY-SA",
+    "cc-by-nc-sa-": "CC-BY-NC-SA",
+    "cc-by-nc-nd-": "CC-BY-NC-ND",
     "cc-by-nc-": "CC-BY-NC",
-    "cc-by-nd-": None,
+    "cc-by-nd-": "CC-BY-ND",
+    "isc": "ISC",
+    "epl-": "EPL",
     "cc-by-": "CC-BY",
     "cc0-": "Public domain",
     "unlicense": "Public domain",
 }
 
+# What a notice of a family must say, to be told from those that share most of its words.
+_TELLING = {
+    "GPL": rb"gnu general public",
+    "AGPL": rb"gnu affero",
+    "LGPL": rb"gnu (lesser|library)",
+    "CC-BY": rb"(attribution|cc by) (?!non|share|no|nc|sa|nd)",
+    "CC-BY-SA": rb"(attribution sharealike|cc by sa) ",
+    "CC-BY-NC": rb"(attribution noncommercial|cc by nc) (?!share|no|sa|nd)",
+    "CC-BY-ND": rb"(attribution noderiv|cc by nd)",
+    "CC-BY-NC-SA": rb"(noncommercial sharealike|by nc sa)",
+    "CC-BY-NC-ND": rb"(noncommercial noderiv|by nc nd)",
+    "MIT": rb"\bmit\b|permission is hereby granted",
+    "ISC": rb"\bisc\b|with or without fee",
+    "EPL": rb"eclipse",
+}
+_NEGATED = re.compile(rb"\b(not|never|no longer|isn t|aren t|wasn t|nor) (\w+ ){0,2}(licen[cs]ed|released|distributed|available|covered|governed|subject|under)\b")
+# Bytes around a passage in which its name or its negation may stand.
+_AROUND = 60
+
 _LINE_END = np.zeros(256, bool)
 _LINE_END[[10, 13]] = True
 _BREAKS = np.zeros(256, bool)
@@ -222,6 +274,15 @@ def fit_licences(templates: dict[str, list[str]] = TEMPLATES, seed: int = 3) ->
     return LicenceModel(families, known, weights, bias, float(min(losses, key=losses.get)), whole)
 
 
+def _announced(texts: Texts, text: int, family: str, start: int, end: int) -> bool:
+    """Whether the passage from `start` to `end` names the family and isn't negated."""
+    first, last = max(start - _AROUND, int(texts.bounds[text])), min(end + _AROUND, int(texts.bounds[text + 1]))
+    # The negation of an earlier sentence does not count; "v. 2.0" ends none.
+    sentence = re.split(rb"(?<!\bv)[.;!?]\s", texts.data[first:end].tobytes().rstrip(b".;!? \r\n"))[-1]
+    sentence, passage = (re.sub(rb"[^a-z0-9\x80-\xff]+", b" ", part.lower()) for part in (sentence, texts.data[start:last].tobytes() + b" "))
+    return bool(re.search(_TELLING.get(family, b""), passage)) and not _NEGATED.search(sentence)
+
+
 def _passages(texts: Texts, model: LicenceModel) -> Iterator[tuple[int, str, float, int, int]]:
     """(text, family, probability, start byte, end byte) of the passages that a template confirms; bytes count from the first text."""
     gram, first, last, found, paragraph = _grams(texts)
@@ -252,7 +313,8 @@ def _passages(texts: Texts, model: LicenceModel) -> Iterator[tuple[int, str, flo
             inside = slice(*np.searchsorted(first, [start, end]))
             features = np.unique(place[inside][last[inside] <= end])
             chance = model.probabilities(np.zeros(len(features), np.int64), features, 1)[0]
-            if chance.argmax() == family and chance[family] >= CERTAIN:
+            sure = chance.argmax() == family and chance[family] >= CERTAIN
+            if sure and _announced(texts, int(found.text[start]), model.families[family], int(found.start[start]), int(found.end[end - 1])):
                 top, bottom = np.searchsorted(lines.start, found.start[[start, end - 1]], "right") - 1
                 yield int(found.text[start]), model.families[family], float(chance[family]), int(lines.start[top]), int(lines.end[bottom])
 
