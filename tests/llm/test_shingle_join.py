@@ -7,6 +7,7 @@ import numpy as np
 from partmend.llm import shingle_join
 from partmend.llm.shingle_join import chains, group_links, least_shared, near_duplicate_groups
 from partmend.llm.tables import connected
+from tests.helpers import final_plan
 
 
 def shingle_set(text):
@@ -107,3 +108,12 @@ def test_least_shared_is_a_lower_bound():
         if b and 100 * len(a & b) >= 75 * len(a | b):
             first, second = (set(sorted(s)[: len(s) - -(-75 * len(s) // 100) + 1]) for s in (a, b))
             assert len(first & second) >= least_shared(np.array([len(a)]), np.array([len(b)]))[0]
+
+
+def test_many_texts_are_not_joined_through_the_driver(spark, monkeypatch):
+    # Texts made up for the test: ten different ones, three times each.
+    rows = [(k, " ".join(f"w{k % 10}x{i}" for i in range(12))) for k in range(30)]
+    monkeypatch.setattr("partmend.workspace.BROADCAST_ROWS", 0)
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert "Broadcast" not in final_plan(groups)
+    assert {row.doc_id: row.component_id for row in groups.collect()} == {k: k % 10 for k in range(30)}
