@@ -126,6 +126,29 @@ def test_batches_merge_in_turn(spark, scratch):
     assert normalize(read_index(spark, open_index(spark, path, 0)).collect()) == shown(stored_docs())
 
 
+def test_many_batches_take_no_more_jobs_and_each_makes_a_version(spark, scratch):
+    def merge(batches):
+        path = f"{scratch}/index-{batches}"
+        create_index(spark, index_frame(spark), path, 4)
+        spark.sparkContext.setJobGroup(path, "merge")
+        done = merge_batches_in_turn_job(spark, path, batch_frame(spark, rows := some_rows(random.Random(7), 60, batches)))
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(path))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return path, rows, done, jobs
+
+    few = merge(2)[-1]
+    path, rows, done, jobs = merge(20)
+    assert jobs <= few + 5
+    docs = stored_docs()
+    for made in done:
+        known = set(docs)
+        for body in [body_of(row) for row in rows if row[0] == made.batch_id]:
+            if body and (body["id"] in known or body["id"] not in docs):
+                write(docs, body, False)
+        if made.batch_id % 6 == 1:
+            assert normalize(read_index(spark, open_index(spark, path, made.version)).collect()) == shown(docs)
+
+
 def test_a_merge_writes_only_the_parts_it_touches(spark, scratch):
     path = f"{scratch}/index"
     documents = spark.range(200).selectExpr("concat('D', id) AS id", "'C' AS customer_id")
