@@ -2,13 +2,11 @@
 
 Users and devices form a bipartite graph.  Each device is first reduced to a
 star around its smallest user, so a device used by many logins contributes
-one edge per login instead of one per pair.  Components are then found by
-iterated min-label propagation with pointer jumping (each user adopts the
-smallest label among itself and its neighbours, then the label of its
-label), which converges in a number of rounds that grows with the log of
-the component diameter.  Every round is written once and replaces the one
-before.  Whatever is joined is read from such a table, so adaptive execution can
-split the rows of a device or group that holds a large part of them.
+one edge per login instead of one per pair.  Users are numbered in the order of
+their names beforehand: numbers are aggregated by hashing, while the minimum of
+texts would sort all rows of a task, and the smallest number of a group is its
+smallest user.  Whatever is joined is read from a written table, so adaptive
+execution can split the rows of a device or group that holds a large part of them.
 """
 
 from __future__ import annotations
@@ -16,11 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partmend.llm.tables import connected
 from partmend.operators.profiling import normalized_user
-from partmend.workspace import discard, new_dir, written
-
-# Rounds after which propagation is considered stuck (it raises, never truncates).
-MAX_ROUNDS = 200
+from partmend.workspace import bounded, new_dir, written
 
 
 def user_device_pairs(readings: DataFrame) -> DataFrame:
@@ -34,44 +30,28 @@ def user_device_pairs(readings: DataFrame) -> DataFrame:
 
 def user_hubs(pairs: DataFrame) -> DataFrame:
     """(user, hub) for each of a user's devices, hub being the device's smallest user."""
-    hub = pairs.groupBy("device_id").agg(F.min("user").alias("hub"))
-    return pairs.join(written(hub, new_dir(pairs.sparkSession, "device-hubs")), "device_id").select("user", "hub")
+    hub = written(pairs.groupBy("device_id").agg(F.min("user").alias("hub")), new_dir(pairs.sparkSession, "device-hubs"))
+    return pairs.join(bounded(hub, hub.count()), "device_id").select("user", "hub")
 
 
-def connected_users(pairs: DataFrame) -> DataFrame:
-    """(user, label) where label is the smallest user of its component."""
-    spark = pairs.sparkSession
-    hubs = written(user_hubs(written(pairs, new_dir(spark, "user-devices"))), new_dir(spark, "user-hubs"))
-    spokes = hubs.where(F.col("user") != F.col("hub")).select(F.col("user").alias("src"), F.col("hub").alias("dst"))
-    edges = spokes.unionByName(spokes.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = written(edges, new_dir(spark, "user-links"))
-    # Every user starts at the smallest hub among its devices (a hub is never larger than its users).
-    path = new_dir(spark, "user-labels")
-    labels = written(hubs.groupBy(F.col("user").alias("node")).agg(F.min("hub").alias("label")), path)
-    for _ in range(MAX_ROUNDS):
-        offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label", F.lit(None).cast("string").alias("previous")
-        )
-        own = labels.select("node", "label", F.col("label").alias("previous"))
-        hooked = own.unionByName(offered).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("previous").alias("previous")
-        )
-        parent = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label").select("node", F.least("label", "grand").alias("label"), "previous")
-        old, path = path, new_dir(spark, "user-labels")
-        jumped = written(jumped, path)
-        discard(spark, old)
-        labels = jumped.drop("previous")
-        if jumped.where("label <> previous").isEmpty():
-            return labels.withColumnRenamed("node", "user")
-    raise RuntimeError(f"label propagation did not converge in {MAX_ROUNDS} rounds")
+def numbered_users(pairs: DataFrame) -> DataFrame:
+    """(name, user): every user with a number; numbers ascend with the names in binary order."""
+    names = pairs.select(F.col("user").alias("name")).distinct().orderBy("name")
+    return written(names.withColumn("user", F.monotonically_increasing_id()), new_dir(pairs.sparkSession, "user-numbers"))
 
 
 def shared_device_users(readings: DataFrame) -> DataFrame:
     """Per user: group_id (smallest user of its group) and group_size."""
-    labelled = connected_users(user_device_pairs(readings))
+    spark = readings.sparkSession
+    pairs = written(user_device_pairs(readings), new_dir(spark, "user-devices"))
+    users = numbered_users(pairs)
+    n_users = users.count()
+    numbered = pairs.withColumnRenamed("user", "name").join(bounded(users, n_users), "name").select("user", "device_id")
+    hubs = user_hubs(written(numbered, new_dir(spark, "numbered-devices")))
+    linked = connected(hubs.select(F.col("user").alias("a"), F.col("hub").alias("b")))
+    labelled = users.join(bounded(linked, n_users), users.user == linked.node, "left").select("name", F.coalesce("label", "user").alias("label"))
+    labelled = written(labelled, new_dir(spark, "user-labels"))
     sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    sizes = written(sizes, new_dir(readings.sparkSession, "group-sizes"))
-    return labelled.join(sizes, "label").select(
-        "user", F.col("label").alias("group_id"), "group_size"
-    )
+    groups = sizes.join(bounded(users, n_users), sizes.label == users.user).select("label", F.col("name").alias("group_id"), "group_size")
+    groups = written(groups, new_dir(spark, "user-groups"))
+    return labelled.join(bounded(groups, groups.count()), "label").select(F.col("name").alias("user"), "group_id", "group_size")

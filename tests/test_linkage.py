@@ -1,4 +1,4 @@
-from partmend.operators.linkage import shared_device_users, user_device_pairs, user_hubs
+from partmend.operators.linkage import numbered_users, shared_device_users, user_device_pairs, user_hubs
 from partmend.sources.tables import read_table
 from partmend.workspace import new_dir, written
 from tests.conftest import tables
@@ -67,3 +67,20 @@ def test_join_with_device_hubs_splits_a_hot_device(spark):
         hubs = user_hubs(pairs)
         assert "skew=true" in final_plan(hubs)
         assert hubs.count() == 8000
+
+
+def test_numbers_follow_names_and_are_aggregated_without_sorting(spark):
+    rows = [reading(device_id=f"d{i % 7}", user_name=f"{name}{i}") for i in range(60) for name in ("a", "é", "\U0001f600", "_")]
+    users = numbered_users(user_device_pairs(readings_df(spark, rows)).repartition(5))
+    by_number = [row.name for row in users.orderBy("user").collect()]
+    assert by_number == sorted({row[3] for row in rows}, key=str.encode) and users.select("user").distinct().count() == 240
+    assert "SortAggregate" not in final_plan(users.groupBy("name").min("user"))
+
+
+def test_many_users_are_not_broadcast(spark, monkeypatch):
+    rows = [reading(device_id=f"d{i // 3}", user_name=f"user-{i % 50}") for i in range(90)]
+    expected = brute_force_groups([(row[3], row[1]) for row in rows])
+    monkeypatch.setattr("partmend.workspace.BROADCAST_ROWS", 0)
+    groups = shared_device_users(readings_df(spark, rows))
+    assert "Broadcast" not in final_plan(groups)
+    assert {r["user"]: (r["group_id"], r["group_size"]) for r in groups.collect()} == expected
