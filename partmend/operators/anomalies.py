@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partmend.schemas import COUNTER_COLUMNS
-from partmend.workspace import new_dir, written
+from partmend.workspace import bounded, new_dir, written
 
 # Values that counters take when a field is unset or overflowed garbage:
 # 2**16 - 1, 2**31 - 1 and 2**32 - 1.
@@ -72,10 +72,12 @@ def flag_counter_anomalies(readings: DataFrame) -> DataFrame:
     Reasons per counter: ``<counter>:sentinel`` and
     ``<counter>:above_device_level``.  Readings without a device are held
     against the usual level.  The levels are learned when this is called.
+    Those of many devices are joined by hashing them, as to sort the readings
+    would take far more memory.
     """
     profile, usual = counter_profile(readings)
     thresholds = profile.select("device_id", *[f"{name}_threshold" for name in usual])
-    joined = readings.join(thresholds, "device_id", "left").select(
+    joined = readings.join(bounded(thresholds, profile.count(), "shuffle_hash"), "device_id", "left").select(
         *readings.columns,
         *[F.coalesce(f"{n}_threshold", F.lit(top).cast("bigint")).alias(f"{n}_threshold") for n, top in usual.items()],
     )

@@ -46,6 +46,14 @@ def test_join_with_device_levels_splits_a_hot_device(spark):
     assert "skew=true" in plan
 
 
+def test_readings_are_not_sorted_to_find_the_levels_of_many_devices(spark, monkeypatch):
+    rows = readings_df(spark, [reading(device_id="hot" if i % 10 else f"d{i}", acct_session_id=f"s{i}") for i in range(8000)]).repartition(8)
+    monkeypatch.setattr("partmend.workspace.BROADCAST_ROWS", 0)
+    with small_partitions_split(spark):
+        plan = final_plan(flag_counter_anomalies(rows))
+    assert "ShuffledHashJoin(skew=true)" in plan and "Sort " not in plan
+
+
 def test_retry_rounds_update_then_index(spark):
     # A stored invoice and write batches made up for the test.
     index = spark.createDataFrame(
