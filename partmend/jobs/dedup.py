@@ -15,6 +15,16 @@ from partmend.sources.tables import as_dataframe
 
 # What identifies an accounting packet within a day.
 PACKET_KEYS = (PARTITION_COLUMN, "device_id", "session", "timestamp")
+DAY_RANGES = (PARTITION_COLUMN, "acct_session_id", "timestamp")
+
+
+def distinct_by_day(readings: DataFrame) -> DataFrame:
+    """The distinct rows, each day in few tasks.
+
+    Rows are shuffled once, in ranges by day and session: that brings equal rows
+    together and prepares the write by day.
+    """
+    return dedup_exact(readings.repartitionByRange(*DAY_RANGES))
 
 
 def dedup_partitions_job(
@@ -31,8 +41,8 @@ def dedup_partitions_job(
     with no rows gets an empty clone.  Returns rows written per day.
     """
     days = distinct_days(days)
-    rows = dedup_exact(scan_partition_list(as_dataframe(spark, live), days))
-    return write_partition_clone(rows, base_path, days)
+    rows = distinct_by_day(scan_partition_list(as_dataframe(spark, live), days))
+    return write_partition_clone(rows, base_path, days, gathered=True)
 
 
 def dedup_by_key_job(

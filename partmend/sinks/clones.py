@@ -17,21 +17,23 @@ def write_partition_clone(
     base_path: str,
     days: Iterable[str],
     partition_column: str = PARTITION_COLUMN,
+    gathered: bool = False,
 ) -> dict[str, int]:
     """Write each listed day of `df` under ``<base>/<partition>=<day>`` as Parquet.
 
     Only the listed days' clones are replaced (dynamic partition overwrite);
     a listed day without rows gets an empty clone, so stale rows never
     survive.  The partition value lives only in the folder name.  `df` must
-    not be read from `base_path`.  Returns row counts of the written days.
+    not be read from `base_path`.  Rows are shuffled to gather each day in few
+    files, unless they are `gathered` already.  Returns row counts of the written days.
     """
     days = distinct_days(days)
     if not days:
         return {}
     observed = DayCounts(partition_column)
+    rows = observed.watch(df.where(F.col(partition_column).isin(days)))
     (
-        observed.watch(df.where(F.col(partition_column).isin(days)))
-        .hint("rebalance", partition_column)
+        (rows if gathered else rows.hint("rebalance", partition_column))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)

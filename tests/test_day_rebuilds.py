@@ -3,10 +3,11 @@
 import datetime
 
 from partmend.jobs.changed_days import repair_changed_days_job
+from partmend.jobs.dedup import distinct_by_day
 from partmend.jobs.event_days import rebuild_event_days_job
 from partmend.sources.tables import read_partition_folders
 from partmend.workspace import unique_name
-from tests.helpers import bag, reading, readings_df
+from tests.helpers import bag, final_plan, reading, readings_df
 
 DAY = 86400
 
@@ -54,3 +55,10 @@ def test_only_changed_days_are_repaired(spark, scratch):
     assert before == {row.path for row in spark.read.format("binaryFile").load(scratch + "/staged/partition=0001").select("path").collect()}
     assert spark.table(staged).count() == 3
     assert run() == set()
+
+
+def test_distinct_rows_of_days_are_shuffled_once(spark):
+    rows = [reading(acct_session_id=f"s{i % 40}", partition=f"2025010{i % 3}") for i in range(600)]
+    distinct = distinct_by_day(readings_df(spark, rows))
+    plan = final_plan(distinct).split("== Initial Plan ==")[0]
+    assert plan.count("Exchange ") == 1 and bag(distinct.collect()) == bag(set(rows))
